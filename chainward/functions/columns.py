@@ -76,7 +76,7 @@ def replace_ignore_case(text: str | Column, find: str, replacement: str) -> Colu
 
 def encode_seconds_since_2000(ts: str | Column) -> Column:
     """Whole seconds from 2000-01-01 00:00:00 to ``ts``, fraction dropped, as int."""
-    return F.timestampdiff("SECOND", F.lit(EPOCH_2000).cast("timestamp_ntz"), _col(ts)).cast("int")
+    return F.timestamp_diff("SECOND", F.lit(EPOCH_2000).cast("timestamp_ntz"), _col(ts)).cast("int")
 
 
 def decode_seconds_since_2000(seconds: str | Column) -> Column:

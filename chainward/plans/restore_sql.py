@@ -9,12 +9,15 @@ each other.  Tests run both and compare.
 CHAIN_STEPS = """
 WITH RECURSIVE bs AS (SELECT DISTINCT * FROM backup_sets),
 mf AS (SELECT DISTINCT * FROM media_families),
-files AS (
+all_files AS (
   SELECT b.*, m.family_sequence_number, m.mirror, m.physical_device_name, m.device_type
   FROM bs b JOIN mf m ON m.media_set_id = b.media_set_id
    AND m.family_sequence_number BETWEEN b.first_family_number AND b.last_family_number
-  WHERE b.database_name IS NOT NULL AND b.is_copy_only = false
-    AND upper(rtrim(m.physical_device_name)) NOT IN ('NUL', 'NUL:')
+),
+files AS (
+  SELECT * FROM all_files
+  WHERE database_name IS NOT NULL AND is_copy_only = false
+    AND upper(rtrim(physical_device_name)) NOT IN ('NUL', 'NUL:')
 ),
 sets AS (
   SELECT DISTINCT backup_set_id, server_name, database_name, type, first_lsn, last_lsn,
@@ -102,3 +105,146 @@ FROM plan
 RESTORE_CHAIN = CHAIN_STEPS.format(full_bound="") + PLAN_SELECT
 
 RESTORE_CHAIN_AS_OF = CHAIN_STEPS.format(full_bound="AND CAST(backup_start_date AS DATE) <= DATE '2025-12-01'") + PLAN_SELECT
+
+FILE_COLUMNS = """backup_set_id, server_name, database_name, type, family_sequence_number, mirror,
+       physical_device_name, device_type, first_lsn, last_lsn, database_backup_lsn, checkpoint_lsn,
+       backup_start_date, backup_finish_date"""
+
+PICKED_COLUMNS = """f.server_name, f.database_name, f.backup_set_id, f.family_sequence_number, f.mirror,
+       f.physical_device_name, f.device_type, f.first_lsn, f.last_lsn, f.database_backup_lsn,
+       f.checkpoint_lsn, f.backup_finish_date"""
+
+_UNBOUNDED = CHAIN_STEPS.format(full_bound="")
+
+BACKUP_FILES = _UNBOUNDED + f"SELECT {FILE_COLUMNS} FROM all_files"
+
+ELIGIBLE_BACKUPS = _UNBOUNDED + f"SELECT {FILE_COLUMNS} FROM files"
+
+NONEMPTY_LOGS = _UNBOUNDED + f"SELECT {FILE_COLUMNS} FROM files WHERE type = 'L' AND first_lsn < last_lsn"
+
+# Latest full with no start-date requirement (a NULL start still competes).
+LATEST_FULL = _UNBOUNDED + f"""
+, any_full AS (
+  SELECT server_name, database_name, backup_set_id,
+         row_number() OVER (PARTITION BY server_name, database_name
+                            ORDER BY backup_finish_date DESC NULLS LAST, backup_set_id) AS rn
+  FROM sets WHERE type = 'D'
+)
+SELECT {PICKED_COLUMNS} FROM files f JOIN any_full a ON a.backup_set_id = f.backup_set_id AND a.rn = 1
+"""
+
+LATEST_FULL_AS_OF = CHAIN_STEPS.format(full_bound="AND CAST(backup_start_date AS DATE) <= DATE '2025-12-01'") + f"""
+SELECT {PICKED_COLUMNS} FROM files f JOIN fulls p ON p.backup_set_id = f.backup_set_id
+"""
+
+LATEST_DIFFERENTIAL = _UNBOUNDED + f"SELECT {PICKED_COLUMNS} FROM files f JOIN diffs p ON p.backup_set_id = f.backup_set_id"
+
+FIRST_LOG = _UNBOUNDED + f"SELECT {PICKED_COLUMNS} FROM files f JOIN first_logs p ON p.backup_set_id = f.backup_set_id"
+
+BASE_LSN = _UNBOUNDED + "SELECT server_name, database_name, base_lsn, from_differential FROM base"
+
+LOG_SEED = _UNBOUNDED + """
+SELECT b.server_name, b.database_name, f.last_lsn AS seed_lsn
+FROM base b LEFT JOIN first_logs f ON f.server_name = b.server_name AND f.database_name = b.database_name
+"""
+
+LOG_CHAIN = _UNBOUNDED + "SELECT server_name, database_name, backup_set_id, CAST(log_level AS INTEGER) AS log_level FROM chain"
+
+ASSEMBLE_CHAIN = _UNBOUNDED + """
+SELECT server_name, database_name, file_no, CAST(stage AS INTEGER) AS stage, CAST(log_level AS INTEGER) AS log_level,
+       backup_set_id, family_sequence_number, mirror, type, device_code AS device_type, physical_device_name
+FROM plan
+"""
+
+RESTORE_ORDER = _UNBOUNDED + "SELECT server_name, database_name, file_no, restore_order FROM plan"
+
+CLASSIFY_BACKUPS = _UNBOUNDED + "SELECT server_name, database_name, file_no, restore_type, device_type FROM plan"
+
+# How a restore statement writes a database name and a path.
+_NAME = """CASE WHEN regexp_full_match(database_name, '[A-Za-z_][A-Za-z0-9_]*') THEN database_name
+            ELSE '[' || replace(database_name, ']', ']]') || ']' END"""
+_PATH = "replace(physical_file_name, '''', '''''')"
+_BAK = "CASE WHEN lower(right(physical_file_name, 3)) = 'bak' THEN ' , REPLACE' ELSE '' END"
+
+STATEMENTS = _UNBOUNDED + f"""
+, lines AS (
+  SELECT server_name, database_name, file_no, restore_order,
+         CASE WHEN restore_type = 'Database' THEN 1 ELSE 2 END AS section,
+         CASE WHEN restore_type = 'Database'
+              THEN 'restore database ' || {_NAME} || ' from DISK = ''' || {_PATH} || ''' with NORECOVERY' || {_BAK}
+              ELSE 'restore log ' || {_NAME} || ' from DISK = ''' || {_PATH} || ''' with NORECOVERY' END AS statement
+  FROM plan WHERE restore_type IN ('Database', 'Log')
+  UNION ALL
+  SELECT DISTINCT server_name, database_name, 0, 0, 3, 'RESTORE DATABASE ' || {_NAME} || ' WITH RECOVERY'
+  FROM plan
+)
+"""
+
+DATABASE_STATEMENTS = STATEMENTS + "SELECT server_name, database_name, file_no, statement FROM lines WHERE section = 1"
+
+LOG_STATEMENTS = STATEMENTS + "SELECT server_name, database_name, file_no, statement FROM lines WHERE section = 2"
+
+RECOVERY_STATEMENT = STATEMENTS + "SELECT server_name, database_name, statement FROM lines WHERE section = 3"
+
+RESTORE_SCRIPT = STATEMENTS + """
+SELECT server_name, database_name,
+       CAST(row_number() OVER (PARTITION BY server_name, database_name ORDER BY section, restore_order, file_no) AS INTEGER) AS line_no,
+       statement
+FROM lines
+"""
+
+PLAN_FACTS = _UNBOUNDED + """
+, last_set AS (
+  SELECT server_name, database_name, backup_set_id, last_lsn, backup_finish_date,
+         row_number() OVER (PARTITION BY server_name, database_name ORDER BY file_no DESC) AS rn
+  FROM plan
+),
+facts AS (
+  SELECT server_name, database_name,
+         count(DISTINCT backup_set_id) AS sets, count(*) AS files,
+         count(DISTINCT CASE WHEN type = 'L' THEN backup_set_id END) AS log_sets,
+         bool_or(type = 'I') AS uses_differential
+  FROM plan GROUP BY server_name, database_name
+),
+bytes AS (
+  SELECT server_name, database_name, sum(backup_size) AS restore_bytes
+  FROM (SELECT DISTINCT server_name, database_name, backup_set_id, backup_size FROM plan) GROUP BY ALL
+)
+"""
+
+RECOVERY_POINT = PLAN_FACTS + """
+SELECT l.server_name, l.database_name, l.backup_set_id AS last_set_id, l.last_lsn AS restorable_lsn,
+       l.backup_finish_date AS restorable_time, CAST(f.log_sets AS BIGINT) AS log_sets, CAST(f.files AS BIGINT) AS plan_files
+FROM last_set l JOIN facts f USING (server_name, database_name) WHERE l.rn = 1
+"""
+
+RESTORE_CHAIN_SUMMARY = PLAN_FACTS + """
+SELECT f.server_name, f.database_name, CAST(f.sets AS BIGINT) AS sets, CAST(f.files AS BIGINT) AS files,
+       CAST(f.log_sets AS BIGINT) AS log_sets, f.uses_differential, CAST(b.restore_bytes AS BIGINT) AS restore_bytes
+FROM facts f JOIN bytes b USING (server_name, database_name)
+"""
+
+CHAIN_BREAK_REPORT = PLAN_FACTS + """
+, stranded AS (
+  SELECT l.server_name, l.database_name, g.backup_set_id
+  FROM last_set l JOIN logs g ON g.server_name = l.server_name AND g.database_name = l.database_name
+   AND g.first_lsn >= l.last_lsn
+  WHERE l.rn = 1
+  EXCEPT
+  SELECT server_name, database_name, backup_set_id FROM plan
+)
+SELECT l.server_name, l.database_name, l.last_lsn AS restorable_lsn,
+       CAST(count(s.backup_set_id) AS BIGINT) AS stranded_logs, count(s.backup_set_id) > 0 AS broken
+FROM last_set l LEFT JOIN stranded s ON s.server_name = l.server_name AND s.database_name = l.database_name
+WHERE l.rn = 1
+GROUP BY l.server_name, l.database_name, l.last_lsn
+"""
+
+DATABASES_WITHOUT_FULL = _UNBOUNDED + """
+, named AS (
+  SELECT server_name, database_name, CAST(count(*) AS BIGINT) AS sets, max(backup_finish_date) AS last_finish
+  FROM bs WHERE database_name IS NOT NULL GROUP BY server_name, database_name
+)
+SELECT n.* FROM named n
+WHERE NOT EXISTS (SELECT 1 FROM fulls f WHERE f.server_name = n.server_name AND f.database_name = n.database_name)
+"""
