@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chainward.functions import device_label, restore_type
 from chainward.operators.loggraph import CHAIN_KEY, DB, LogGraph
 from chainward.operators.ordered import number_rows
+from chainward.session import materialize
 
 # Stages of a restore plan, in the order the files are restored.
 STAGE_FULL, STAGE_DIFFERENTIAL, STAGE_FIRST_LOG, STAGE_LOG_CHAIN = 1, 2, 3, 4
@@ -158,17 +159,25 @@ class Chains:
     """Every step of restore planning for a set of chains.
 
     ``efiles`` are eligible files (wide form); ``fulls`` the chosen fulls.
-    Attributes hold each step, so reports can reuse them without recomputing.
+    The per-chain picks (full, differential, base, first log, seed) are one
+    small row per chain, written once and reused by every later step.
     """
 
     def __init__(self, efiles: DataFrame, esets: DataFrame, fulls: DataFrame, graph: LogGraph | None = None, follow_empty: bool = False):
         self.efiles = efiles
         self.esets = esets
-        self.fulls = fulls
-        self.diffs = choose_differentials(esets, fulls)
-        self.bases = bases(fulls, self.diffs)
-        self.first_logs = choose_first_logs(esets, self.bases)
-        self.seeds = seeds(self.bases, self.first_logs)
+        diffs = choose_differentials(esets, fulls)
+        base = bases(fulls, diffs)
+        firsts = choose_first_logs(esets, base)
+        picks = base.join(fulls.select(*CHAIN_KEY, "full_last_lsn", "full_checkpoint_lsn"), CHAIN_KEY).join(firsts, CHAIN_KEY, "left")
+        self.picks = materialize(picks)
+        self.fulls = self.picks.select(*CHAIN_KEY, "full_set_id", "full_last_lsn", "full_checkpoint_lsn")
+        self.diffs = self.picks.filter(F.col("diff_set_id").isNotNull()).select(*CHAIN_KEY, "diff_set_id")
+        self.bases = self.picks.select(*CHAIN_KEY, "full_set_id", "diff_set_id", "base_lsn", "from_differential")
+        self.first_logs = self.picks.filter(F.col("first_log_set_id").isNotNull()).select(
+            *CHAIN_KEY, "first_log_set_id", "first_log_last_lsn"
+        )
+        self.seeds = self.picks.select(*CHAIN_KEY, "first_log_set_id", F.col("first_log_last_lsn").alias("seed_lsn"))
         self.graph = graph if graph is not None else LogGraph(chain_log_sets(esets, follow_empty))
         self.log_levels = self.graph.levels(self.seeds.select(*CHAIN_KEY, "seed_lsn"))
 

@@ -72,26 +72,40 @@ def class_edges(classes: DataFrame) -> DataFrame:
     return a.join(b, cond).select(F.col("a.cid").alias("pred"), F.col("b.cid").alias("succ"))
 
 
+# Pointer doublings per written round: each round reaches 2**3 times further.
+DOUBLINGS_PER_ROUND = 3
+
+
+def _double(cur: DataFrame) -> DataFrame:
+    """One pointer-jumping step: every node's ancestor becomes its ancestor's ancestor."""
+    a = cur.alias("a")
+    b = cur.alias("b")
+    moved = F.col("b.anc").isNotNull()
+    return a.join(b, F.col("a.anc") == F.col("b.cid"), "left").select(
+        F.col("a.cid"),
+        F.when(moved, F.col("b.anc")).otherwise(F.col("a.anc")).alias("anc"),
+        (F.col("a.dist") + F.when(moved, F.col("b.dist")).otherwise(F.lit(0))).alias("dist"),
+        moved.alias("moved"),
+    )
+
+
 def _pointer_jump(nodes: DataFrame) -> DataFrame:
-    """From (cid, parent) to (cid, head, pos): each node's run head and distance to it."""
-    cur = materialize(
-        nodes.select(
-            "cid",
-            F.col("parent").alias("anc"),
-            F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
-        )
+    """From (cid, parent) to (cid, head, pos): each node's run head and distance to it.
+
+    Each written round applies several doublings in one plan (Spark reuses the
+    shared exchanges), so a run of n classes needs about log8(n) rounds.
+    """
+    cur = nodes.select(
+        "cid",
+        F.col("parent").alias("anc"),
+        F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
     )
     while True:
-        a = cur.alias("a")
-        b = cur.alias("b")
-        moved = F.col("b.anc").isNotNull()
-        nxt = a.join(b, F.col("a.anc") == F.col("b.cid"), "left").select(
-            F.col("a.cid"),
-            F.when(moved, F.col("b.anc")).otherwise(F.col("a.anc")).alias("anc"),
-            (F.col("a.dist") + F.when(moved, F.col("b.dist")).otherwise(F.lit(0))).alias("dist"),
-            moved.alias("moved"),
-        )
-        nxt = materialize(nxt)
+        step = cur
+        for _ in range(DOUBLINGS_PER_ROUND):
+            step = _double(step.select("cid", "anc", "dist"))
+        nxt = materialize(step)
+        # When the last doubling moved nothing, every ancestor is a run head.
         if nxt.filter("moved").limit(1).count() == 0:
             break
         cur = nxt.drop("moved")
@@ -145,7 +159,6 @@ class LogGraph:
         starts = starts.join(self.positions, "cid").select(
             *CHAIN_KEY, "database_backup_lsn", "head", F.col("pos").alias("entry_pos")
         )
-        starts = materialize(starts)
         groups = starts.select(*CHAIN_KEY, "database_backup_lsn").distinct().alias("g")
         r = self.runs.alias("r")
         graph = groups.join(r, _null_safe(groups, r, [*DB, "database_backup_lsn"])).select(
@@ -185,7 +198,7 @@ class LogGraph:
             .groupBy(*CHAIN_KEY, "database_backup_lsn")
             .applyInPandas(_walk_runs, schema=out_schema)
         )
-        entries = materialize(entries).alias("e")
+        entries = entries.alias("e")
         p = self.positions.alias("p")
         reached = entries.join(p, (F.col("e.head") == F.col("p.head")) & (F.col("p.pos") >= F.col("e.entry_pos"))).select(
             F.col("e.chain"),

@@ -40,7 +40,13 @@ def slice_by_order(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     """
     order = [F.col(c).asc_nulls_first() for c in group_cols] + list(order_cols)
     n = slice_count(df.sparkSession)
-    return materialize(df.repartitionByRange(n, *order).withColumn(SLICE, F.spark_partition_id()))
+    # Range partitioning samples its input in a job of its own; keep the input
+    # cached for that job and the shuffle so it is computed once.
+    source = df.persist()
+    try:
+        return materialize(source.repartitionByRange(n, *order).withColumn(SLICE, F.spark_partition_id()))
+    finally:
+        source.unpersist()
 
 
 def _attach(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
