@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chainward.functions import device_label, restore_type
 from chainward.operators.loggraph import CHAIN_KEY, DB, LogGraph
-from chainward.operators.ordered import number_rows
+from chainward.operators.ordered import number_rows, running_max_before
 from chainward.session import materialize
 
 # Stages of a restore plan, in the order the files are restored.
@@ -127,11 +127,10 @@ def bases(fulls: DataFrame, diffs: DataFrame) -> DataFrame:
     )
 
 
-def choose_first_logs(esets: DataFrame, base: DataFrame) -> DataFrame:
-    """Per chain, the earliest log whose closed LSN interval contains the base LSN."""
-    logs = esets.filter(F.col("type") == "L").alias("l")
+def _first_logs_by_range(logs: DataFrame, base: DataFrame) -> DataFrame:
+    l = logs.alias("l")
     b = base.alias("b")
-    joined = logs.join(
+    joined = l.join(
         b,
         (F.col("l.server_name") == F.col("b.server_name"))
         & (F.col("l.database_name") == F.col("b.database_name"))
@@ -141,6 +140,63 @@ def choose_first_logs(esets: DataFrame, base: DataFrame) -> DataFrame:
     return _earliest(joined, CHAIN_KEY, ["last_lsn"], "first_log")
 
 
+def _first_logs_as_of(logs: DataFrame, base: DataFrame) -> DataFrame:
+    """First logs when a database has many chains, without pairing chains with all its logs.
+
+    Logs and base points are scanned together in LSN order; each point takes
+    the last log starting at or before it.  If no earlier log reaches the
+    point, that log is the only one that can contain it.  Points that an
+    earlier, overlapping log also reaches fall back to the range join.
+    """
+    keyed = logs.select(*DB, "backup_set_id", "first_lsn", "last_lsn", "backup_finish_date")
+    reach = running_max_before(keyed, DB, ["first_lsn", "backup_set_id"], "last_lsn", "reach_before")
+    log_rows = reach.select(
+        *DB,
+        F.col("first_lsn").alias("lsn"),
+        F.lit(0).alias("kind"),
+        F.col("backup_set_id").alias("tie"),
+        F.lit(None).cast("long").alias("chain"),
+        F.struct(
+            F.col("first_lsn").alias("first_lsn"),
+            F.col("backup_set_id").alias("backup_set_id"),
+            F.col("last_lsn").alias("last_lsn"),
+            F.col("backup_finish_date").alias("backup_finish_date"),
+            F.col("reach_before").alias("reach_before"),
+        ).alias("log"),
+    )
+    point_rows = base.filter(F.col("base_lsn").isNotNull()).select(
+        *DB,
+        F.col("base_lsn").alias("lsn"),
+        F.lit(1).alias("kind"),
+        F.col("chain").alias("tie"),
+        F.col("chain"),
+        F.lit(None).cast(log_rows.schema["log"].dataType).alias("log"),
+    )
+    scanned = running_max_before(log_rows.unionByName(point_rows), DB, ["lsn", "kind", "tie"], "log", "at_or_before")
+    points = scanned.filter(F.col("kind") == 1).select(*CHAIN_KEY, F.col("lsn").alias("base_lsn"), F.col("at_or_before").alias("log"))
+    ambiguous = F.coalesce(F.col("log.reach_before") >= F.col("base_lsn"), F.lit(False))
+    clear = points.filter(~ambiguous & (F.col("log.last_lsn") >= F.col("base_lsn"))).select(
+        *CHAIN_KEY,
+        F.col("log.backup_set_id").alias("first_log_set_id"),
+        F.col("log.last_lsn").alias("first_log_last_lsn"),
+    )
+    overlapped = _first_logs_by_range(logs, points.filter(ambiguous).select(*CHAIN_KEY, "base_lsn"))
+    return clear.unionByName(overlapped)
+
+
+def choose_first_logs(esets: DataFrame, base: DataFrame, many_per_database: bool = False) -> DataFrame:
+    """Per chain, the earliest log whose closed LSN interval contains the base LSN.
+
+    With one chain per database a range join on the database is linear (each
+    log meets one base).  With many chains per database the as-of scan keeps
+    the work linear in logs plus chains.
+    """
+    logs = esets.filter(F.col("type") == "L")
+    if many_per_database:
+        return _first_logs_as_of(logs, base)
+    return _first_logs_by_range(logs, base)
+
+
 def seeds(base: DataFrame, first_logs: DataFrame) -> DataFrame:
     """Per chain with a full, the LSN the chain logs start from (NULL without a first log)."""
     joined = base.join(first_logs, CHAIN_KEY, "left")
@@ -163,12 +219,20 @@ class Chains:
     small row per chain, written once and reused by every later step.
     """
 
-    def __init__(self, efiles: DataFrame, esets: DataFrame, fulls: DataFrame, graph: LogGraph | None = None, follow_empty: bool = False):
+    def __init__(
+        self,
+        efiles: DataFrame,
+        esets: DataFrame,
+        fulls: DataFrame,
+        graph: LogGraph | None = None,
+        follow_empty: bool = False,
+        many_per_database: bool = False,
+    ):
         self.efiles = efiles
         self.esets = esets
         diffs = choose_differentials(esets, fulls)
-        base = bases(fulls, diffs)
-        firsts = choose_first_logs(esets, base)
+        base = materialize(bases(fulls, diffs)) if many_per_database else bases(fulls, diffs)
+        firsts = choose_first_logs(esets, base, many_per_database)
         picks = base.join(fulls.select(*CHAIN_KEY, "full_last_lsn", "full_checkpoint_lsn"), CHAIN_KEY).join(firsts, CHAIN_KEY, "left")
         self.picks = materialize(picks)
         self.fulls = self.picks.select(*CHAIN_KEY, "full_set_id", "full_last_lsn", "full_checkpoint_lsn")

@@ -89,7 +89,7 @@ def chain_break_report(sets: DataFrame, media: DataFrame) -> DataFrame:
 def restore_points_per_full(sets: DataFrame, media: DataFrame) -> DataFrame:
     """For every full a plan could start from: sets in its plan and the LSN and time it reaches."""
     p = RestorePlanner(sets, media)
-    chains = p.chains(every_full(full_candidates(p.esets)))
+    chains = p.chains(every_full(full_candidates(p.esets)), many_per_database=True)
     f = _plan_facts(chains)
     return f.select(
         *DB,

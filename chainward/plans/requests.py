@@ -45,7 +45,7 @@ def _request_fulls(planner: RestorePlanner, requests: DataFrame) -> DataFrame:
 def requested_plans(sets: DataFrame, media: DataFrame, requests: DataFrame) -> DataFrame:
     """One restore plan per request row, keyed by request_id; file_no counts within the request."""
     planner = RestorePlanner(sets, media)
-    assembled = planner.chains(_request_fulls(planner, requests)).assembled()
+    assembled = planner.chains(_request_fulls(planner, requests), many_per_database=True).assembled()
     return plan_columns(assembled.withColumnRenamed("chain", "request_id"), ["request_id"])
 
 

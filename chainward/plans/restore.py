@@ -51,8 +51,8 @@ class RestorePlanner:
     def fulls(self, max_full_date: dt.date | None = None, require_start: bool = True) -> DataFrame:
         return choose_fulls(full_candidates(self.esets, max_full_date, require_start))
 
-    def chains(self, fulls: DataFrame, follow_empty: bool = False) -> Chains:
-        return Chains(self.efiles, self.esets, fulls, self.graph(follow_empty), follow_empty)
+    def chains(self, fulls: DataFrame, follow_empty: bool = False, many_per_database: bool = False) -> Chains:
+        return Chains(self.efiles, self.esets, fulls, self.graph(follow_empty), follow_empty, many_per_database)
 
     def files_of(self, picked: DataFrame, set_col: str) -> DataFrame:
         """Eligible files of the sets named in ``picked[set_col]``."""

@@ -248,3 +248,118 @@ DATABASES_WITHOUT_FULL = _UNBOUNDED + """
 SELECT n.* FROM named n
 WHERE NOT EXISTS (SELECT 1 FROM fulls f WHERE f.server_name = n.server_name AND f.database_name = n.database_name)
 """
+
+# The chain steps keyed by a chain id, for many chains per database.  {chain_keys}
+# defines (chain, server_name, database_name, ...) and {full_match} / {full_bound}
+# say which eligible fulls each chain may start from.
+KEYED_CHAIN_STEPS = """
+WITH RECURSIVE bs AS (SELECT DISTINCT * FROM backup_sets),
+mf AS (SELECT DISTINCT * FROM media_families),
+files AS (
+  SELECT b.*, m.family_sequence_number, m.mirror, m.physical_device_name, m.device_type
+  FROM bs b JOIN mf m ON m.media_set_id = b.media_set_id
+   AND m.family_sequence_number BETWEEN b.first_family_number AND b.last_family_number
+  WHERE b.database_name IS NOT NULL AND b.is_copy_only = false
+    AND upper(rtrim(m.physical_device_name)) NOT IN ('NUL', 'NUL:')
+),
+sets AS (
+  SELECT DISTINCT backup_set_id, server_name, database_name, type, first_lsn, last_lsn,
+         database_backup_lsn, checkpoint_lsn, backup_start_date, backup_finish_date, backup_size
+  FROM files
+),
+chain_keys AS ({chain_keys}),
+full_pick AS (
+  SELECT k.chain, s.server_name, s.database_name, s.backup_set_id, s.last_lsn, s.checkpoint_lsn,
+         row_number() OVER (PARTITION BY k.chain, s.server_name, s.database_name
+                            ORDER BY s.backup_finish_date DESC NULLS LAST, s.backup_set_id) AS rn
+  FROM sets s JOIN chain_keys k ON {full_match}
+  WHERE s.type = 'D' AND s.backup_start_date IS NOT NULL {full_bound}
+),
+fulls AS (SELECT * FROM full_pick WHERE rn = 1),
+diff_pick AS (
+  SELECT f.chain, d.server_name, d.database_name, d.backup_set_id, d.last_lsn,
+         row_number() OVER (PARTITION BY f.chain, d.server_name, d.database_name
+                            ORDER BY d.backup_finish_date DESC NULLS LAST, d.backup_set_id) AS rn
+  FROM sets d JOIN fulls f ON d.server_name = f.server_name AND d.database_name = f.database_name
+   AND d.database_backup_lsn = f.checkpoint_lsn
+  WHERE d.type = 'I'
+),
+diffs AS (SELECT * FROM diff_pick WHERE rn = 1),
+base AS (
+  SELECT f.chain, f.server_name, f.database_name,
+         CASE WHEN d.backup_set_id IS NOT NULL THEN d.last_lsn ELSE f.last_lsn END AS base_lsn
+  FROM fulls f LEFT JOIN diffs d ON d.chain = f.chain AND d.server_name = f.server_name AND d.database_name = f.database_name
+),
+fl_pick AS (
+  SELECT b.chain, l.server_name, l.database_name, l.backup_set_id, l.last_lsn,
+         row_number() OVER (PARTITION BY b.chain, l.server_name, l.database_name
+                            ORDER BY l.backup_finish_date ASC NULLS FIRST, l.backup_set_id) AS rn
+  FROM sets l JOIN base b ON l.server_name = b.server_name AND l.database_name = b.database_name
+   AND b.base_lsn BETWEEN l.first_lsn AND l.last_lsn
+  WHERE l.type = 'L'
+),
+first_logs AS (SELECT * FROM fl_pick WHERE rn = 1),
+logs AS (SELECT * FROM sets WHERE type = 'L' AND first_lsn < last_lsn),
+walk(chain, server_name, database_name, backup_set_id, last_lsn, epoch, lvl) AS (
+  SELECT f.chain, l.server_name, l.database_name, l.backup_set_id, l.last_lsn, l.database_backup_lsn, 1
+  FROM logs l JOIN first_logs f ON l.server_name = f.server_name AND l.database_name = f.database_name
+   AND l.first_lsn = f.last_lsn
+  UNION
+  SELECT w.chain, l.server_name, l.database_name, l.backup_set_id, l.last_lsn, l.database_backup_lsn, w.lvl + 1
+  FROM walk w JOIN logs l ON l.server_name = w.server_name AND l.database_name = w.database_name
+   AND l.first_lsn = w.last_lsn AND l.database_backup_lsn = w.epoch
+),
+chain AS (
+  SELECT chain, server_name, database_name, backup_set_id, min(lvl) AS log_level FROM walk GROUP BY ALL
+),
+plan_sets AS (
+  SELECT chain, server_name, database_name, backup_set_id, 1 AS stage, 0 AS log_level FROM fulls
+  UNION ALL SELECT chain, server_name, database_name, backup_set_id, 2, 0 FROM diffs
+  UNION ALL SELECT chain, server_name, database_name, backup_set_id, 3, 0 FROM first_logs
+  UNION ALL SELECT chain, server_name, database_name, backup_set_id, 4, log_level FROM chain
+),
+plan_files AS (
+  SELECT p.chain, p.stage, p.log_level, f.*
+  FROM plan_sets p JOIN files f ON f.backup_set_id = p.backup_set_id
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY chain, server_name, database_name
+             ORDER BY stage, log_level, backup_set_id, family_sequence_number, mirror, physical_device_name) AS file_no
+  FROM plan_files
+),
+plan AS (
+  SELECT chain, server_name, database_name, CAST(file_no AS INTEGER) AS file_no,
+         CAST(row_number() OVER (PARTITION BY chain, server_name, database_name, family_sequence_number
+                                 ORDER BY file_no) AS INTEGER) AS restore_order,
+         CASE WHEN type IN ('D', 'I') THEN 'Database' WHEN type = 'L' THEN 'Log' END AS restore_type,
+         CASE WHEN device_type IN (2, 102) THEN 'Disk' WHEN device_type IN (5, 105) THEN 'Tape' END AS device_type,
+         physical_device_name AS physical_file_name, backup_set_id, last_lsn, backup_finish_date
+  FROM numbered
+)
+"""
+
+RESTORE_CHAIN_REQUESTED = KEYED_CHAIN_STEPS.format(
+    chain_keys="SELECT request_id AS chain, server_name, database_name, max_full_date FROM restore_requests",
+    full_match="rtrim(s.server_name) = rtrim(k.server_name) AND rtrim(s.database_name) = rtrim(k.database_name)",
+    full_bound="AND (k.max_full_date IS NULL OR CAST(s.backup_start_date AS DATE) <= k.max_full_date)",
+) + """
+SELECT chain AS request_id, server_name, database_name, file_no, restore_order, restore_type, device_type,
+       physical_file_name, backup_set_id
+FROM plan
+"""
+
+RESTORE_POINTS_PER_FULL = KEYED_CHAIN_STEPS.format(
+    chain_keys="SELECT backup_set_id AS chain, server_name, database_name FROM sets WHERE type = 'D' AND backup_start_date IS NOT NULL",
+    full_match="s.backup_set_id = k.chain",
+    full_bound="",
+) + """
+, ends AS (
+  SELECT chain, server_name, database_name, last_lsn, backup_finish_date,
+         row_number() OVER (PARTITION BY chain ORDER BY file_no DESC) AS rn
+  FROM plan
+)
+SELECT e.server_name, e.database_name, e.chain AS full_set_id,
+       CAST((SELECT count(DISTINCT p.backup_set_id) FROM plan p WHERE p.chain = e.chain) AS BIGINT) AS sets,
+       e.last_lsn AS end_lsn, e.backup_finish_date AS end_time
+FROM ends e WHERE e.rn = 1
+"""

@@ -72,3 +72,28 @@ def test_walk_matches_breadth_first_search(spark):
     seed_df = spark.createDataFrame(seeds, "chain bigint, server_name string, database_name string, seed_lsn decimal(25,0)")
     got = {(r["database_name"], r["backup_set_id"]): r["log_level"] for r in LogGraph(log_sets).levels(seed_df).collect()}
     assert got == expected
+
+
+def test_first_log_as_of_scan_matches_range_join(spark):
+    from chainward.operators.chain import choose_first_logs
+
+    rng = random.Random(11)
+    logs, points = [], []
+    sid = 0
+    for db in range(40):
+        name = f"db{db}"
+        for _ in range(rng.randint(0, 30)):
+            sid += 1
+            first = rng.randint(0, 60)
+            last = first + rng.choice([0, 1, 2, 5, 20, -1])
+            finish = rng.choice([None, 1, 2, 3, 4])
+            logs.append((sid, "srv", name, "L", Decimal(first), Decimal(last), finish))
+        for chain in range(rng.randint(1, 12)):
+            points.append((db * 100 + chain, "srv", name, Decimal(rng.randint(0, 70))))
+    esets = spark.createDataFrame(logs, "backup_set_id bigint, server_name string, database_name string, type string, first_lsn decimal(25,0), last_lsn decimal(25,0), f int")
+    esets = esets.selectExpr("*", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(f) as backup_finish_date").drop("f")
+    base = spark.createDataFrame(points, "chain bigint, server_name string, database_name string, base_lsn decimal(25,0)")
+    by_range = sorted(choose_first_logs(esets, base, many_per_database=False).collect())
+    by_scan = sorted(choose_first_logs(esets, base, many_per_database=True).collect())
+    assert by_range == by_scan
+    assert len(by_range) > 50

@@ -11,6 +11,8 @@ from tests.conftest import data_dir, duck, normal
 CASES = {
     "restore_chain": restore_sql.RESTORE_CHAIN,
     "restore_chain_as_of": restore_sql.RESTORE_CHAIN_AS_OF,
+    "restore_chain_requested": restore_sql.RESTORE_CHAIN_REQUESTED,
+    "restore_points_per_full": restore_sql.RESTORE_POINTS_PER_FULL,
     "backup_files": restore_sql.BACKUP_FILES,
     "eligible_backups": restore_sql.ELIGIBLE_BACKUPS,
     "nonempty_logs": restore_sql.NONEMPTY_LOGS,
