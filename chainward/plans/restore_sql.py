@@ -363,3 +363,26 @@ SELECT e.server_name, e.database_name, e.chain AS full_set_id,
        e.last_lsn AS end_lsn, e.backup_finish_date AS end_time
 FROM ends e WHERE e.rn = 1
 """
+
+# Script lines of requests asking for a script (modes 2 and 3), numbered per request.
+RESTORE_REPORT = KEYED_CHAIN_STEPS.format(
+    chain_keys="SELECT request_id AS chain, server_name, database_name, max_full_date FROM restore_requests WHERE output_mode IN (2, 3)",
+    full_match="rtrim(s.server_name) = rtrim(k.server_name) AND rtrim(s.database_name) = rtrim(k.database_name)",
+    full_bound="AND (k.max_full_date IS NULL OR CAST(s.backup_start_date AS DATE) <= k.max_full_date)",
+) + f"""
+, lines AS (
+  SELECT chain, server_name, database_name, file_no, restore_order,
+         CASE WHEN restore_type = 'Database' THEN 1 ELSE 2 END AS section,
+         CASE WHEN restore_type = 'Database'
+              THEN 'restore database ' || {_NAME} || ' from DISK = ''' || {_PATH} || ''' with NORECOVERY' || {_BAK}
+              ELSE 'restore log ' || {_NAME} || ' from DISK = ''' || {_PATH} || ''' with NORECOVERY' END AS statement
+  FROM plan WHERE restore_type IN ('Database', 'Log')
+  UNION ALL
+  SELECT DISTINCT chain, server_name, database_name, 0, 0, 3, 'RESTORE DATABASE ' || {_NAME} || ' WITH RECOVERY'
+  FROM plan
+)
+SELECT chain AS request_id, server_name, database_name,
+       CAST(row_number() OVER (PARTITION BY chain ORDER BY section, restore_order, file_no) AS INTEGER) AS line_no,
+       statement
+FROM lines
+"""

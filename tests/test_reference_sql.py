@@ -13,6 +13,7 @@ CASES = {
     "restore_chain_as_of": restore_sql.RESTORE_CHAIN_AS_OF,
     "restore_chain_requested": restore_sql.RESTORE_CHAIN_REQUESTED,
     "restore_points_per_full": restore_sql.RESTORE_POINTS_PER_FULL,
+    "restore_report": restore_sql.RESTORE_REPORT,
     "backup_files": restore_sql.BACKUP_FILES,
     "eligible_backups": restore_sql.ELIGIBLE_BACKUPS,
     "nonempty_logs": restore_sql.NONEMPTY_LOGS,
