@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from chainward.functions import EPOCH_2000, encode_seconds_since_2000
 from chainward.operators.ordered import number_rows
+from chainward.session import materialize
 
 GUARD_DAYS = 16
 
@@ -105,6 +106,7 @@ class Purge:
         self._bounds = None
         self._pool_size = None
         self._last_removed = None
+        self._batches = None
 
     @property
     def expired(self) -> Column:
@@ -156,20 +158,36 @@ class Purge:
         return min(self.pool_size(), self.call.budget)
 
     def batches(self) -> DataFrame:
-        """Removed rows with their 1-based ``batch_no``, lowest ids first."""
+        """Removed rows with their 1-based ``batch_no``, lowest ids first.
+
+        Ranks come from a range-sliced numbering of the pool (no single-task
+        window); the result is written once and reused by every report.
+        """
         n = self.records_deleted()
         if n == 0:
             return self.table.limit(0).withColumn("batch_no", F.lit(None).cast("int"))
-        ranked = number_rows(self.pool(), [], [F.col(self.id_col).asc()], {"_rank": []})
-        removed = ranked.filter(F.col("_rank") <= F.lit(n))
-        size = self.call.batch_size
-        batch_no = (F.floor((F.col("_rank") - 1) / F.lit(size)) + 1).cast("int")
-        return removed.withColumn("batch_no", batch_no).drop("_rank")
+        if self._batches is None:
+            ranked = number_rows(self.pool(), [], [F.col(self.id_col).asc()], {"_rank": []})
+            removed = ranked.filter(F.col("_rank") <= F.lit(n))
+            size = self.call.batch_size
+            batch_no = (F.floor((F.col("_rank") - 1) / F.lit(size)) + 1).cast("int")
+            self._batches = materialize(removed.withColumn("batch_no", batch_no).drop("_rank"))
+        return self._batches
 
     def last_removed_id(self) -> int | None:
-        """Largest removed id; every pool row up to it is removed."""
-        if self._last_removed is None and self.records_deleted() > 0:
-            self._last_removed = self.batches().agg(F.max(self.id_col)).first()[0]
+        """Largest removed id; every pool row up to it is removed.
+
+        When the budget covers the whole pool that is the end id itself (the
+        largest expired id is always in the pool), so no ranking is needed.
+        """
+        n = self.records_deleted()
+        if n == 0:
+            return None
+        if self._last_removed is None:
+            if n == self.pool_size():
+                self._last_removed = self.bounds()[1]
+            else:
+                self._last_removed = self.batches().agg(F.max(self.id_col)).first()[0]
         return self._last_removed
 
     def removed_condition(self) -> Column:

@@ -10,6 +10,7 @@ from chainward.operators.chain import _latest, full_candidates, plan_columns
 from chainward.operators.loggraph import CHAIN_KEY
 from chainward.operators.script import restore_script
 from chainward.plans.restore import RestorePlanner
+from chainward.session import materialize
 from chainward.sources import distinct_copies
 
 VALID_MODES = (1, 2, 3)
@@ -82,13 +83,13 @@ def request_validation(sets: DataFrame, requests: DataFrame) -> DataFrame:
 def restore_report(sets: DataFrame, media: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
     """Plan rows (modes 1, 3), script lines (modes 2, 3) and rejected requests with a reason.
 
-    The plan is persisted so a request asking for both reads it once.
+    The plans are written once, so a request asking for both reads them once.
     """
     valid = requests.filter(F.col("output_mode").isin(*VALID_MODES))
     rejected = requests.filter(F.col("output_mode").isNull() | ~F.col("output_mode").isin(*VALID_MODES)).select(
         "request_id", "server_name", "database_name", "output_mode", F.lit("invalid output_mode").alias("reason")
     )
-    plans = requested_plans(sets, media, valid).persist()
+    plans = materialize(requested_plans(sets, media, valid))
     modes = valid.select("request_id", "output_mode")
     plan_rows = plans.join(modes.filter(F.col("output_mode").isin(*PLAN_MODES)).select("request_id"), "request_id", "left_semi")
     scripted = plans.join(modes.filter(F.col("output_mode").isin(*SCRIPT_MODES)).select("request_id"), "request_id", "left_semi")
