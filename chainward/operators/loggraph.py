@@ -19,6 +19,12 @@ has links (a week of five-minute logs is 2,016).  Instead:
    Arrow-backed pandas function.  A clean history is a single run per epoch, so
    that graph grows with forks and overlaps, not with history length.
 5. Levels are expanded back to every class and set with joins.
+
+When every (database, epoch) history is small enough for one task (checked
+at run time against ``DIRECT_WALK_MAX_CLASSES``), steps 2-5 are replaced by one
+breadth-first walk per (chain, epoch) over that epoch's classes, which needs
+far fewer Spark jobs.  A history above the bound always takes the distributed
+path, so no group beyond it is ever collected into one task.
 """
 
 from __future__ import annotations
@@ -33,6 +39,9 @@ from pyspark.sql import types as T
 from chainward.session import materialize
 
 DB = ["server_name", "database_name"]
+# Largest (database, epoch) log history walked in one Python task; beyond it the
+# history is followed with distributed pointer jumping instead.
+DIRECT_WALK_MAX_CLASSES = 200_000
 CLASS_KEY = [*DB, "database_backup_lsn", "first_lsn", "last_lsn"]
 CHAIN_KEY = ["chain", *DB]
 
@@ -115,8 +124,17 @@ def _pointer_jump(nodes: DataFrame) -> DataFrame:
 class LogGraph:
     """Classes, runs and run graph of a set of log backups; independent of any seed."""
 
-    def __init__(self, log_sets: DataFrame):
+    def __init__(self, log_sets: DataFrame, direct_limit: int | None = None):
         self.classes, self.members = log_classes(log_sets)
+        limit = DIRECT_WALK_MAX_CLASSES if direct_limit is None else direct_limit
+        largest = self.classes.groupBy(*DB, "database_backup_lsn").count().agg(F.max("count")).first()[0]
+        self.direct = largest is None or largest <= limit
+        self._built = False
+
+    def _build(self) -> None:
+        """Edges, runs (by pointer jumping) and the run graph, for the distributed walk."""
+        if self._built:
+            return
         edges = materialize(class_edges(self.classes))
         indeg = edges.groupBy("succ").agg(F.count(F.lit(1)).alias("indeg"), F.min("pred").alias("only_pred"))
         outdeg = edges.groupBy("pred").agg(F.count(F.lit(1)).alias("outdeg"))
@@ -141,22 +159,57 @@ class LogGraph:
         self.runs = materialize(
             lengths.join(info, "head").join(nexts, F.col("head") == F.col("from_head"), "left").drop("from_head")
         )
+        self._built = True
 
-    def levels(self, seeds: DataFrame) -> DataFrame:
-        """Levels reached from ``seeds`` (chain, server_name, database_name, seed_lsn).
-
-        Returns (chain, server_name, database_name, backup_set_id, log_level),
-        one row per reached set at its lowest level.  A NULL seed reaches nothing.
-        """
+    def _starts(self, seeds: DataFrame) -> DataFrame:
         s = seeds.filter(F.col("seed_lsn").isNotNull()).alias("s")
         c = self.classes.alias("c")
-        starts = s.join(
+        return s.join(
             c,
             (F.col("s.server_name") == F.col("c.server_name"))
             & (F.col("s.database_name") == F.col("c.database_name"))
             & (F.col("s.seed_lsn") == F.col("c.first_lsn")),
-        ).select(F.col("s.chain"), F.col("s.server_name"), F.col("s.database_name"), F.col("c.database_backup_lsn"), F.col("c.cid"))
-        starts = starts.join(self.positions, "cid").select(
+        ).select(
+            F.col("s.chain"), F.col("s.server_name"), F.col("s.database_name"), F.col("c.database_backup_lsn"), F.col("c.cid"), F.col("s.seed_lsn")
+        )
+
+    def _levels_direct(self, seeds: DataFrame) -> DataFrame:
+        """One breadth-first walk per (chain, epoch) over that epoch's classes."""
+        groups = self._starts(seeds).select(*CHAIN_KEY, "database_backup_lsn", "seed_lsn").distinct().alias("g")
+        c = self.classes.alias("c")
+        rows = groups.join(c, _null_safe(groups, c, [*DB, "database_backup_lsn"])).select(
+            F.col("g.chain"),
+            F.col("g.server_name"),
+            F.col("g.database_name"),
+            F.col("g.database_backup_lsn"),
+            F.col("g.seed_lsn"),
+            F.col("c.cid"),
+            F.col("c.first_lsn"),
+            F.col("c.last_lsn"),
+        )
+        out_schema = T.StructType(
+            [
+                T.StructField("chain", T.LongType()),
+                T.StructField("server_name", T.StringType()),
+                T.StructField("database_name", T.StringType()),
+                T.StructField("cid", T.LongType()),
+                T.StructField("level", T.LongType()),
+            ]
+        )
+        walked = rows.groupBy(*CHAIN_KEY, "database_backup_lsn").applyInPandas(_walk_classes, schema=out_schema)
+        best = walked.groupBy(*CHAIN_KEY, "cid").agg(F.min("level").alias("level"))
+        return best.join(self.members, "cid").select(*CHAIN_KEY, "backup_set_id", F.col("level").cast("int").alias("log_level"))
+
+    def levels(self, seeds: DataFrame) -> DataFrame:
+        """Levels reached from ``seeds`` (chain, server_name, database_name, seed_lsn).
+
+        Returns (chain, server_name, database_name, backup_set_id, log_level),
+        one row per reached set at its lowest level.  A NULL seed reaches nothing.
+        """
+        if self.direct:
+            return self._levels_direct(seeds)
+        self._build()
+        starts = self._starts(seeds).drop("seed_lsn").join(self.positions, "cid").select(
             *CHAIN_KEY, "database_backup_lsn", "head", F.col("pos").alias("entry_pos")
         )
         groups = starts.select(*CHAIN_KEY, "database_backup_lsn").distinct().alias("g")
@@ -246,3 +299,36 @@ def _walk_runs(pdf: pd.DataFrame) -> pd.DataFrame:
     frame.insert(0, "server_name", key["server_name"])
     frame.insert(0, "chain", key["chain"])
     return frame
+
+
+def _walk_classes(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Breadth-first levels over one epoch's classes, from the classes starting at the seed.
+
+    Level 1 is any class starting at the seed; a class continues another when
+    it starts where the other ends.  Classes of a NULL epoch continue nothing.
+    """
+    key = pdf.iloc[0]
+    seed = key["seed_lsn"]
+    starting: dict = {}
+    ends: dict = {}
+    for cid, first, last in zip(pdf["cid"].tolist(), pdf["first_lsn"].tolist(), pdf["last_lsn"].tolist()):
+        starting.setdefault(first, []).append(cid)
+        ends[cid] = last
+    level = {cid: 1 for cid in starting.get(seed, [])}
+    frontier = list(level)
+    continues = key["database_backup_lsn"] is not None and not (isinstance(key["database_backup_lsn"], float) and math.isnan(key["database_backup_lsn"]))
+    depth = 1
+    while frontier and continues:
+        depth += 1
+        nxt = []
+        for cid in frontier:
+            for succ in starting.get(ends[cid], []):
+                if succ not in level:
+                    level[succ] = depth
+                    nxt.append(succ)
+        frontier = nxt
+    frame = pd.DataFrame({"cid": list(level.keys()), "level": list(level.values())}, dtype="int64")
+    frame.insert(0, "database_name", key["database_name"])
+    frame.insert(0, "server_name", key["server_name"])
+    frame.insert(0, "chain", key["chain"])
+    return frame

@@ -111,7 +111,7 @@ def databases_without_full(sets: DataFrame, media: DataFrame) -> DataFrame:
 
 def backup_freshness(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Per database and type (D, I, L): latest finish of a usable backup and how many usable sets."""
-    p = RestorePlanner(sets, media)
+    p = RestorePlanner(sets, media, reuse=False)
     return freshness_of(p.esets)
 
 
@@ -166,7 +166,7 @@ def orphan_media(sets: DataFrame, media: DataFrame) -> DataFrame:
 
 
 def _usable_log_sets(sets: DataFrame, media: DataFrame) -> DataFrame:
-    p = RestorePlanner(sets, media)
+    p = RestorePlanner(sets, media, reuse=False)
     return p.esets.filter((F.col("type") == "L") & (F.col("first_lsn") < F.col("last_lsn")))
 
 
@@ -213,7 +213,7 @@ def backup_calendar(sets: DataFrame) -> DataFrame:
 
 def backup_media_mix(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Per server: usable backup files by device class, with the number of distinct sets."""
-    p = RestorePlanner(sets, media)
+    p = RestorePlanner(sets, media, reuse=False)
     f = p.efiles.withColumn("device_class", device_class("device_type"))
     return f.groupBy("server_name", "device_class").agg(
         F.count(F.lit(1)).alias("files"), F.countDistinct("backup_set_id").alias("sets")

@@ -32,11 +32,14 @@ DEFAULT_MAX_FULL_DATE = dt.date(2025, 12, 1)
 class RestorePlanner:
     """Eligible files and sets of a catalog, computed once and reused."""
 
-    def __init__(self, sets: DataFrame, media: DataFrame, databases: DataFrame | None = None):
+    def __init__(self, sets: DataFrame, media: DataFrame, databases: DataFrame | None = None, reuse: bool = True):
+        """``reuse`` writes eligible files and sets once for the many steps of a plan;
+        reports that read them once leave them as plain transformations."""
         self.sets = sets
         self.media = media
-        self.efiles = materialize(usable_files(set_files(sets, media), databases))
-        self.esets = materialize(eligible_sets(self.efiles))
+        files = usable_files(set_files(sets, media), databases)
+        self.efiles = materialize(files) if reuse else files
+        self.esets = materialize(eligible_sets(self.efiles)) if reuse else eligible_sets(self.efiles)
         self._graph = None
 
     def graph(self, follow_empty: bool = False):
@@ -110,7 +113,7 @@ def log_seed(sets: DataFrame, media: DataFrame) -> DataFrame:
 
 def nonempty_logs(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Eligible log files with a non-empty LSN range: the only logs a chain may follow."""
-    p = RestorePlanner(sets, media)
+    p = RestorePlanner(sets, media, reuse=False)
     return p.efiles.filter((F.col("type") == "L") & (F.col("first_lsn") < F.col("last_lsn"))).select(*BACKUP_FILE_COLUMNS)
 
 

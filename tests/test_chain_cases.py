@@ -81,7 +81,7 @@ def plan_labels(plan, labels):
     return out
 
 
-def test_golden_chains(spark):
+def test_golden_chains(spark, walk_path):
     cases = dict(CASES)
     cases[NULL_DEVICE_CASE] = (base(), [1, 3, 4, 5])
     (sets, media), labels = build(spark, cases, {(NULL_DEVICE_CASE, 6): "NUL"})
@@ -118,7 +118,18 @@ def test_uneven_stripes_restore_order(spark):
     assert order == {"/b/3_1.dif": 2, "/b/3_2.dif": 1}
 
 
-def test_deep_chain(spark):
+@pytest.fixture(params=["direct", "distributed"])
+def walk_path(request, monkeypatch):
+    """Resolve chains with one-task walks and windows, or with the distributed paths hot groups take."""
+    from chainward.operators import loggraph, ordered
+
+    if request.param == "distributed":
+        monkeypatch.setattr(loggraph, "DIRECT_WALK_MAX_CLASSES", 0)
+        monkeypatch.setattr(ordered, "WINDOW_MAX_GROUP_ROWS", 0)
+    return request.param
+
+
+def test_deep_chain(spark, walk_path):
     history = base()
     for k in range(5000):
         history[8 + k] = dict(kind="L", first=350 + 10 * k, last=360 + 10 * k, epoch=100, day=8)
@@ -142,7 +153,7 @@ def test_devices_are_classified(spark):
     assert got == ["Disk", "Disk", "Tape", "Tape", None, None]
 
 
-def test_base_script_text(spark):
+def test_base_script_text(spark, walk_path):
     (sets, media), _ = build(spark, {"shop": (base(), None)})
     script = [r["statement"] for r in S.restore_script(sets, media).orderBy("line_no").collect()]
     assert script == [

@@ -6,6 +6,8 @@ import random
 from collections import deque
 from decimal import Decimal
 
+import pytest
+
 from chainward.operators.loggraph import LogGraph
 
 
@@ -55,7 +57,8 @@ def random_history(rng: random.Random, base_id: int):
     return logs
 
 
-def test_walk_matches_breadth_first_search(spark):
+@pytest.mark.parametrize("direct_limit", [0, None], ids=["distributed", "direct"])
+def test_walk_matches_breadth_first_search(spark, direct_limit):
     rng = random.Random(7)
     rows, seeds, expected = [], [], {}
     for db in range(150):
@@ -70,7 +73,7 @@ def test_walk_matches_breadth_first_search(spark):
     schema = "server_name string, database_name string, backup_set_id bigint, first_lsn decimal(25,0), last_lsn decimal(25,0), database_backup_lsn decimal(25,0)"
     log_sets = spark.createDataFrame(rows, schema).filter("first_lsn < last_lsn")
     seed_df = spark.createDataFrame(seeds, "chain bigint, server_name string, database_name string, seed_lsn decimal(25,0)")
-    got = {(r["database_name"], r["backup_set_id"]): r["log_level"] for r in LogGraph(log_sets).levels(seed_df).collect()}
+    got = {(r["database_name"], r["backup_set_id"]): r["log_level"] for r in LogGraph(log_sets, direct_limit).levels(seed_df).collect()}
     assert got == expected
 
 
