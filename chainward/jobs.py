@@ -75,7 +75,9 @@ def stream_source(spark: SparkSession, base: str, name: str) -> str:
 
 
 def restore_chain(spark: SparkSession, base: str) -> DataFrame:
-    return Res.restore_chain(_sets(spark, base), _media(spark, base))
+    """The fleet restore plan, written as a table clustered by server and database."""
+    plan = Res.restore_chain(_sets(spark, base), _media(spark, base))
+    return Res.write_keyed(plan, output_folder(spark, "restore-plan"), ["server_name", "database_name"], ["file_no"])
 
 
 def restore_chain_as_of(spark: SparkSession, base: str) -> DataFrame:
@@ -166,7 +168,9 @@ def recovery_statement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def restore_script(spark: SparkSession, base: str) -> DataFrame:
-    return Scr.restore_script(_sets(spark, base), _media(spark, base))
+    """Every database's restore script, written as a table clustered by server and database."""
+    script = Scr.restore_script(_sets(spark, base), _media(spark, base))
+    return Res.write_keyed(script, output_folder(spark, "restore-script"), ["server_name", "database_name"], ["line_no"])
 
 
 def restore_script_rewritten(spark: SparkSession, base: str) -> DataFrame:

@@ -162,3 +162,15 @@ def restore_chain_legacy(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Restore plans under the first ad-hoc rules: fulls without a start date compete, empty logs are followed."""
     p = RestorePlanner(sets, media)
     return plan_columns(p.chains(p.fulls(require_start=False), follow_empty=True).assembled())
+
+
+def write_keyed(table: DataFrame, path: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Write a result clustered by ``keys`` (each key's rows together, in ``order``) to a new folder.
+
+    Readers then find one database's rows in one file region; the folder must
+    not exist, so nothing is overwritten.  Returns the written table.
+    """
+    spark = table.sparkSession
+    clustered = table.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
+    clustered.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

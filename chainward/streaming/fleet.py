@@ -11,6 +11,7 @@ stream checkpoints, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +53,8 @@ class FleetStream:
 
     def _on_sets(self, batch: DataFrame, epoch: int) -> None:
         valid, bad = split_valid(batch)
-        quarantine = f"{self.root}/quarantine/backup_sets/epoch={epoch}"
-        from chainward.plans.purge import path_exists
-
-        if not path_exists(self.spark, f"{quarantine}/_SUCCESS"):
-            bad.write.mode("overwrite").parquet(quarantine)
+        # A replayed micro-batch writes a new attempt folder; readers take committed ones.
+        bad.write.mode("errorifexists").parquet(f"{self.root}/quarantine/backup_sets/epoch={epoch}/attempt={uuid.uuid4().hex}")
         valid = latest_per_key(valid, COPY_KEYS["backup_sets"]).persist()
         try:
             self.sets.upsert(valid)
