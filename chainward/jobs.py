@@ -26,7 +26,7 @@ from chainward.plans import requests as Req
 from chainward.plans import restore as Res
 from chainward.plans import scripts as Scr
 from chainward.plans import trends as Tr
-from chainward.session import checkpoint_dir
+from chainward.session import checkpoint_dir, scratch_scope
 from chainward.sources import read_table, table_path
 from chainward.streaming import fleet as Fl
 
@@ -76,8 +76,9 @@ def stream_source(spark: SparkSession, base: str, name: str) -> str:
 
 def restore_chain(spark: SparkSession, base: str) -> DataFrame:
     """The fleet restore plan, written as a table clustered by server and database."""
-    plan = Res.restore_chain(_sets(spark, base), _media(spark, base))
-    return Res.write_keyed(plan, output_folder(spark, "restore-plan"), ["server_name", "database_name"], ["file_no"])
+    with scratch_scope(spark):
+        plan = Res.restore_chain(_sets(spark, base), _media(spark, base))
+        return Res.write_keyed(plan, output_folder(spark, "restore-plan"), ["server_name", "database_name"], ["file_no"])
 
 
 def restore_chain_as_of(spark: SparkSession, base: str) -> DataFrame:
@@ -169,8 +170,9 @@ def recovery_statement(spark: SparkSession, base: str) -> DataFrame:
 
 def restore_script(spark: SparkSession, base: str) -> DataFrame:
     """Every database's restore script, written as a table clustered by server and database."""
-    script = Scr.restore_script(_sets(spark, base), _media(spark, base))
-    return Res.write_keyed(script, output_folder(spark, "restore-script"), ["server_name", "database_name"], ["line_no"])
+    with scratch_scope(spark):
+        script = Scr.restore_script(_sets(spark, base), _media(spark, base))
+        return Res.write_keyed(script, output_folder(spark, "restore-script"), ["server_name", "database_name"], ["line_no"])
 
 
 def restore_script_rewritten(spark: SparkSession, base: str) -> DataFrame:
@@ -178,14 +180,20 @@ def restore_script_rewritten(spark: SparkSession, base: str) -> DataFrame:
 
 
 def restore_script_files(spark: SparkSession, base: str) -> DataFrame:
-    return Scr.restore_script_files(_sets(spark, base), _media(spark, base), output_folder(spark, "restore-scripts"))
+    out = output_folder(spark, "restore-scripts")
+    with scratch_scope(spark):
+        files = Scr.restore_script_files(_sets(spark, base), _media(spark, base), out)
+        summary = f"{out}-summary"
+        files.write.mode("errorifexists").parquet(summary)
+    return spark.read.parquet(summary)
 
 
 def restore_report(spark: SparkSession, base: str) -> DataFrame:
     """Serve the restore requests; writes plan, script and rejections, returns the script lines."""
-    report = Req.restore_report(_sets(spark, base), _media(spark, base), _requests(spark, base))
     out = output_folder(spark, "restore-report")
-    Req.write_restore_report(report, out)
+    with scratch_scope(spark):
+        report = Req.restore_report(_sets(spark, base), _media(spark, base), _requests(spark, base))
+        Req.write_restore_report(report, out)
     return spark.read.parquet(f"{out}/script")
 
 
@@ -305,11 +313,13 @@ def purge_count(spark: SparkSession, base: str) -> DataFrame:
 
 def purge(spark: SparkSession, base: str) -> DataFrame:
     """The counter purge: writes survivors and removed rows to a new folder, returns the count."""
-    return P.run_purge(P.counter_purge(_counters(spark, base)), output_folder(spark, "purge"))
+    with scratch_scope(spark):
+        return P.run_purge(P.counter_purge(_counters(spark, base)), output_folder(spark, "purge"))
 
 
 def purge_strict(spark: SparkSession, base: str) -> DataFrame:
-    return P.run_purge(P.counter_purge(_counters(spark, base), strict=True), output_folder(spark, "purge-strict"))
+    with scratch_scope(spark):
+        return P.run_purge(P.counter_purge(_counters(spark, base), strict=True), output_folder(spark, "purge-strict"))
 
 
 def purge_restart(spark: SparkSession, base: str) -> DataFrame:
@@ -323,8 +333,9 @@ def purge_restart(spark: SparkSession, base: str) -> DataFrame:
 def purge_schedule_replay(spark: SparkSession, base: str) -> DataFrame:
     """Replay the purge schedule in order; writes the final survivors, returns one row per call."""
     table = _counters(spark, base)
-    results, survivors = P.replay_schedule(table, P.scheduled_calls(_calls(spark, base)))
-    survivors.write.mode("errorifexists").parquet(output_folder(spark, "purge-schedule-survivors"))
+    with scratch_scope(spark):
+        results, survivors = P.replay_schedule(table, P.scheduled_calls(_calls(spark, base)))
+        survivors.write.mode("errorifexists").parquet(output_folder(spark, "purge-schedule-survivors"))
     return spark.createDataFrame(results, "call_id int, records_deleted bigint, rows_left bigint")
 
 
@@ -336,7 +347,8 @@ def purge_to_completion(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purge_backup_history(spark: SparkSession, base: str) -> DataFrame:
-    return P.run_purge(P.history_purge(_sets(spark, base)), output_folder(spark, "purge-backup-history"))
+    with scratch_scope(spark):
+        return P.run_purge(P.history_purge(_sets(spark, base)), output_folder(spark, "purge-backup-history"))
 
 
 def purge_collateral(spark: SparkSession, base: str) -> DataFrame:

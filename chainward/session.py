@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
+_written = threading.local()
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, on leaving, the intermediate tables this thread wrote inside the scope.
+
+    Use it around a job whose final result is written to its own folder: the
+    intermediates are then no longer read by anything.  Only folders created
+    by :func:`materialize` within the scope are removed.
+    """
+    outer = getattr(_written, "paths", None)
+    _written.paths = []
+    try:
+        yield
+    finally:
+        made, _written.paths = _written.paths, outer
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and continue from the written copy.
 
@@ -36,6 +62,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    scope = getattr(_written, "paths", None)
+    if scope is not None:
+        scope.append(path)
     return spark.read.parquet(path)
 
 
