@@ -44,9 +44,17 @@ def rewritten_path(path: Column, server: Column, rules: list[tuple[str | None, s
     return out
 
 
-def rewrite_paths(plan: DataFrame, rules: DataFrame) -> DataFrame:
-    """The plan with ``physical_file_name`` moved by the enabled rewrite rules."""
-    compiled = rewrite_rules(rules)
+def rewrite_paths(plan: DataFrame, rules) -> DataFrame:
+    """The plan with ``physical_file_name`` moved by rewrite rules, applied in order.
+
+    ``rules`` is a rules table (rule_id, seq, server_name, find_text,
+    replace_text, enabled) or a list of ``(find, replace)`` or
+    ``(server_name, find, replace)`` pairs.
+    """
+    if isinstance(rules, DataFrame):
+        compiled = rewrite_rules(rules)
+    else:
+        compiled = [(None, *r) if len(r) == 2 else tuple(r) for r in rules]
     return plan.withColumn("physical_file_name", rewritten_path(F.col("physical_file_name"), F.col("server_name"), compiled))
 
 

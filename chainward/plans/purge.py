@@ -28,6 +28,25 @@ HISTORY_CALL = PurgeCall(dt.datetime(2025, 11, 1), dt.datetime(2025, 12, 20), ma
 MAX_SCHEDULED_CALLS = 100_000
 
 
+def purge_table(
+    table: DataFrame,
+    end_date_time: dt.datetime | None,
+    as_of: dt.datetime,
+    max_iterations: int = 1,
+    batch_size: int = 1000,
+    id_col: str = "id",
+    time_col: str = "timestamp",
+    encode: Callable[[dt.datetime], object] = seconds_since_2000,
+    strict: bool = False,
+) -> dict[str, DataFrame]:
+    """One guarded purge call on any table: survivors, removed rows (with batch_no) and the count.
+
+    Defaults are those of the original procedure: one batch of 1,000 rows.
+    """
+    p = Purge(table, PurgeCall(end_date_time, as_of, max_iterations, batch_size), id_col, time_col, encode, strict)
+    return {"survivors": p.survivors(), "removed": p.batches(), "records_deleted": p.count_frame()}
+
+
 def counter_purge(table: DataFrame, call: PurgeCall = COUNTER_CALL, strict: bool = False) -> Purge:
     return Purge(table, call, "id", "timestamp", seconds_since_2000, strict)
 

@@ -128,3 +128,33 @@ def restore_script_files(sets: DataFrame, media: DataFrame, out_dir: str | None
     spark = sets.sparkSession
     target = out_dir or os.path.join(_local_path(checkpoint_dir(spark)), f"restore-scripts-{uuid.uuid4().hex}")
     return write_script_files(restore_script(sets, media), target)
+
+
+OUTPUT_PLAN, OUTPUT_SCRIPT, OUTPUT_BOTH = 1, 2, 3
+
+
+def restore_report_for(
+    sets: DataFrame,
+    media: DataFrame,
+    output: int = OUTPUT_PLAN,
+    databases: DataFrame | None = None,
+    max_full_date=None,
+    rewrites=None,
+) -> dict[str, DataFrame]:
+    """Plan (1), script (2) or both (3) for the chosen databases, paths rewritten if asked.
+
+    Any other output mode raises ``ValueError`` instead of returning nothing.
+    """
+    if output not in (OUTPUT_PLAN, OUTPUT_SCRIPT, OUTPUT_BOTH):
+        raise ValueError(f"output must be 1 (plan), 2 (script) or 3 (both), not {output!r}")
+    plan = restore_chain(sets, media, max_full_date, databases)
+    if rewrites is not None:
+        plan = S.rewrite_paths(plan, rewrites)
+    if output == OUTPUT_BOTH:
+        plan = materialize(plan)
+    out = {}
+    if output in (OUTPUT_PLAN, OUTPUT_BOTH):
+        out["plan"] = plan
+    if output in (OUTPUT_SCRIPT, OUTPUT_BOTH):
+        out["script"] = S.restore_script(plan)
+    return out
