@@ -55,8 +55,8 @@ def set_files(sets: DataFrame, media: DataFrame) -> DataFrame:
     number lies in the set's family range.  The equality on ``media_set_id``
     keeps this a hash join; the range is a residual filter.
     """
-    s = distinct_copies(sets, "backup_sets").select(*SET_COLUMNS).alias("s")
-    m = distinct_copies(media, "media_families").select("media_set_id", *FILE_COLUMNS).alias("m")
+    s = distinct_copies(sets, "backup_sets", SET_COLUMNS).alias("s")
+    m = distinct_copies(media, "media_families", ["media_set_id", *FILE_COLUMNS]).alias("m")
     joined = s.join(
         m,
         (F.col("s.media_set_id") == F.col("m.media_set_id"))

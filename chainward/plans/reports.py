@@ -104,7 +104,7 @@ def databases_without_full(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Named databases of the history that have no restore plan (no usable full)."""
     p = RestorePlanner(sets, media)
     with_plan = p.fulls().select(*DB)
-    named = distinct_copies(sets, "backup_sets").filter(F.col("database_name").isNotNull())
+    named = distinct_copies(sets, "backup_sets", ["backup_set_id", *DB, "backup_finish_date"]).filter(F.col("database_name").isNotNull())
     stats = named.groupBy(*DB).agg(F.count(F.lit(1)).alias("sets"), F.max("backup_finish_date").alias("last_finish"))
     return stats.join(with_plan, DB, "left_anti").select(*DB, F.col("sets").cast("long"), "last_finish")
 
@@ -122,7 +122,7 @@ def freshness_of(esets: DataFrame) -> DataFrame:
 
 def ineligible_backups(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Sets a restore can never use, with the first reason that excludes them."""
-    s = distinct_copies(sets, "backup_sets")
+    s = distinct_copies(sets, "backup_sets", ["backup_set_id", *DB, "is_copy_only"])
     files = set_files(sets, media).groupBy("backup_set_id").agg(
         F.count(F.lit(1)).alias("_files"),
         F.sum(F.when(F.coalesce(is_null_device("physical_device_name"), F.lit(False)), 0).otherwise(1)).alias("_real"),
@@ -140,8 +140,8 @@ def ineligible_backups(sets: DataFrame, media: DataFrame) -> DataFrame:
 
 def missing_stripes(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Sets that lack some of the stripe files their family range declares."""
-    s = distinct_copies(sets, "backup_sets").select("backup_set_id", "media_set_id", "first_family_number", "last_family_number").alias("s")
-    stripes = distinct_copies(media, "media_families").select("media_set_id", "family_sequence_number").distinct().alias("m")
+    s = distinct_copies(sets, "backup_sets", ["backup_set_id", "media_set_id", "first_family_number", "last_family_number"]).alias("s")
+    stripes = media.select("media_set_id", "family_sequence_number").distinct().alias("m")
     present = (
         s.join(
             stripes,
@@ -160,7 +160,7 @@ def missing_stripes(sets: DataFrame, media: DataFrame) -> DataFrame:
 
 def orphan_media(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Media sets with files but no backup set in the history."""
-    m = distinct_copies(media, "media_families")
+    m = distinct_copies(media, "media_families", ["media_set_id", "family_sequence_number", "mirror"])
     known = sets.select("media_set_id")
     return m.join(known, "media_set_id", "left_anti").groupBy("media_set_id").agg(F.count(F.lit(1)).alias("files"))
 
@@ -205,7 +205,9 @@ def breaks_of(logs: DataFrame) -> DataFrame:
 
 def backup_calendar(sets: DataFrame) -> DataFrame:
     """Per database, type and finish day: sets finished and bytes written."""
-    s = distinct_copies(sets, "backup_sets").filter(F.col("database_name").isNotNull() & F.col("backup_finish_date").isNotNull())
+    s = distinct_copies(sets, "backup_sets", ["backup_set_id", *DB, "type", "backup_finish_date", "backup_size"]).filter(
+        F.col("database_name").isNotNull() & F.col("backup_finish_date").isNotNull()
+    )
     return s.groupBy(*DB, "type", F.to_date("backup_finish_date").alias("finish_date")).agg(
         F.count(F.lit(1)).alias("sets"), F.sum("backup_size").cast("long").alias("bytes")
     )
@@ -222,7 +224,7 @@ def backup_media_mix(sets: DataFrame, media: DataFrame) -> DataFrame:
 
 def shared_media_sets(sets: DataFrame) -> DataFrame:
     """Media sets holding two or more backups, with the number of databases among them."""
-    s = distinct_copies(sets, "backup_sets")
+    s = distinct_copies(sets, "backup_sets", ["backup_set_id", "media_set_id", *DB])
     named = F.when(F.col("database_name").isNotNull(), F.struct(*DB))
     g = s.groupBy("media_set_id").agg(F.count(F.lit(1)).alias("sets"), F.countDistinct(named).alias("databases"))
     return g.filter(F.col("sets") >= 2)
@@ -236,7 +238,7 @@ def approx_distinct_databases(sets: DataFrame) -> DataFrame:
 
 def approx_backup_duration_quantiles(sets: DataFrame) -> DataFrame:
     """Per backup type: approximate median, 90th and 99th percentile duration in seconds."""
-    s = distinct_copies(sets, "backup_sets").filter(
+    s = distinct_copies(sets, "backup_sets", ["backup_set_id", "type", "backup_start_date", "backup_finish_date"]).filter(
         F.col("type").isin("D", "I", "L") & F.col("backup_start_date").isNotNull() & F.col("backup_finish_date").isNotNull()
     )
     dur = (F.timestamp_diff("MICROSECOND", F.col("backup_start_date"), F.col("backup_finish_date")) / F.lit(1_000_000.0)).alias("d")

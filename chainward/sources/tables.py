@@ -55,11 +55,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(expected).parquet(path)
 
 
-def distinct_copies(df: DataFrame, name: str) -> DataFrame:
-    """Collapse exact re-collected copies of a row.
+def distinct_copies(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Collapse exact re-collected copies of a row, keeping ``columns`` (default: all).
 
-    Copies share their key columns, so de-duplicating on the key alone is
-    exact and cheaper than comparing whole rows: Spark aggregates partially
-    before the shuffle, so a key repeated many times costs one row per task.
+    Rows that share the table's copy key are whole-row copies, so a distinct
+    over the needed columns is exact.  It prunes the scan to those columns and
+    runs as a hash aggregation, combined partially before the shuffle, so a row
+    repeated many times costs one row per task.
     """
-    return df.dropDuplicates(COPY_KEYS[name])
+    if name not in COPY_KEYS:
+        raise KeyError(name)
+    return df.select(*(columns or df.columns)).distinct()
