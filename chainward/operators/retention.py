@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from chainward.functions import EPOCH_2000, encode_seconds_since_2000
 from chainward.operators.ordered import number_rows
-from chainward.session import materialize
 
 GUARD_DAYS = 16
 
@@ -160,8 +159,8 @@ class Purge:
     def batches(self) -> DataFrame:
         """Removed rows with their 1-based ``batch_no``, lowest ids first.
 
-        Ranks come from a range-sliced numbering of the pool (no single-task
-        window); the result is written once and reused by every report.
+        Ranks come from :func:`number_rows` over the pool, which never puts an
+        oversized pool in one task.
         """
         n = self.records_deleted()
         if n == 0:
@@ -171,9 +170,13 @@ class Purge:
             removed = ranked.filter(F.col("_rank") <= F.lit(n))
             size = self.call.batch_size
             batch_no = (F.floor((F.col("_rank") - 1) / F.lit(size)) + 1).cast("int")
-            self._batches = materialize(removed.withColumn("batch_no", batch_no).drop("_rank"))
+            self._batches = removed.withColumn("batch_no", batch_no).drop("_rank")
         return self._batches
 
+    def use_written_batches(self, written: DataFrame) -> None:
+        """Read the removed rows from where a job wrote them, instead of ranking again."""
+        self._batches = written
+
     def last_removed_id(self) -> int | None:
         """Largest removed id; every pool row up to it is removed.
 

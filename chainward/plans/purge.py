@@ -77,6 +77,8 @@ def run_purge(purge: Purge, out_dir: str) -> DataFrame:
     if path_exists(spark, out_dir):
         raise FileExistsError(out_dir)
     purge.batches().write.mode("errorifexists").parquet(f"{out_dir}/removed")
+    if purge.records_deleted() > 0:
+        purge.use_written_batches(spark.read.parquet(f"{out_dir}/removed"))
     purge.survivors().write.mode("errorifexists").parquet(f"{out_dir}/survivors")
     return purge.count_frame()
 
