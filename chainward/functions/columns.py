@@ -15,7 +15,7 @@ TAPE_DEVICES = (5, 105)
 # Counter timestamps are whole seconds since this instant.
 EPOCH_2000 = dt.datetime(2000, 1, 1)
 # A database name that needs no quoting in a restore statement.
-PLAIN_NAME = r"^[A-Za-z_][A-Za-z0-9_]*$"
+PLAIN_NAME = r"^[A-Za-z_][A-Za-z0-9_]*\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -211,3 +211,12 @@ def test_rejects_other_schemas(spark, bad, tmp_path):
     sets.write.parquet(str(tmp_path / "backup_sets.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "backup_sets")
+
+
+def test_plain_names_are_exactly_identifiers(spark):
+    from chainward.functions import quote_name
+
+    names = ["shop", "_x1", "Shop2", "a b", "9lives", "abc\n", "naïve", "o'brien"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = [r[0] for r in df.select(quote_name("n")).collect()]
+    assert got == ["shop", "_x1", "Shop2", "[a b]", "[9lives]", "[abc\n]", "[naïve]", "[o'brien]"]
