@@ -65,7 +65,7 @@ def retention_cutoff(calls: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PurgeCall:
-    """Arguments of one purge call; defaults are those of the original procedure."""
+    """Arguments of one purge call; by default one batch of 1,000 rows."""
 
     end_date_time: dt.datetime | None
     as_of: dt.datetime

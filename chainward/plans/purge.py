@@ -41,7 +41,7 @@ def purge_table(
 ) -> dict[str, DataFrame]:
     """One guarded purge call on any table: survivors, removed rows (with batch_no) and the count.
 
-    Defaults are those of the original procedure: one batch of 1,000 rows.
+    Defaults: one batch of 1,000 rows per call.
     """
     p = Purge(table, PurgeCall(end_date_time, as_of, max_iterations, batch_size), id_col, time_col, encode, strict)
     return {"survivors": p.survivors(), "removed": p.batches(), "records_deleted": p.count_frame()}

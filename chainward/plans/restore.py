@@ -159,7 +159,7 @@ def restore_chain_as_of(sets: DataFrame, media: DataFrame, max_full_date: dt.dat
 
 
 def restore_chain_legacy(sets: DataFrame, media: DataFrame) -> DataFrame:
-    """Restore plans under the first ad-hoc rules: fulls without a start date compete, empty logs are followed."""
+    """Restore plans under the older, looser rules: fulls without a start date compete, empty logs are followed."""
     p = RestorePlanner(sets, media)
     return plan_columns(p.chains(p.fulls(require_start=False), follow_empty=True).assembled())
 

@@ -14,7 +14,7 @@ from chainward.functions import EPOCH_2000
 from chainward.sources import distinct_copies
 
 DB = ["server_name", "database_name"]
-# Fewest backups of a (database, type) before its durations are judged.
+# Fewest backups of a (database, type) before its durations are assessed.
 MIN_HISTORY = 5
 # Robust z-score above which a duration is called unusual.
 ANOMALY_Z = 3.5
@@ -70,7 +70,7 @@ def backup_duration_anomalies(sets: DataFrame) -> DataFrame:
 
     Per (database, type) log-duration is regressed on log-size; a backup is
     flagged when its residual's robust z-score (median and MAD of residuals)
-    exceeds 3.5.  Groups with fewer than five timed backups are not judged.
+    exceeds 3.5.  Groups with fewer than five timed backups are not assessed.
     """
     s = distinct_copies(sets, "backup_sets").filter(
         F.col("database_name").isNotNull()
