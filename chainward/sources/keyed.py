@@ -63,15 +63,26 @@ class KeyedTable:
         return self.current()
 
     def upsert(self, incoming: DataFrame) -> DataFrame:
-        """Insert or replace rows by key; one incoming row per key must be given."""
+        """Insert or replace rows by key; one incoming row per key must be given.
+
+        When every incoming row is already present as it is, no new version is written.
+        """
         old = self.current()
+        rows = incoming.select(*old.columns)
+        if self.version() is not None and rows.subtract(old).limit(1).count() == 0:
+            return old
         kept = old.join(incoming.select(*self.key), self.key, "left_anti")
-        return self._write(kept.unionByName(incoming.select(*old.columns)))
+        return self._write(kept.unionByName(rows))
 
     def replace_groups(self, incoming: DataFrame, groups: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         """Drop every row of the listed groups, then add ``incoming`` (the groups' new rows)."""
         if self.version() is None:
             return self._write(incoming)
         old = self.current()
-        kept = old.join(groups.select(*group_cols).distinct(), list(group_cols), "left_anti")
-        return self._write(kept.unionByName(incoming.select(*old.columns)))
+        listed = groups.select(*group_cols).distinct()
+        rows = incoming.select(*old.columns)
+        before = old.join(listed, list(group_cols), "left_semi")
+        if rows.subtract(before).limit(1).count() == 0 and before.subtract(rows).limit(1).count() == 0:
+            return old
+        kept = old.join(listed, list(group_cols), "left_anti")
+        return self._write(kept.unionByName(rows))

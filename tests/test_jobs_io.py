@@ -39,8 +39,10 @@ def test_catalog_load_is_idempotent(spark, tmp_path):
     sets = read_table(spark, folder, "backup_sets")
     root = str(tmp_path / "catalog")
     first = normal(ingest.load_backup_sets(sets, root).collect())
+    version = ingest.catalog_table(spark, root).version()
     again = normal(ingest.load_backup_sets(sets.sample(0.5, seed=1), root).collect())
     assert first == again
+    assert ingest.catalog_table(spark, root).version() == version
     valid = sets.filter(F.col("database_name").isNotNull() & F.col("type").isNotNull() & (F.col("first_family_number") <= F.col("last_family_number")))
     assert len(first) == valid.select("backup_set_id").distinct().count()
     media = read_table(spark, folder, "media_families")
