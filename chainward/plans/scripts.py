@@ -55,43 +55,51 @@ def script_file_name(server: F.Column, database: F.Column) -> F.Column:
     return F.concat(readable, F.lit("-"), digest, F.lit(".sql"))
 
 
-def _local_path(folder: str) -> str:
-    return folder[len("file:"):] if folder.startswith("file:") else folder
+def _file_system(folder: str):
+    """The file system and path of ``folder`` (a local path or a URI pyarrow can open)."""
+    from pyarrow import fs
+
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
 
 def _file_writer(out_dir: str):
     def write(batches):
+        fsys, root = _file_system(out_dir)
         done = []
         current = None
-        handle = None
+        stream = None
         tmp = None
         count = 0
+
+        def finish():
+            stream.close()
+            fsys.move(tmp, f"{root}/{current[2]}")
+            done.append((*current, count))
+
         try:
             for pdf in batches:
                 for server, database, name, statement in zip(
                     pdf["server_name"].tolist(), pdf["database_name"].tolist(), pdf["file_name"].tolist(), pdf["statement"].tolist()
                 ):
                     if current is None or name != current[2]:
-                        if handle is not None:
-                            handle.close()
-                            os.replace(tmp, os.path.join(out_dir, current[2]))
-                            done.append((*current, count))
+                        if stream is not None:
+                            finish()
+                            stream = None
                         current = (server, database, name)
                         count = 0
-                        tmp = os.path.join(out_dir, f".{name}.{uuid.uuid4().hex}.tmp")
-                        handle = open(tmp, "w", encoding="utf-8", newline="\n")
-                    handle.write(statement)
-                    handle.write("\n")
+                        tmp = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
+                        stream = fsys.open_output_stream(tmp)
+                    stream.write((statement + "\n").encode("utf-8"))
                     count += 1
-            if handle is not None:
-                handle.close()
-                os.replace(tmp, os.path.join(out_dir, current[2]))
-                done.append((*current, count))
-                handle = None
+            if stream is not None:
+                finish()
+                stream = None
         finally:
-            if handle is not None:
-                handle.close()
-                os.remove(tmp)
+            if stream is not None:
+                stream.close()
+                fsys.delete_file(tmp)
         yield pd.DataFrame(done, columns=["server_name", "database_name", "file_name", "lines"])
 
     return write
@@ -112,21 +120,24 @@ def write_script_files(script: DataFrame, out_dir: str) -> DataFrame:
 
     All lines of one file are routed to one task and streamed in order (never
     held in memory), so a retried task simply rewrites its files; each file
-    appears by an atomic rename.  ``out_dir`` must not exist yet, so nothing is
-    overwritten.  Returns (server_name, database_name, lines, file_name).
+    appears by a rename once complete.  ``out_dir`` is a local path or any URI
+    pyarrow's file systems open (HDFS, S3, ...); it must not exist yet, so
+    nothing is overwritten.  Returns (server_name, database_name, lines, file_name).
     """
-    local = _local_path(out_dir)
-    os.makedirs(local, exist_ok=False)
+    fsys, root = _file_system(out_dir)
+    if fsys.get_file_info(root).type.name != "NotFound":
+        raise FileExistsError(out_dir)
+    fsys.create_dir(root)
     named = script.withColumn("file_name", script_file_name(F.col("server_name"), F.col("database_name")))
     routed = named.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    written = routed.select(*DB, "file_name", "statement").mapInPandas(_file_writer(local), FILES_SCHEMA)
+    written = routed.select(*DB, "file_name", "statement").mapInPandas(_file_writer(out_dir), FILES_SCHEMA)
     return materialize(written).select(*DB, "lines", "file_name")
 
 
 def restore_script_files(sets: DataFrame, media: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Export every database's restore script as its own text file; returns one row per file."""
     spark = sets.sparkSession
-    target = out_dir or os.path.join(_local_path(checkpoint_dir(spark)), f"restore-scripts-{uuid.uuid4().hex}")
+    target = out_dir or os.path.join(checkpoint_dir(spark), f"restore-scripts-{uuid.uuid4().hex}")
     return write_script_files(restore_script(sets, media), target)
 
 
