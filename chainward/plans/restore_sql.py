@@ -386,3 +386,16 @@ SELECT chain AS request_id, server_name, database_name,
        statement
 FROM lines
 """
+
+# The older, looser rules: a full without a start date competes, and empty logs
+# (first_lsn = last_lsn) are followed.  An empty log continues itself, so the
+# walk is bounded by the number of logs; each set keeps its lowest level.
+RESTORE_CHAIN_LEGACY = (
+    _UNBOUNDED.replace("WHERE type = 'D' AND backup_start_date IS NOT NULL", "WHERE type = 'D'")
+    .replace("logs AS (SELECT * FROM sets WHERE type = 'L' AND first_lsn < last_lsn)", "logs AS (SELECT * FROM sets WHERE type = 'L' AND first_lsn <= last_lsn)")
+    .replace(
+        "AND l.first_lsn = w.last_lsn AND l.database_backup_lsn = w.epoch\n)",
+        "AND l.first_lsn = w.last_lsn AND l.database_backup_lsn = w.epoch\n  WHERE w.lvl < (SELECT count(*) FROM logs)\n)",
+    )
+    + PLAN_SELECT
+)

@@ -14,6 +14,7 @@ CASES = {
     "restore_chain_requested": restore_sql.RESTORE_CHAIN_REQUESTED,
     "restore_points_per_full": restore_sql.RESTORE_POINTS_PER_FULL,
     "restore_report": restore_sql.RESTORE_REPORT,
+    "restore_chain_legacy": restore_sql.RESTORE_CHAIN_LEGACY,
     "backup_files": restore_sql.BACKUP_FILES,
     "eligible_backups": restore_sql.ELIGIBLE_BACKUPS,
     "nonempty_logs": restore_sql.NONEMPTY_LOGS,
