@@ -147,3 +147,26 @@ def test_run_purge_writes_both_sides(spark, tmp_path):
     with pytest.raises(FileExistsError):
         run_purge(purge_of(table, 20, 5, 2), out)
     assert os.path.isdir(out)
+
+
+def test_cutoff_column_agrees_with_python_on_random_calls(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from chainward.operators.retention import seconds_since_2000
+
+    stamps = st.datetimes(min_value=dt.datetime(2001, 1, 1), max_value=dt.datetime(2060, 1, 1))
+    collected = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(as_of=stamps, end=st.one_of(st.none(), stamps))
+    def gather(as_of, end):
+        collected.append((as_of, end))
+
+    gather()
+    rows = [(k, a, e, 1, 1000) for k, (a, e) in enumerate(collected)]
+    calls = spark.createDataFrame(rows, "call_id int, as_of timestamp_ntz, end_date_time timestamp_ntz, max_iterations int, batch_size int")
+    got = {r["call_id"]: (r["effective_cutoff"], r["clamped"], r["encoded_cutoff"]) for r in retention_cutoff(calls).collect()}
+    for k, (a, e) in enumerate(collected):
+        cutoff, clamped = effective_cutoff(e, a)
+        assert got[k] == (cutoff, clamped, seconds_since_2000(cutoff)), (a, e)
