@@ -14,7 +14,6 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -24,9 +23,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chainward.llm.tables import read
+from chainward.llm.tables import add_columns, arrow_schema, read
 
 # The word pattern of byte-level BPE vocabularies of this kind.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -188,32 +186,20 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind: T.DataType, definition: str, way: str) -> DataFrame:
-    """``df`` with ``target`` made from ``source`` by the encoder's method ``way``."""
-    sent = df.sparkSession.sparkContext.broadcast(definition)
-    keep = [f for f in df.schema if f.name != target]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = getattr(encoder(sent.value), way)
-        for batch in batches:
-            made = convert(batch.column(source))
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in keep), made], [*(f.name for f in keep), target])
-
-    return df.mapInArrow(run, T.StructType([*keep, T.StructField(target, kind)]))
-
-
 def encode(df: DataFrame, text: str = "text", ids: str = "ids", path: str | None = None) -> DataFrame:
     """Add ``ids``: the token ids of the whole ``text`` as packed little-endian unsigned 32-bit integers.
 
     NULL and empty texts have no ids.  Strings of added tokens inside a text get
     the added token's id.  Other columns stay; a column named ``ids`` is replaced.
     """
-    return _mapped(df, text, ids, T.BinaryType(), tokenizer_definition(path), "encode_all")
+    sent = df.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
+    return add_columns(df, [text], arrow_schema(**{ids: pa.binary()}), lambda texts: [encoder(sent.value).encode_all(texts)])
 
 
 def decode(df: DataFrame, ids: str = "ids", text: str = "decoded", path: str | None = None) -> DataFrame:
     """Add ``text``: what the packed ``ids`` stand for; invalid UTF-8 becomes replacement characters."""
-    return _mapped(df, ids, text, T.StringType(), tokenizer_definition(path), "decode_all")
+    sent = df.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
+    return add_columns(df, [ids], arrow_schema(**{text: pa.string()}), lambda packed: [encoder(sent.value).decode_all(packed)])
 
 
 def token_digests(spark: SparkSession, base: str) -> DataFrame:

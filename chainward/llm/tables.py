@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
@@ -47,3 +48,19 @@ def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
     """``df.mapInArrow`` with an Arrow schema for the result."""
     return df.mapInArrow(run, from_arrow_schema(schema))
+
+
+def add_columns(df: DataFrame, sources: list[str], schema: pa.Schema, make: Callable[..., list[pa.Array]]) -> DataFrame:
+    """``df`` with the columns of ``schema``, which ``make`` gets from Arrow arrays of ``sources``, batch by batch.
+
+    Columns of ``df`` with the names of new ones are replaced.
+    """
+    keep = [f for f in df.schema if f.name not in schema.names]
+    names = [*(f.name for f in keep), *schema.names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = make(*(batch.column(s) for s in sources))
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in keep), *made], names)
+
+    return df.mapInArrow(run, T.StructType([*keep, *from_arrow_schema(schema)]))
