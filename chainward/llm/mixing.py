@@ -107,12 +107,13 @@ def mix(
     # The phases of a source follow from the plan, so that the join has equal keys only.
     phases = plan.groupBy("_of").agg(F.array_sort(F.collect_set(F.struct("_first", "_last", "_quota"))).alias("_phases"))
     found = F.filter("_phases", lambda p: (p["_first"] <= F.col("_block")) & (F.col("_block") < p["_last"]))[0]
-    placed = numbered.join(phases, F.col("_source") == F.col("_of")).drop("_of").withColumn("_phase", found)
+    # Both tables are bounded: a frame of rows for each phase, and no more phases than sources.
+    placed = numbered.join(F.broadcast(phases), F.col("_source") == F.col("_of")).drop("_of").withColumn("_phase", found)
     into = F.col("_block") - F.col("_phase._first")
     placed = placed.select("*", F.col("_phase._first").alias("_from"), (into % F.col("_phase._quota")).alias("_in"), F.floor(into / F.col("_phase._quota")).alias("_frame"))
     same = (F.col("_source") == F.col("_of")) & (F.col("_from") == F.col("_first")) & (F.col("_in") == F.col("_i"))
     width = max(frame, 2 * len(rows))
-    return placed.join(plan, same).select(
+    return placed.join(F.broadcast(plan), same).select(
         *(placed[c] for c in df.columns),
         (F.col("_start") + F.col("_frame") * width).alias("mix_block"),
         (F.col("_n") % block_rows).cast("int").alias("mix_row"),

@@ -17,7 +17,7 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def number_rows(df: DataFrame, key: str, order: list[Column], name: str, slices: int = 1024) -> DataFrame:
-    """Add ``name``: 0, 1, 2, ... without gaps within each value of ``key``, whatever share of the rows it holds.
+    """Add ``name``: 0, 1, 2, ... without gaps within each of the few values of ``key``, whatever share of the rows it holds.
 
     The rows of a key are dealt over ``slices`` parts by a hash of ``order``,
     numbered inside each part, and moved up by the rows in the parts before.
@@ -30,7 +30,8 @@ def number_rows(df: DataFrame, key: str, order: list[Column], name: str, slices:
     offsets = counts.select("_key", "_of", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     local = F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order))
     numbered = parted.withColumn("_local", local.cast("long"))
-    joined = numbered.join(offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_of")))
+    # At most ``slices`` rows per key, and keys are few.
+    joined = numbered.join(F.broadcast(offsets), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_of")))
     return joined.withColumn(name, F.col("_offset") + F.col("_local") - 1).select(*df.columns, name)
 
 
