@@ -1,5 +1,72 @@
-"""From raw documents to training tokens: filter, deduplicate, redact, mix and encode."""
+"""From raw documents to training tokens: filter, deduplicate, redact, mix, encode.
 
+Each stage takes the documents that the one before it kept.  All but the last
+return documents again; the last returns token ids.
+"""
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainward.llm import bpe, jaccard, mixing, secrets, toxicity
+from chainward.llm.tables import read
+from chainward.session import materialize
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the classifier, trained on all labels, does not call toxic."""
+    model = toxicity.fit(toxicity.training_sample(docs, read(spark, sf_dir, "labels")))
+    return toxicity.score(docs, model, name="_toxicity").filter("_toxicity < 0.5").drop("_toxicity")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Rows without an id stay.  Of rows that repeat an id and its text, one stays;
+    different texts under one id stay or go together.
+    """
+    known = materialize(jaccard.near_duplicates(docs))
+    removed = materialize(known.filter("doc_id != component_id").select("doc_id").distinct())
+    repeated = materialize(known.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    kept = docs.join(removed, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with a mark in place of each secret, and ``n_chars`` to match."""
+    clean = secrets.without_secrets(docs, secrets.fit(docs))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents in the order of the mixture: file by file, row by row."""
+    placed = mixing.mix(docs)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["mix_block", "mix_row"]
+    return placed.repartitionByRange(files, *order).sortWithinPartitions(*order).select(docs.columns)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text again."""
+    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text")))
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), exact.alias("round_trip"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("secrets", redact_secrets),
+    ("mixture", mix_sources),
+    ("tokens", encode_texts),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table; each stage's result is written and read again."""
+    docs = read(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir))
+    return docs
