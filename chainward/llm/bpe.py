@@ -29,7 +29,9 @@ from chainward.llm.tables import add_columns, arrow_schema, read
 # The word pattern of byte-level BPE vocabularies of this kind.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids a worker keeps, to encode repeated words once.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 300_000
+#: Texts that are encoded together.
+TOGETHER = 2000
 
 
 def byte_letters() -> dict[str, int]:
@@ -39,6 +41,21 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=1)
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes that each token id stands for, by a tokenizer file's content."""
+    spec, letters = json.loads(definition), byte_letters()
+    found = {i: bytes(letters[c] for c in word) for word, i in spec["model"]["vocab"].items()}
+    found |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
+
+
+def decode_all(packed: pa.Array, definition: str) -> pa.Array:
+    """The texts of packed ids; invalid UTF-8 becomes replacement characters."""
+    piece = token_bytes(definition).__getitem__
+    return pa.array((b"".join(map(piece, memoryview(p.as_py() or b"").cast("I"))).decode("utf-8", "replace") for p in packed), pa.string())
+
+
 class PrefixEncoder(dict):
     """Encodes texts by the vocabulary of a tokenizer file; as a dict, it keeps the packed ids of words seen before."""
 
@@ -52,11 +69,8 @@ class PrefixEncoder(dict):
         added = spec["added_tokens"]
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added):
             raise ValueError("added tokens with blanks, or that take in their surroundings, are not supported")
-        letters, vocab = byte_letters(), model["vocab"]
-        size = max([*vocab.values(), *(t["id"] for t in added)]) + 1
-        self.bytes_of = [b""] * size
-        for word, i in vocab.items():
-            self.bytes_of[i] = bytes(letters[c] for c in word)
+        vocab, self.bytes_of = model["vocab"], token_bytes(definition)
+        size = len(self.bytes_of)
         # When each token comes about (bytes: from the start), and the two tokens it is merged from.
         self.born, self.halves, self.merged = [-1] * size, [(-1, -1)] * size, {}
         for rank, pair in enumerate(model["merges"]):
@@ -75,8 +89,6 @@ class PrefixEncoder(dict):
         self.suffixes.make_automaton()
         self.find_words = regex.compile(WORDS).findall
         self.added = {t["content"]: t["id"] for t in added}
-        for content, i in self.added.items():
-            self.bytes_of[i] = content.encode()
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.split_added = re.compile(f"({'|'.join(longest_first)})").split if added else lambda text: [text]
 
@@ -168,11 +180,6 @@ class PrefixEncoder(dict):
             out = pc.replace_with_mask(out, pa.array(loose), pa.array(one_by_one, pa.binary()))
         return out
 
-    def decode_all(self, packed: pa.Array) -> pa.Array:
-        """The texts of packed ids; invalid UTF-8 becomes replacement characters."""
-        piece = self.bytes_of.__getitem__
-        return pa.array((b"".join(map(piece, memoryview(p).cast("I"))).decode("utf-8", "replace") for p in pc.fill_null(packed, b"").to_pylist()), pa.string())
-
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> PrefixEncoder:
@@ -180,6 +187,12 @@ def encoder(definition: str) -> PrefixEncoder:
     return PrefixEncoder(definition)
 
 
+def encode_all(texts: pa.Array, definition: str) -> pa.Array:
+    """Packed ids of an array of texts of any length."""
+    parts = [encoder(definition).encode_all(texts.slice(i, TOGETHER)) for i in range(0, len(texts), TOGETHER)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """Content of a tokenizer file; by default ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
@@ -193,13 +206,13 @@ def encode(df: DataFrame, text: str = "text", ids: str = "ids", path: str | None
     the added token's id.  Other columns stay; a column named ``ids`` is replaced.
     """
     sent = df.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
-    return add_columns(df, [text], arrow_schema(**{ids: pa.binary()}), lambda texts: [encoder(sent.value).encode_all(texts)])
+    return add_columns(df, [text], arrow_schema(**{ids: pa.binary()}), lambda texts: [encode_all(texts, sent.value)])
 
 
 def decode(df: DataFrame, ids: str = "ids", text: str = "decoded", path: str | None = None) -> DataFrame:
     """Add ``text``: what the packed ``ids`` stand for; invalid UTF-8 becomes replacement characters."""
     sent = df.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
-    return add_columns(df, [ids], arrow_schema(**{text: pa.string()}), lambda packed: [encoder(sent.value).decode_all(packed)])
+    return add_columns(df, [ids], arrow_schema(**{text: pa.string()}), lambda packed: [decode_all(packed, sent.value)])
 
 
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
