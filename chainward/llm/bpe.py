@@ -29,7 +29,7 @@ from chainward.llm.tables import add_columns, arrow_schema, read
 # The word pattern of byte-level BPE vocabularies of this kind.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids a worker keeps, to encode repeated words once.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 #: Texts that are encoded together.
 TOGETHER = 2000
 
@@ -158,7 +158,7 @@ class PrefixEncoder(dict):
         """
         if len(self) > KEPT_WORDS:
             self.clear()
-        if len(self.known) > 4 * KEPT_WORDS:
+        if len(self.known) > KEPT_WORDS:
             self.known.clear()
         texts = pc.fill_null(texts, "")
         parts = pc.split_pattern(texts, " ")
@@ -215,10 +215,20 @@ def decode(df: DataFrame, ids: str = "ids", text: str = "decoded", path: str | N
     return add_columns(df, [ids], arrow_schema(**{text: pa.string()}), lambda packed: [decode_all(packed, sent.value)])
 
 
+def round_trip(df: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
+    """Add ``ids`` as :func:`encode` and ``decoded`` as :func:`decode`, in one pass."""
+    sent = df.sparkSession.sparkContext.broadcast(tokenizer_definition(path))
+
+    def make(texts: pa.Array) -> list[pa.Array]:
+        ids = encode_all(texts, sent.value)
+        return [ids, decode_all(ids, sent.value)]
+
+    return add_columns(df, [text], arrow_schema(ids=pa.binary(), decoded=pa.string()), make)
+
+
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every document, and digests of its ids and of the text they decode to."""
-    encoded = encode(read(spark, base, "documents").select("doc_id", "text")).drop("text")
-    return decode(encoded).select(
+    return round_trip(read(spark, base, "documents").select("doc_id", "text")).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
