@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text")))
+    encoded = bpe.round_trip(docs.select("doc_id", "source", "text"))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), exact.alias("round_trip"))
 
