@@ -11,6 +11,7 @@ from chainward.functions.columns import (
     device_label,
     encode_seconds_since_2000,
     is_null_device,
+    local_time,
     quote_name,
     quote_string,
     replace_ignore_case,
@@ -25,6 +26,7 @@ __all__ = [
     "device_label",
     "encode_seconds_since_2000",
     "is_null_device",
+    "local_time",
     "quote_name",
     "quote_string",
     "replace_ignore_case",

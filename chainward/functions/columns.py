@@ -64,21 +64,26 @@ def trimmed_name(name: str | Column) -> Column:
     return F.rtrim(_col(name))
 
 
-def replace_ignore_case(text: str | Column, find: str, replacement: str) -> Column:
+def replace_ignore_case(text: str | Column, find: str | Column, replacement: str | Column) -> Column:
     """Replace every occurrence of ``find`` (literal, any case) by ``replacement`` as written.
 
     Matching uses the case-insensitive collation, so no character of ``find``
     is ever read as a pattern; the untouched parts of ``text`` keep their case.
     """
-    matched = F.replace(F.collate(_col(text), "UTF8_LCASE"), F.lit(find), F.lit(replacement))
+    matched = F.replace(F.collate(_col(text), "UTF8_LCASE"), F.collate(F.lit(find), "UTF8_LCASE"), F.collate(F.lit(replacement), "UTF8_LCASE"))
     return F.collate(matched, "UTF8_BINARY")
 
 
+def local_time(ts: dt.datetime) -> Column:
+    """A wall-clock time as a literal that no session time zone moves."""
+    return F.lit(ts.isoformat(" ")).cast("timestamp_ntz")
+
+
 def encode_seconds_since_2000(ts: str | Column) -> Column:
     """Whole seconds from 2000-01-01 00:00:00 to ``ts``, fraction dropped, as int."""
-    return F.timestamp_diff("SECOND", F.lit(EPOCH_2000).cast("timestamp_ntz"), _col(ts)).cast("int")
+    return F.timestamp_diff("SECOND", local_time(EPOCH_2000), _col(ts)).cast("int")
 
 
 def decode_seconds_since_2000(seconds: str | Column) -> Column:
     """The local timestamp ``seconds`` after 2000-01-01 00:00:00."""
-    return F.timestamp_add("SECOND", _col(seconds), F.lit(EPOCH_2000).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", _col(seconds), local_time(EPOCH_2000))

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainward.functions import EPOCH_2000, encode_seconds_since_2000
+from chainward.functions import EPOCH_2000, encode_seconds_since_2000, local_time
 from chainward.operators.ordered import number_rows
 
 GUARD_DAYS = 16
@@ -110,7 +110,8 @@ class Purge:
     @property
     def expired(self) -> Column:
         """True for rows at or before the cutoff; a NULL time is never expired."""
-        return F.coalesce(F.col(self.time_col) <= F.lit(self.encoded), F.lit(False))
+        bound = local_time(self.encoded) if isinstance(self.encoded, dt.datetime) else F.lit(self.encoded)
+        return F.coalesce(F.col(self.time_col) <= bound, F.lit(False))
 
     def expired_rows(self) -> DataFrame:
         return self.table.filter(self.expired)

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from chainward.functions import quote_name, quote_string, replace_ignore_case
 from chainward.operators.ordered import number_rows
 
-# Most rules a rewrite table may hold: they are compiled into one expression.
-MAX_REWRITE_RULES = 10_000
-
 # Sections of a restore script, in order.
 SECTION_DATABASE, SECTION_LOG, SECTION_RECOVERY = 1, 2, 3
 
@@ -23,25 +20,28 @@ SECTION_DATABASE, SECTION_LOG, SECTION_RECOVERY = 1, 2, 3
 def rewrite_rules(rules: DataFrame) -> list[tuple[str | None, str, str]]:
     """Enabled rules as (server_name, find_text, replace_text) in application order.
 
-    The rule table is configuration, not data: its size is checked before it
-    is read, and the rules are compiled into one column expression.
+    The rule table is configuration, not data; its rules become one literal array.
     """
     enabled = rules.filter(F.col("enabled") == F.lit(True))
-    top = enabled.orderBy("seq", "rule_id").limit(MAX_REWRITE_RULES + 1).collect()
-    if len(top) > MAX_REWRITE_RULES:
-        raise ValueError(f"more than {MAX_REWRITE_RULES} enabled path rewrite rules")
-    return [(r["server_name"], r["find_text"], r["replace_text"]) for r in top]
+    ordered = enabled.select("seq", "rule_id", "server_name", "find_text", "replace_text").orderBy("seq", "rule_id")
+    return [(r["server_name"], r["find_text"], r["replace_text"]) for r in ordered.collect()]
 
 
 def rewritten_path(path: Column, server: Column, rules: list[tuple[str | None, str, str]]) -> Column:
-    """Apply rules one after another; a rule with a server applies only to that server's rows."""
-    out = path
-    for rule_server, find, replacement in rules:
-        if find == "":
-            continue
-        changed = replace_ignore_case(out, find, replacement)
-        out = changed if rule_server is None else F.when(server == F.lit(rule_server), changed).otherwise(out)
-    return out
+    """Apply rules one after another; a rule with a server applies only to that server's rows.
+
+    The rules are folded over as an array, so the expression has one size for
+    any number of them.
+    """
+    used = [F.struct(F.lit(s).cast("string").alias("server"), F.lit(f).alias("find"), F.lit(r).alias("text")) for s, f, r in rules if f]
+    if not used:
+        return path
+
+    def apply(text: Column, rule: Column) -> Column:
+        holds = rule["server"].isNull() | (rule["server"] == server)
+        return F.when(holds, replace_ignore_case(text, rule["find"], rule["text"])).otherwise(text)
+
+    return F.aggregate(F.array(*used), path, apply)
 
 
 def rewrite_paths(plan: DataFrame, rules) -> DataFrame:

@@ -231,9 +231,13 @@ def shared_media_sets(sets: DataFrame) -> DataFrame:
 
 
 def approx_distinct_databases(sets: DataFrame) -> DataFrame:
-    """Per server, an estimate (HyperLogLog++, about 1% error) of its distinct database names."""
-    s = sets.select("server_name", "database_name")
-    return s.groupBy("server_name").agg(F.approx_count_distinct("database_name", 0.01).alias("databases"))
+    """Per server, the number of its distinct database names.
+
+    Names repeat so often that distinct pairs are few after the partial
+    aggregation; counting them exactly costs no more than a sketch.
+    """
+    pairs = sets.select("server_name", "database_name").distinct()
+    return pairs.groupBy("server_name").agg(F.count("database_name").alias("databases"))
 
 
 def approx_backup_duration_quantiles(sets: DataFrame) -> DataFrame:

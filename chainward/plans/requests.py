@@ -21,14 +21,15 @@ SCRIPT_MODES = (2, 3)
 def _request_fulls(planner: RestorePlanner, requests: DataFrame) -> DataFrame:
     """Per request, the latest eligible full of the named database under the request's own bound.
 
-    Names match with case significant and trailing blanks ignored; the
-    catalog's spelling is kept.
+    Database names match with case significant and trailing blanks ignored; the
+    catalog's spelling is kept.  If several databases match, the one named
+    exactly as asked is taken, else the first by name: one plan per request.
     """
     fulls = full_candidates(planner.esets).alias("f")
     r = requests.select("request_id", "server_name", "database_name", "max_full_date").alias("r")
     joined = fulls.join(
         r,
-        (trimmed_name(F.col("f.server_name")) == trimmed_name(F.col("r.server_name")))
+        (F.col("f.server_name") == F.col("r.server_name"))
         & (trimmed_name(F.col("f.database_name")) == trimmed_name(F.col("r.database_name")))
         & (F.col("r.max_full_date").isNull() | (F.to_date(F.col("f.backup_start_date")) <= F.col("r.max_full_date"))),
     ).select(
@@ -40,7 +41,10 @@ def _request_fulls(planner: RestorePlanner, requests: DataFrame) -> DataFrame:
         F.col("f.last_lsn"),
         F.col("f.checkpoint_lsn"),
     )
-    return _latest(joined, CHAIN_KEY, ["last_lsn", "checkpoint_lsn"], "full")
+    latest = _latest(joined, CHAIN_KEY, ["last_lsn", "checkpoint_lsn"], "full")
+    asked = requests.select(F.col("request_id").alias("chain"), F.col("database_name").alias("_asked"))
+    best = Window.partitionBy("chain").orderBy(F.when(F.col("database_name") == F.col("_asked"), 0).otherwise(1), "database_name")
+    return latest.join(asked, "chain").withColumn("_nth", F.row_number().over(best)).filter("_nth = 1").drop("_asked", "_nth")
 
 
 def requested_plans(sets: DataFrame, media: DataFrame, requests: DataFrame) -> DataFrame:
@@ -59,13 +63,13 @@ def request_validation(sets: DataFrame, requests: DataFrame) -> DataFrame:
     """Status of each request: invalid_mode, unknown_database, duplicate or ok (first that holds)."""
     known = (
         distinct_copies(sets, "backup_sets")
-        .select(trimmed_name("server_name").alias("k_server"), trimmed_name("database_name").alias("k_db"))
+        .select(F.col("server_name").alias("k_server"), trimmed_name("database_name").alias("k_db"))
         .filter(F.col("k_db").isNotNull())
         .distinct()
     )
     r = requests.join(
         known,
-        (trimmed_name(requests["server_name"]) == known["k_server"]) & (trimmed_name(requests["database_name"]) == known["k_db"]),
+        (requests["server_name"] == known["k_server"]) & (trimmed_name(requests["database_name"]) == known["k_db"]),
         "left",
     )
     r = r.withColumn("_known", F.col("k_server").isNotNull()).drop("k_server", "k_db").dropDuplicates(["request_id"])

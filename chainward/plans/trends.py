@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainward.functions import EPOCH_2000
+from chainward.functions import EPOCH_2000, local_time
 from chainward.sources import distinct_copies
 
 DB = ["server_name", "database_name"]
-# Fewest backups of a (database, type) before its durations are assessed.
-MIN_HISTORY = 5
 # Robust z-score above which a duration is called unusual.
 ANOMALY_Z = 3.5
+# Deviations of logarithms up to this are rounding.
+TINY = 1e-9
 
 
 def _days(ts: F.Column) -> F.Column:
-    return F.timestamp_diff("SECOND", F.lit(EPOCH_2000).cast("timestamp_ntz"), ts).cast("double") / F.lit(86_400.0)
+    return F.timestamp_diff("SECOND", local_time(EPOCH_2000), ts).cast("double") / F.lit(86_400.0)
 
 
 def backup_size_forecast(sets: DataFrame) -> DataFrame:
@@ -70,7 +70,9 @@ def backup_duration_anomalies(sets: DataFrame) -> DataFrame:
 
     Per (database, type) log-duration is regressed on log-size; a backup is
     flagged when its residual's robust z-score (median and MAD of residuals)
-    exceeds 3.5.  Groups with fewer than five timed backups are not assessed.
+    exceeds 3.5.  Where at least half of the residuals are equal, the
+    mean deviation takes the place of the MAD, so a single outlier among equal
+    durations is found.
     """
     s = distinct_copies(sets, "backup_sets").filter(
         F.col("database_name").isNotNull()
@@ -84,16 +86,17 @@ def backup_duration_anomalies(sets: DataFrame) -> DataFrame:
     s = s.withColumn("ld", F.log(F.col("duration_s"))).withColumn("ls", F.log(F.col("backup_size").cast("double")))
     keys = [*DB, "type"]
     fit = s.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
         F.coalesce(F.regr_slope("ld", "ls"), F.lit(0.0)).alias("b"),
         F.coalesce(F.regr_intercept("ld", "ls"), F.avg("ld")).alias("a"),
-    ).filter(F.col("n") >= MIN_HISTORY)
+    )
     r = s.join(fit, keys).withColumn("resid", F.col("ld") - (F.col("a") + F.col("b") * F.col("ls")))
     med = r.groupBy(*keys).agg(F.percentile_approx("resid", 0.5, 10_000).alias("med"))
     r = r.join(med, keys).withColumn("dev", F.abs(F.col("resid") - F.col("med")))
-    mad = r.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, 10_000).alias("mad"))
-    r = r.join(mad, keys).filter(F.col("mad") > 0)
-    z = F.lit(0.6745) * (F.col("resid") - F.col("med")) / F.col("mad")
+    mad = r.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, 10_000).alias("mad"), F.avg("dev").alias("mean_dev"))
+    # Both scales estimate one standard deviation of normal residuals; below TINY, residuals are rounding.
+    scale = F.when(F.col("mad") > TINY, F.col("mad") / 0.6745).otherwise(F.col("mean_dev") * 1.2533)
+    r = r.join(mad, keys).withColumn("scale", scale).filter(F.col("scale") > TINY)
+    z = (F.col("resid") - F.col("med")) / F.col("scale")
     r = r.withColumn("robust_z", z).filter(F.abs(F.col("robust_z")) > ANOMALY_Z)
     expected = F.exp(F.col("a") + F.col("b") * F.col("ls") + F.col("med"))
     return r.select(
