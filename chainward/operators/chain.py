@@ -243,7 +243,10 @@ class Chains:
         )
         self.seeds = self.picks.select(*CHAIN_KEY, "first_log_set_id", F.col("first_log_last_lsn").alias("seed_lsn"))
         self.graph = graph if graph is not None else LogGraph(chain_log_sets(esets, follow_empty))
-        self.log_levels = self.graph.levels(self.seeds.select(*CHAIN_KEY, "seed_lsn"))
+        levels = self.graph.levels(self.seeds.select(*CHAIN_KEY, "seed_lsn"))
+        # An empty first log starts where it ends, so it would follow itself.
+        followed = levels.join(self.first_logs.select(*CHAIN_KEY, "first_log_set_id"), CHAIN_KEY)
+        self.log_levels = materialize(followed.filter("backup_set_id != first_log_set_id").drop("first_log_set_id"))
 
     def plan_sets(self) -> DataFrame:
         """(chain, server, database, backup_set_id, stage, log_level) for every set in a plan."""
@@ -265,7 +268,8 @@ class Chains:
         """Plan files with ``file_no`` (per chain) and ``restore_order`` (per chain and stripe)."""
         files = self.plan_sets().join(self.efiles.drop(*DB), "backup_set_id")
         order = [F.col(c).asc_nulls_first() for c in ("stage", "log_level", "backup_set_id", "family_sequence_number", "mirror", "physical_device_name")]
-        return number_rows(files, CHAIN_KEY, order, {"file_no": [], "restore_order": ["family_sequence_number"]})
+        numbered = number_rows(files, CHAIN_KEY, order, {"file_no": [], "restore_order": ["family_sequence_number"]})
+        return numbered.withColumns({c: F.col(c).cast("int") for c in ("file_no", "restore_order")})
 
 
 def plan_columns(assembled: DataFrame, extra: list[str] | None = None) -> DataFrame:

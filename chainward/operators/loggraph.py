@@ -3,47 +3,39 @@
 A log set continues another when it starts at the LSN where the other ends
 and both share an epoch (``database_backup_lsn``).  The first links start at a
 seed LSN in any epoch.  Each reached set gets its lowest level, so the job is a
-shortest-path search over a graph whose edges always move to a higher LSN.
-
-Doing that level by level would take as many Spark jobs as the longest chain
-has links (a week of five-minute logs is 2,016).  Instead:
+shortest-path search over a graph whose links always move to a higher LSN.
 
 1. Sets with the same (database, epoch, first_lsn, last_lsn) are one *class*:
    forked copies of an interval always share their level.
-2. Successor edges come from one equi-join on (database, epoch, LSN), so the
-   work is spread by LSN, not by database.
-3. Where a class has exactly one predecessor and that predecessor exactly one
-   successor, the two belong to the same *run*.  Pointer jumping gives every
-   class its run head and position in O(log n) checkpointed joins.
-4. Only the run graph, one node per run, is walked per (chain, epoch) in an
-   Arrow-backed pandas function.  A clean history is a single run per epoch, so
-   that graph grows with forks and overlaps, not with history length.
-5. Levels are expanded back to every class and set with joins.
-
-When every (database, epoch) history is small enough for one task (checked
-at run time against ``DIRECT_WALK_MAX_CLASSES``), steps 2-5 are replaced by one
-breadth-first walk per (chain, epoch) over that epoch's classes, which needs
-far fewer Spark jobs.  A history above the bound always takes the distributed
-path, so no group beyond it is ever collected into one task.
+2. All classes are range-partitioned by (database, epoch, first_lsn), so a long
+   history spans many slices.  Logs that start at one LSN share a slice.
+3. Where a link leaves its slice, the slice is swept once per entry to find how
+   many links lead from each LSN it is entered at to each LSN it is left at.
+4. These few counts are joined up per chain: they tell at which level a chain
+   enters each later slice.  Their number grows with the slices and the logs
+   that run across a slice boundary, not with the length of the history.
+5. Every slice is swept again from those entries, all slices at once.
 """
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from chainward.operators.ordered import SLICE, slice_by_order
 from chainward.session import materialize
 
 DB = ["server_name", "database_name"]
-# Largest (database, epoch) log history walked in one Python task; beyond it the
-# history is followed with distributed pointer jumping instead.
-DIRECT_WALK_MAX_CLASSES = 200_000
-CLASS_KEY = [*DB, "database_backup_lsn", "first_lsn", "last_lsn"]
+EPOCH_KEY = [*DB, "database_backup_lsn"]
+CLASS_KEY = [*EPOCH_KEY, "first_lsn", "last_lsn"]
 CHAIN_KEY = ["chain", *DB]
+SLICE_KEY = [SLICE, *EPOCH_KEY]
+
+LSN = "decimal(25,0)"
+DB_SCHEMA = "server_name string, database_name string"
 
 
 def _null_safe(left: DataFrame, right: DataFrame, names: list[str]):
@@ -53,152 +45,36 @@ def _null_safe(left: DataFrame, right: DataFrame, names: list[str]):
     return cond
 
 
-def log_classes(log_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split log sets into interval classes.
-
-    Returns ``(classes, members)``: one row per class with its id ``cid`` (the
-    lowest set id in it), and one row per set with the class it belongs to.
-    """
-    classes = log_sets.groupBy(*CLASS_KEY).agg(F.min("backup_set_id").alias("cid"))
-    classes = materialize(classes)
-    ls = log_sets.alias("ls")
-    c = classes.alias("c")
-    members = ls.join(c, _null_safe(ls, c, CLASS_KEY)).select(F.col("ls.backup_set_id"), F.col("c.cid"))
-    return classes, members
-
-
-def class_edges(classes: DataFrame) -> DataFrame:
-    """Edges ``pred -> succ`` where succ starts where pred ends, in the same (non-NULL) epoch."""
-    a = classes.alias("a")
-    b = classes.alias("b")
-    cond = (
-        (F.col("a.server_name") == F.col("b.server_name"))
-        & (F.col("a.database_name") == F.col("b.database_name"))
-        & (F.col("a.database_backup_lsn") == F.col("b.database_backup_lsn"))
-        & (F.col("a.last_lsn") == F.col("b.first_lsn"))
-        & (F.col("a.cid") != F.col("b.cid"))
-    )
-    return a.join(b, cond).select(F.col("a.cid").alias("pred"), F.col("b.cid").alias("succ"))
-
-
-# Pointer doublings per written round: each round reaches 2**3 times further.
-DOUBLINGS_PER_ROUND = 3
-
-
-def _double(cur: DataFrame) -> DataFrame:
-    """One pointer-jumping step: every node's ancestor becomes its ancestor's ancestor."""
-    a = cur.alias("a")
-    b = cur.alias("b")
-    moved = F.col("b.anc").isNotNull()
-    return a.join(b, F.col("a.anc") == F.col("b.cid"), "left").select(
-        F.col("a.cid"),
-        F.when(moved, F.col("b.anc")).otherwise(F.col("a.anc")).alias("anc"),
-        (F.col("a.dist") + F.when(moved, F.col("b.dist")).otherwise(F.lit(0))).alias("dist"),
-        moved.alias("moved"),
-    )
-
-
-def _pointer_jump(nodes: DataFrame) -> DataFrame:
-    """From (cid, parent) to (cid, head, pos): each node's run head and distance to it.
-
-    Each written round applies several doublings in one plan (Spark reuses the
-    shared exchanges), so a run of n classes needs about log8(n) rounds.
-    """
-    cur = nodes.select(
-        "cid",
-        F.col("parent").alias("anc"),
-        F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
-    )
-    while True:
-        step = cur
-        for _ in range(DOUBLINGS_PER_ROUND):
-            step = _double(step.select("cid", "anc", "dist"))
-        nxt = materialize(step)
-        # When the last doubling moved nothing, every ancestor is a run head.
-        if nxt.filter("moved").limit(1).count() == 0:
-            break
-        cur = nxt.drop("moved")
-    return nxt.select("cid", F.coalesce("anc", "cid").alias("head"), F.col("dist").alias("pos"))
+def _semi(rows: DataFrame, keys: DataFrame, names: list[str]) -> DataFrame:
+    """Rows whose ``names`` occur in ``keys``, as new columns, so that both can be cogrouped."""
+    r, k = rows.alias("r"), keys.select(*names).distinct().alias("k")
+    return r.join(k, _null_safe(r, k, names), "left_semi").toDF(*rows.columns)
 
 
 class LogGraph:
-    """Classes, runs and run graph of a set of log backups; independent of any seed."""
+    """Interval classes of a set of log backups, cut into LSN slices; independent of any seed."""
 
-    def __init__(self, log_sets: DataFrame, direct_limit: int | None = None):
-        self.classes, self.members = log_classes(log_sets)
-        limit = DIRECT_WALK_MAX_CLASSES if direct_limit is None else direct_limit
-        largest = self.classes.groupBy(*DB, "database_backup_lsn").count().agg(F.max("count")).first()[0]
-        self.direct = largest is None or largest <= limit
-        self._built = False
-
-    def _build(self) -> None:
-        """Edges, runs (by pointer jumping) and the run graph, for the distributed walk."""
-        if self._built:
-            return
-        edges = materialize(class_edges(self.classes))
-        indeg = edges.groupBy("succ").agg(F.count(F.lit(1)).alias("indeg"), F.min("pred").alias("only_pred"))
-        outdeg = edges.groupBy("pred").agg(F.count(F.lit(1)).alias("outdeg"))
-        links = (
-            indeg.filter(F.col("indeg") == 1)
-            .join(outdeg.filter(F.col("outdeg") == 1), F.col("only_pred") == F.col("pred"))
-            .select(F.col("succ").alias("cid"), F.col("pred").alias("parent"))
-        )
-        nodes = self.classes.select("cid").join(links, "cid", "left")
-        self.positions = _pointer_jump(nodes)
-        pos = self.positions.alias("p")
-        heads = links.select(F.col("cid").alias("linked"))
-        crossing = edges.join(heads, F.col("succ") == F.col("linked"), "left_anti")
-        run_edges = crossing.join(pos, F.col("pred") == F.col("p.cid")).select(
-            F.col("p.head").alias("from_head"), F.col("succ").alias("to_head")
-        )
-        nexts = run_edges.groupBy("from_head").agg(F.collect_list("to_head").alias("next_heads"))
-        lengths = self.positions.groupBy("head").agg((F.max("pos") + 1).alias("length"))
-        info = self.classes.select(
-            F.col("cid").alias("head"), *DB, "database_backup_lsn", F.col("first_lsn").alias("head_first")
-        )
-        self.runs = materialize(
-            lengths.join(info, "head").join(nexts, F.col("head") == F.col("from_head"), "left").drop("from_head")
-        )
-        self._built = True
+    def __init__(self, log_sets: DataFrame):
+        classes = log_sets.groupBy(*CLASS_KEY).agg(F.min("backup_set_id").alias("cid"))
+        sliced = slice_by_order(classes, EPOCH_KEY, [F.col("first_lsn").asc()])
+        following = sliced.select(*EPOCH_KEY, F.col("first_lsn").alias("last_lsn"), F.col(SLICE).alias("next_slice")).distinct()
+        self.classes = materialize(sliced.join(following, [*EPOCH_KEY, "last_lsn"], "left"))
+        ls, c = log_sets.alias("ls"), self.classes.alias("c")
+        self.members = ls.join(c, _null_safe(ls, c, CLASS_KEY)).select("ls.backup_set_id", "c.cid")
 
     def _starts(self, seeds: DataFrame) -> DataFrame:
-        s = seeds.filter(F.col("seed_lsn").isNotNull()).alias("s")
-        c = self.classes.alias("c")
-        return s.join(
-            c,
-            (F.col("s.server_name") == F.col("c.server_name"))
-            & (F.col("s.database_name") == F.col("c.database_name"))
-            & (F.col("s.seed_lsn") == F.col("c.first_lsn")),
-        ).select(
-            F.col("s.chain"), F.col("s.server_name"), F.col("s.database_name"), F.col("c.database_backup_lsn"), F.col("c.cid"), F.col("s.seed_lsn")
-        )
-
-    def _levels_direct(self, seeds: DataFrame) -> DataFrame:
-        """One breadth-first walk per (chain, epoch) over that epoch's classes."""
-        groups = self._starts(seeds).select(*CHAIN_KEY, "database_backup_lsn", "seed_lsn").distinct().alias("g")
-        c = self.classes.alias("c")
-        rows = groups.join(c, _null_safe(groups, c, [*DB, "database_backup_lsn"])).select(
-            F.col("g.chain"),
-            F.col("g.server_name"),
-            F.col("g.database_name"),
-            F.col("g.database_backup_lsn"),
-            F.col("g.seed_lsn"),
-            F.col("c.cid"),
-            F.col("c.first_lsn"),
-            F.col("c.last_lsn"),
-        )
-        out_schema = T.StructType(
-            [
-                T.StructField("chain", T.LongType()),
-                T.StructField("server_name", T.StringType()),
-                T.StructField("database_name", T.StringType()),
-                T.StructField("cid", T.LongType()),
-                T.StructField("level", T.LongType()),
-            ]
-        )
-        walked = rows.groupBy(*CHAIN_KEY, "database_backup_lsn").applyInPandas(_walk_classes, schema=out_schema)
-        best = walked.groupBy(*CHAIN_KEY, "cid").agg(F.min("level").alias("level"))
-        return best.join(self.members, "cid").select(*CHAIN_KEY, "backup_set_id", F.col("level").cast("int").alias("log_level"))
+        """Where each chain begins: (chain, database, epoch, slice, lsn), once per epoch."""
+        at = self.classes.select(*EPOCH_KEY, SLICE, F.col("first_lsn").alias("lsn")).distinct()
+        return seeds.select(*CHAIN_KEY, F.col("seed_lsn").alias("lsn")).join(at, [*DB, "lsn"]).distinct()
+
+    def _spans(self, starts: DataFrame) -> DataFrame:
+        """Links from each LSN a slice is entered at to each LSN it is left at."""
+        leaving = self.classes.filter(F.col("next_slice") != F.col(SLICE))
+        entered = leaving.select(F.col("next_slice").alias(SLICE), *EPOCH_KEY, F.col("last_lsn").alias("lsn"))
+        entries = _semi(entered.unionByName(starts.select(*SLICE_KEY, "lsn")).distinct(), leaving, SLICE_KEY)
+        classes = _semi(self.classes, leaving, SLICE_KEY)
+        schema = f"{DB_SCHEMA}, database_backup_lsn {LSN}, entry_lsn {LSN}, exit_lsn {LSN}, exit_slice int, links long"
+        return entries.groupBy(*SLICE_KEY).cogroup(classes.groupBy(*SLICE_KEY)).applyInPandas(_cross_slice, schema)
 
     def levels(self, seeds: DataFrame) -> DataFrame:
         """Levels reached from ``seeds`` (chain, server_name, database_name, seed_lsn).
@@ -206,129 +82,81 @@ class LogGraph:
         Returns (chain, server_name, database_name, backup_set_id, log_level),
         one row per reached set at its lowest level.  A NULL seed reaches nothing.
         """
-        if self.direct:
-            return self._levels_direct(seeds)
-        self._build()
-        starts = self._starts(seeds).drop("seed_lsn").join(self.positions, "cid").select(
-            *CHAIN_KEY, "database_backup_lsn", "head", F.col("pos").alias("entry_pos")
-        )
-        groups = starts.select(*CHAIN_KEY, "database_backup_lsn").distinct().alias("g")
-        r = self.runs.alias("r")
-        graph = groups.join(r, _null_safe(groups, r, [*DB, "database_backup_lsn"])).select(
-            F.col("g.chain"),
-            F.col("g.server_name"),
-            F.col("g.database_name"),
-            F.col("g.database_backup_lsn"),
-            F.col("r.head"),
-            F.lit(None).cast("long").alias("entry_pos"),
-            F.col("r.length"),
-            F.col("r.head_first"),
-            F.col("r.next_heads"),
-            F.lit(1).alias("kind"),
-        )
-        seed_rows = starts.select(
-            *CHAIN_KEY,
-            "database_backup_lsn",
-            "head",
-            "entry_pos",
-            F.lit(None).cast("long").alias("length"),
-            F.lit(None).cast(self.runs.schema["head_first"].dataType).alias("head_first"),
-            F.lit(None).cast(T.ArrayType(T.LongType())).alias("next_heads"),
-            F.lit(0).alias("kind"),
+        starts = materialize(self._starts(seeds))
+        s, x = starts.alias("s"), self._spans(starts).alias("x")
+        same = [F.col(f"s.{c}") == F.col(f"x.{c}") for c in EPOCH_KEY]
+        ahead = s.join(x, [*same, F.col("x.entry_lsn") >= F.col("s.lsn")], "left").select(
+            "s.*", "x.entry_lsn", "x.exit_lsn", "x.exit_slice", "x.links"
         )
-        out_schema = T.StructType(
-            [
-                T.StructField("chain", T.LongType()),
-                T.StructField("server_name", T.StringType()),
-                T.StructField("database_name", T.StringType()),
-                T.StructField("head", T.LongType()),
-                T.StructField("entry_pos", T.LongType()),
-                T.StructField("entry_level", T.LongType()),
-            ]
+        schema = f"chain long, {DB_SCHEMA}, database_backup_lsn {LSN}, {SLICE} int, lsn {LSN}, level long"
+        entries = ahead.groupBy("chain", *EPOCH_KEY).applyInPandas(_enter_slices, schema)
+        swept = (
+            entries.groupBy(*SLICE_KEY)
+            .cogroup(_semi(self.classes, starts, EPOCH_KEY).groupBy(*SLICE_KEY))
+            .applyInPandas(_sweep_slice, f"chain long, {DB_SCHEMA}, cid long, level long")
         )
-        entries = (
-            seed_rows.unionByName(graph)
-            .groupBy(*CHAIN_KEY, "database_backup_lsn")
-            .applyInPandas(_walk_runs, schema=out_schema)
-        )
-        entries = entries.alias("e")
-        p = self.positions.alias("p")
-        reached = entries.join(p, (F.col("e.head") == F.col("p.head")) & (F.col("p.pos") >= F.col("e.entry_pos"))).select(
-            F.col("e.chain"),
-            F.col("e.server_name"),
-            F.col("e.database_name"),
-            F.col("p.cid"),
-            (F.col("e.entry_level") + F.col("p.pos") - F.col("e.entry_pos")).alias("level"),
-        )
-        best = reached.groupBy(*CHAIN_KEY, "cid").agg(F.min("level").alias("level"))
-        return best.join(self.members, "cid").select(
-            *CHAIN_KEY, "backup_set_id", F.col("level").cast("int").alias("log_level")
-        )
-
+        return swept.join(self.members, "cid").select(*CHAIN_KEY, "backup_set_id", F.col("level").cast("int").alias("log_level"))
 
-def _walk_runs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Shortest levels over one (chain, epoch) run graph.
-
-    Rows of kind 0 are seed entries (a run entered at ``entry_pos`` at level 1);
-    rows of kind 1 describe runs (length, first LSN of the head, next run heads).
-    Runs are visited in LSN order, which is a topological order because every
-    link moves to a higher LSN.
-    """
-    key = pdf.iloc[0]
-    runs = pdf[pdf["kind"] == 1].sort_values("head_first", kind="stable")
-    length = dict(zip(runs["head"].tolist(), runs["length"].tolist()))
-    nexts = dict(zip(runs["head"].tolist(), runs["next_heads"].tolist()))
-    out: list[tuple[int, int, int]] = []
-    tail_level: dict[int, float] = {}
-    for head, pos in zip(pdf.loc[pdf["kind"] == 0, "head"].tolist(), pdf.loc[pdf["kind"] == 0, "entry_pos"].tolist()):
-        out.append((int(head), int(pos), 1))
-        tail_level[head] = min(tail_level.get(head, math.inf), 1 + length[head] - 1 - pos)
-    head_level: dict[int, float] = {}
-    for head in runs["head"].tolist():
-        hl = head_level.get(head)
-        if hl is not None:
-            out.append((int(head), 0, int(hl)))
-            tail_level[head] = min(tail_level.get(head, math.inf), hl + length[head] - 1)
-        tl = tail_level.get(head)
-        nx = nexts.get(head)
-        if tl is not None and nx is not None:
-            for n in nx:
-                head_level[n] = min(head_level.get(n, math.inf), tl + 1)
-    frame = pd.DataFrame(out, columns=["head", "entry_pos", "entry_level"])
-    frame.insert(0, "database_name", key["database_name"])
-    frame.insert(0, "server_name", key["server_name"])
-    frame.insert(0, "chain", key["chain"])
-    return frame
 
+def _sweep(firsts: list, lasts: list, levels: dict, linked: bool = True) -> list[tuple[int, int]]:
+    """Positions and levels of the logs reached from ``levels`` (LSN to level of the logs starting there).
 
-def _walk_classes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first levels over one epoch's classes, from the classes starting at the seed.
-
-    Level 1 is any class starting at the seed; a class continues another when
-    it starts where the other ends.  Classes of a NULL epoch continue nothing.
+    ``firsts`` is ascending.  As every link moves to a higher LSN, one pass
+    meets each log after all that lead to it; ``levels`` grows on the way.
     """
-    key = pdf.iloc[0]
-    seed = key["seed_lsn"]
-    starting: dict = {}
-    ends: dict = {}
-    for cid, first, last in zip(pdf["cid"].tolist(), pdf["first_lsn"].tolist(), pdf["last_lsn"].tolist()):
-        starting.setdefault(first, []).append(cid)
-        ends[cid] = last
-    level = {cid: 1 for cid in starting.get(seed, [])}
-    frontier = list(level)
-    continues = key["database_backup_lsn"] is not None and not (isinstance(key["database_backup_lsn"], float) and math.isnan(key["database_backup_lsn"]))
-    depth = 1
-    while frontier and continues:
-        depth += 1
-        nxt = []
-        for cid in frontier:
-            for succ in starting.get(ends[cid], []):
-                if succ not in level:
-                    level[succ] = depth
-                    nxt.append(succ)
-        frontier = nxt
-    frame = pd.DataFrame({"cid": list(level.keys()), "level": list(level.values())}, dtype="int64")
-    frame.insert(0, "database_name", key["database_name"])
-    frame.insert(0, "server_name", key["server_name"])
-    frame.insert(0, "chain", key["chain"])
-    return frame
+    reached = []
+    furthest = max(levels)
+    for k in range(bisect_left(firsts, min(levels)), len(firsts)):
+        if firsts[k] > furthest:
+            break
+        level = levels.get(firsts[k])
+        if level is None:
+            continue
+        reached.append((k, level))
+        if linked:
+            levels[lasts[k]] = min(levels.get(lasts[k], level + 1), level + 1)
+            furthest = max(furthest, lasts[k])
+    return reached
+
+
+def _cross_slice(entries: pd.DataFrame, classes: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    if len(entries) and len(classes):
+        classes = classes.sort_values("first_lsn")
+        firsts, lasts = classes["first_lsn"].tolist(), classes["last_lsn"].tolist()
+        left = classes[classes["next_slice"].notna() & (classes["next_slice"] != classes[SLICE])]
+        exits = dict(zip(left["last_lsn"], left["next_slice"]))
+        key = entries.iloc[0][EPOCH_KEY].tolist()
+        for entry in entries["lsn"]:
+            levels = {entry: 0}
+            _sweep(firsts, lasts, levels)
+            out += [(*key, entry, lsn, int(to), levels[lsn]) for lsn, to in exits.items() if lsn in levels]
+    return pd.DataFrame(out, columns=[*EPOCH_KEY, "entry_lsn", "exit_lsn", "exit_slice", "links"])
+
+
+def _enter_slices(ahead: pd.DataFrame) -> pd.DataFrame:
+    """The level at which one chain enters each slice of an epoch, from its start onwards."""
+    start = ahead.iloc[0]
+    found = {start["lsn"]: (1, start[SLICE])}
+    spans = ahead[ahead["entry_lsn"].notna()].sort_values("entry_lsn")
+    for entry, lsn, to, links in zip(spans["entry_lsn"], spans["exit_lsn"], spans["exit_slice"], spans["links"]):
+        if entry in found:
+            level = found[entry][0] + int(links)
+            if lsn not in found or level < found[lsn][0]:
+                found[lsn] = (level, int(to))
+    key = start[["chain", *EPOCH_KEY]].tolist()
+    rows = [(*key, to, lsn, level) for lsn, (level, to) in found.items()]
+    return pd.DataFrame(rows, columns=["chain", *EPOCH_KEY, SLICE, "lsn", "level"])
+
+
+def _sweep_slice(entries: pd.DataFrame, classes: pd.DataFrame) -> pd.DataFrame:
+    """Levels of one slice's classes for every chain that enters it; a NULL epoch has no links."""
+    out = []
+    if len(entries) and len(classes):
+        classes = classes.sort_values("first_lsn")
+        firsts, lasts, cids = (classes[c].tolist() for c in ("first_lsn", "last_lsn", "cid"))
+        server, database, epoch = entries.iloc[0][EPOCH_KEY]
+        for chain, at in entries.groupby("chain"):
+            levels = dict(zip(at["lsn"], at["level"]))
+            out += [(chain, server, database, cids[k], level) for k, level in _sweep(firsts, lasts, levels, not pd.isna(epoch))]
+    return pd.DataFrame(out, columns=[*CHAIN_KEY, "cid", "level"])

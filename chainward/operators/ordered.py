@@ -7,10 +7,6 @@ helpers range-partition the whole sort order instead, so a large group spans
 many slices; each slice is scanned with ordinary windows, and a small summary
 per (slice, group) carries counts, last rows or maxima from earlier slices.
 The summary has at most one row per slice and group, so it stays small.
-
-When the largest group is at most ``WINDOW_MAX_GROUP_ROWS`` rows (checked on
-the written input), a plain window is used instead: a group that size is a
-bounded amount of work for one task, and Spark's window buffer spills.
 """
 
 from __future__ import annotations
@@ -23,18 +19,6 @@ from pyspark.sql import functions as F
 from chainward.session import materialize, slice_count
 
 SLICE = "_slice"
-# Largest group a plain window may put in one task.
-WINDOW_MAX_GROUP_ROWS = 1_000_000
-
-
-def _checked(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Write ``df`` once and tell whether its largest group fits one task."""
-    src = materialize(df)
-    if group_cols:
-        largest = src.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    else:
-        largest = src.count()
-    return src, (largest or 0) <= WINDOW_MAX_GROUP_ROWS
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -72,20 +56,13 @@ def number_rows(
     order_cols: Sequence[Column],
     outputs: dict[str, Sequence[str]],
 ) -> DataFrame:
-    """Add 1-based row numbers in one shared order.
+    """Add 1-based row numbers (long) in one shared order.
 
     ``outputs`` maps each new column to extra key columns: the rows are
     numbered within ``group_cols`` plus those keys.  ``order_cols`` must be a
     total order within each group for the numbers to be deterministic.
     """
-    src, small = _checked(df, group_cols)
-    if small:
-        out = src
-        for name, extra in outputs.items():
-            w = Window.partitionBy(*group_cols, *extra).orderBy(*order_cols)
-            out = out.withColumn(name, F.row_number().over(w).cast("int"))
-        return out
-    sliced = slice_by_order(src, group_cols, order_cols)
+    sliced = slice_by_order(df, group_cols, order_cols)
     out = sliced
     for name, extra in outputs.items():
         keys = [*group_cols, *extra]
@@ -95,7 +72,7 @@ def number_rows(
         before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select(SLICE, *keys, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias(f"_offset_{name}"))
         out = _attach(out, offsets, keys)
-        out = out.withColumn(name, (F.col(local) + F.col(f"_offset_{name}")).cast("int")).drop(local, f"_offset_{name}")
+        out = out.withColumn(name, F.col(local) + F.col(f"_offset_{name}")).drop(local, f"_offset_{name}")
     return out.drop(SLICE)
 
 
@@ -112,14 +89,7 @@ def previous_row(
     total order in each group.  The first row of a group gets NULLs.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    src, small = _checked(df, group_cols)
-    if small:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        out = src
-        for c in carry_cols:
-            out = out.withColumn(prefix + c, F.lag(c).over(w))
-        return out
-    sliced = slice_by_order(src, group_cols, order)
+    sliced = slice_by_order(df, group_cols, order)
     w = Window.partitionBy(SLICE, *group_cols).orderBy(*order)
     out = sliced.withColumn("_pos", F.row_number().over(w))
     for c in carry_cols:
@@ -143,11 +113,7 @@ def running_max_before(
 ) -> DataFrame:
     """Add ``name``: the largest ``value_col`` among the earlier rows of the group (NULL for none)."""
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    src, small = _checked(df, group_cols)
-    if small:
-        w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return src.withColumn(name, F.max(value_col).over(w))
-    sliced = slice_by_order(src, group_cols, order)
+    sliced = slice_by_order(df, group_cols, order)
     w = Window.partitionBy(SLICE, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     out = sliced.withColumn("_local_max", F.max(value_col).over(w))
     summary = sliced.groupBy(SLICE, *group_cols).agg(F.max(value_col).alias("_slice_max"))

@@ -121,4 +121,4 @@ def restore_script(plan: DataFrame, keys: list[str] | None = None) -> DataFrame:
     lines = body.unionByName(tail)
     order = [F.col(c).asc_nulls_first() for c in ("section", "restore_order", "file_no")]
     numbered = number_rows(lines, group, order, {"line_no": []})
-    return numbered.select(*group, "line_no", "statement")
+    return numbered.select(*group, F.col("line_no").cast("int").alias("line_no"), "statement")

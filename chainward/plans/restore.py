@@ -17,12 +17,16 @@ from chainward.operators.catalog import BACKUP_FILE_COLUMNS, eligible_sets, set_
 from chainward.operators.chain import (
     PICKED_COLUMNS,
     Chains,
+    bases,
     chain_log_sets,
+    choose_differentials,
+    choose_first_logs,
     choose_fulls,
     full_candidates,
     plan_columns,
+    seeds,
 )
-from chainward.operators.loggraph import CHAIN_KEY, DB
+from chainward.operators.loggraph import DB, LogGraph
 from chainward.session import materialize
 
 # Default bound of the as-of plans: fulls started on or before this date.
@@ -43,8 +47,6 @@ class RestorePlanner:
         self._graph = None
 
     def graph(self, follow_empty: bool = False):
-        from chainward.operators.loggraph import LogGraph
-
         if follow_empty:
             return LogGraph(chain_log_sets(self.esets, follow_empty=True))
         if self._graph is None:
@@ -78,15 +80,12 @@ def latest_full_as_of(sets: DataFrame, media: DataFrame, max_full_date: dt.date
 def latest_differential(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Files of each database's latest differential based on its chosen full."""
     p = RestorePlanner(sets, media)
-    c = p.chains(p.fulls())
-    return p.files_of(c.diffs, "diff_set_id")
+    return p.files_of(choose_differentials(p.esets, p.fulls()), "diff_set_id")
 
 
 def base_lsn(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Per database with a full, the LSN the first log backup must cover."""
     p = RestorePlanner(sets, media)
-    from chainward.operators.chain import bases, choose_differentials
-
     fulls = p.fulls()
     return bases(fulls, choose_differentials(p.esets, fulls)).select(*DB, "base_lsn", "from_differential")
 
@@ -94,8 +93,6 @@ def base_lsn(sets: DataFrame, media: DataFrame) -> DataFrame:
 def first_log(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Files of each database's first log backup: the earliest containing the base LSN."""
     p = RestorePlanner(sets, media)
-    from chainward.operators.chain import bases, choose_differentials, choose_first_logs
-
     fulls = p.fulls()
     b = bases(fulls, choose_differentials(p.esets, fulls))
     return p.files_of(choose_first_logs(p.esets, b), "first_log_set_id")
@@ -104,8 +101,6 @@ def first_log(sets: DataFrame, media: DataFrame) -> DataFrame:
 def log_seed(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Per database with a full, the LSN the rest of the log chain must start from."""
     p = RestorePlanner(sets, media)
-    from chainward.operators.chain import bases, choose_differentials, choose_first_logs, seeds
-
     fulls = p.fulls()
     b = bases(fulls, choose_differentials(p.esets, fulls))
     return seeds(b, choose_first_logs(p.esets, b)).select(*DB, "seed_lsn")
@@ -167,10 +162,11 @@ def restore_chain_legacy(sets: DataFrame, media: DataFrame) -> DataFrame:
 def write_keyed(table: DataFrame, path: str, keys: list[str], order: list[str]) -> DataFrame:
     """Write a result clustered by ``keys`` (each key's rows together, in ``order``) to a new folder.
 
-    Readers then find one database's rows in one file region; the folder must
-    not exist, so nothing is overwritten.  Returns the written table.
+    Readers then find one database's rows in neighbouring files; a large
+    database spans several, so no task writes it alone.  The folder must not
+    exist, so nothing is overwritten.  Returns the written table.
     """
     spark = table.sparkSession
-    clustered = table.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *order)
+    clustered = table.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     clustered.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

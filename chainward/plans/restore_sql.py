@@ -397,5 +397,6 @@ RESTORE_CHAIN_LEGACY = (
         "AND l.first_lsn = w.last_lsn AND l.database_backup_lsn = w.epoch\n)",
         "AND l.first_lsn = w.last_lsn AND l.database_backup_lsn = w.epoch\n  WHERE w.lvl < (SELECT count(*) FROM logs)\n)",
     )
+    .replace("min(lvl) AS log_level FROM walk GROUP BY ALL", "min(lvl) AS log_level FROM walk\n  WHERE backup_set_id NOT IN (SELECT backup_set_id FROM first_logs) GROUP BY ALL")
     + PLAN_SELECT
 )

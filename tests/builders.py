@@ -29,7 +29,10 @@ def backup_set(
     """One backup set; set n starts and finishes at noon on 2024-01-n unless told otherwise."""
     day = set_id if day is None else day
     finish = finish or dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=day - 1)
-    lsn = lambda v: None if v is None else Decimal(v)
+
+    def lsn(v):
+        return None if v is None else Decimal(v)
+
     return {
         "backup_set_id": set_id,
         "media_set_id": media_set if media_set is not None else set_id,

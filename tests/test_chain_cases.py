@@ -81,7 +81,7 @@ def plan_labels(plan, labels):
     return out
 
 
-def test_golden_chains(spark, walk_path):
+def test_golden_chains(spark):
     cases = dict(CASES)
     cases[NULL_DEVICE_CASE] = (base(), [1, 3, 4, 5])
     (sets, media), labels = build(spark, cases, {(NULL_DEVICE_CASE, 6): "NUL"})
@@ -118,18 +118,7 @@ def test_uneven_stripes_restore_order(spark):
     assert order == {"/b/3_1.dif": 2, "/b/3_2.dif": 1}
 
 
-@pytest.fixture(params=["direct", "distributed"])
-def walk_path(request, monkeypatch):
-    """Resolve chains with one-task walks and windows, or with the distributed paths hot groups take."""
-    from chainward.operators import loggraph, ordered
-
-    if request.param == "distributed":
-        monkeypatch.setattr(loggraph, "DIRECT_WALK_MAX_CLASSES", 0)
-        monkeypatch.setattr(ordered, "WINDOW_MAX_GROUP_ROWS", 0)
-    return request.param
-
-
-def test_deep_chain(spark, walk_path):
+def test_deep_chain(spark):
     history = base()
     for k in range(5000):
         history[8 + k] = dict(kind="L", first=350 + 10 * k, last=360 + 10 * k, epoch=100, day=8)
@@ -153,7 +142,7 @@ def test_devices_are_classified(spark):
     assert got == ["Disk", "Disk", "Tape", "Tape", None, None]
 
 
-def test_base_script_text(spark, walk_path):
+def test_base_script_text(spark):
     (sets, media), _ = build(spark, {"shop": (base(), None)})
     script = [r["statement"] for r in S.restore_script(sets, media).orderBy("line_no").collect()]
     assert script == [
@@ -220,3 +209,14 @@ def test_plain_names_are_exactly_identifiers(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(quote_name("n")).collect()]
     assert got == ["shop", "_x1", "Shop2", "[a b]", "[9lives]", "[abc\n]", "[naïve]", "[o'brien]"]
+
+
+def test_legacy_plan_lists_an_empty_first_log_once(spark):
+    history = {
+        1: dict(kind="D", first=100, last=110, epoch=None, day=1),
+        2: dict(kind="L", first=110, last=110, epoch=100, day=2),
+        3: dict(kind="L", first=110, last=120, epoch=100, day=3),
+    }
+    (sets, media), _ = build(spark, {"legacy": (history, None)})
+    plan = R.restore_chain_legacy(sets, media).orderBy("file_no").collect()
+    assert [r["backup_set_id"] for r in plan] == [1001, 1002, 1003]

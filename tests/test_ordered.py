@@ -5,20 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-import pytest
-
-from chainward.operators import ordered
 from chainward.operators.ordered import number_rows, previous_row, running_max_before
 
 
-@pytest.fixture(autouse=True, params=["sliced", "window"])
-def scan_path(request, monkeypatch):
-    """Run every test through both the sliced scan and the plain-window path."""
-    if request.param == "sliced":
-        monkeypatch.setattr(ordered, "WINDOW_MAX_GROUP_ROWS", 0)
-    return request.param
-
-
 def skewed(spark):
     # One hot group holds most rows, so it must span several slices.
     hot = spark.range(0, 5000).select(F.lit("hot").alias("g"), F.col("id").alias("k"), ((F.col("id") * 7919) % 1000).alias("v"))
@@ -56,3 +45,7 @@ def test_running_max_before(spark):
     w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("m", F.max("v").over(w))
     assert sorted(got.select("g", "k", "m").collect()) == sorted(want.select("g", "k", "m").collect())
+
+
+def test_ranks_beyond_32_bits(spark):
+    assert dict(number_rows(spark.range(3), [], [F.col("id").asc()], {"r": []}).dtypes)["r"] == "bigint"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from chainward.operators import ordered
 from chainward.plans import purge as P
 from chainward.plans import restore as R
 from chainward.sources import read_table
@@ -20,8 +19,7 @@ def test_plan_ignores_input_order_and_partitioning(spark):
     assert normal(R.restore_chain(shuffled_sets, shuffled_media).collect()) == base
 
 
-def test_ranking_beyond_the_bound_never_uses_one_partition(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "WINDOW_MAX_GROUP_ROWS", 0)
+def test_ranking_never_uses_one_partition(spark):
     table = read_table(spark, data_dir("sf0.01"), "perf_counter_samples")
     batches = P.counter_purge(table).batches()
     lines = batches._jdf.queryExecution().executedPlan().toString().splitlines()

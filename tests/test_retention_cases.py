@@ -101,7 +101,10 @@ def test_schedule_replay_matches_simulation(spark):
     table = spark.createDataFrame([(i, t, 1, 1, None, 0.0) for i, t in rows], "id bigint, timestamp int, device_id int, counter_id int, instance_name string, value double")
     plan = [(rng.randint(0, 60), rng.choice([0, 1, 2, 5, 40, 1000])) for _ in range(12)]
     calls = [(k, PurgeCall(dt.datetime(2024, 1, 1) + dt.timedelta(seconds=c), dt.datetime(2030, 1, 1), 1, b)) for k, (c, b) in enumerate(plan)]
-    encode = lambda t: int((t - dt.datetime(2024, 1, 1)).total_seconds())
+
+    def encode(t):
+        return int((t - dt.datetime(2024, 1, 1)).total_seconds())
+
     got, survivors = replay_schedule(table, calls, encode=encode)
     want, left = simulate(rows, plan)
     assert [(d, n) for _, d, n in got] == want
