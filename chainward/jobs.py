@@ -216,6 +216,14 @@ def chain_break_report(spark: SparkSession, base: str) -> DataFrame:
     return Rep.chain_break_report(_sets(spark, base), _media(spark, base))
 
 
+def restore_readiness(spark: SparkSession, base: str) -> DataFrame:
+    return Rep.restore_readiness(_sets(spark, base), _media(spark, base))
+
+
+def log_backup_gaps_by_time(spark: SparkSession, base: str) -> DataFrame:
+    return Rep.log_backup_gaps_by_time(_sets(spark, base), _media(spark, base))
+
+
 def restore_points_per_full(spark: SparkSession, base: str) -> DataFrame:
     return Rep.restore_points_per_full(_sets(spark, base), _media(spark, base))
 
@@ -317,6 +325,12 @@ def purge(spark: SparkSession, base: str) -> DataFrame:
         return P.run_purge(P.counter_purge(_counters(spark, base)), output_folder(spark, "purge"))
 
 
+def purge_with_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """The counter purge that keeps a daily summary of what it removes; returns the summary."""
+    with scratch_scope(spark):
+        return P.purge_with_rollup(P.counter_purge(_counters(spark, base)), output_folder(spark, "purge-rollup"))
+
+
 def purge_strict(spark: SparkSession, base: str) -> DataFrame:
     with scratch_scope(spark):
         return P.run_purge(P.counter_purge(_counters(spark, base), strict=True), output_folder(spark, "purge-strict"))

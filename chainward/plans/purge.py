@@ -169,6 +169,27 @@ class RestartablePurge:
         return out
 
 
+def daily_rollup(rows: DataFrame) -> DataFrame:
+    """Counter rows summed up per device, counter, object and day; a sample sent again counts once."""
+    samples = rows.select("timestamp", "device_id", "counter_id", "instance_name", "value").distinct()
+    value = F.when(~F.isnan("value"), F.col("value"))
+    day = decode_seconds_since_2000("timestamp").cast("date").alias("sample_date")
+    return samples.groupBy("device_id", "counter_id", "instance_name", day).agg(
+        F.count(value).alias("samples"), F.min(value).alias("min_value"), F.max(value).alias("max_value"), F.sum(value).alias("sum_value")
+    )
+
+
+def purge_with_rollup(purge: Purge, out_dir: str) -> DataFrame:
+    """Write a daily summary of the rows a call removes, then the survivors, and return the summary.
+
+    ``out_dir`` must be new.  The input is never changed, so a call that was
+    stopped is run again into another folder and counts every row once.
+    """
+    purge.table.filter(purge.removed_condition()).transform(daily_rollup).write.mode("errorifexists").parquet(f"{out_dir}/summary")
+    purge.survivors().write.mode("errorifexists").parquet(f"{out_dir}/survivors")
+    return purge.table.sparkSession.read.parquet(f"{out_dir}/summary")
+
+
 def scheduled_calls(calls: DataFrame) -> list[tuple[int, PurgeCall]]:
     """The schedule table as (call_id, call) in call_id order; its size is checked first."""
     rows = calls.orderBy("call_id").limit(MAX_SCHEDULED_CALLS + 1).collect()

@@ -7,17 +7,23 @@ costs one partial row per task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainward.functions import device_class, is_null_device
+from chainward.functions import device_class, is_null_device, local_time
 from chainward.operators.catalog import SET_COLUMNS, set_files
-from chainward.operators.chain import Chains, every_full, full_candidates
+from chainward.operators.chain import STAGE_DIFFERENTIAL, Chains, every_full, full_candidates
 from chainward.operators.loggraph import CHAIN_KEY, DB
 from chainward.operators.ordered import previous_row, running_max_before
 from chainward.plans.restore import RestorePlanner
 from chainward.sources import distinct_copies
 
+# The recovery point objective that the gap report checks, and the end of its watch.
+GAP_LIMIT = dt.timedelta(hours=1)
+GAPS_AS_OF = dt.datetime(2026, 1, 1)
+
 
 def _plan_facts(chains: Chains) -> DataFrame:
     """Per chain: last set (highest file position), its end LSN and time, and set/file counts.
@@ -71,7 +77,10 @@ def restore_chain_summary(sets: DataFrame, media: DataFrame) -> DataFrame:
 def chain_break_report(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Databases whose plan stops short: later usable logs exist that the chain cannot reach."""
     p = RestorePlanner(sets, media)
-    chains = p.chains(p.fulls())
+    return _chain_breaks(p, p.chains(p.fulls()))
+
+
+def _chain_breaks(p: RestorePlanner, chains: Chains) -> DataFrame:
     f = _plan_facts(chains).select(*DB, F.col("_last.last_lsn").alias("restorable_lsn")).alias("f")
     logs = p.esets.filter((F.col("type") == "L") & (F.col("first_lsn") < F.col("last_lsn"))).alias("l")
     later = logs.join(
@@ -86,6 +95,70 @@ def chain_break_report(sets: DataFrame, media: DataFrame) -> DataFrame:
     return out.withColumn("broken", F.col("stranded_logs") > 0)
 
 
+def restore_readiness(sets: DataFrame, media: DataFrame) -> DataFrame:
+    """Whether each named database can be restored from its plan, how far for certain, and what is in the way.
+
+    A plan set is incomplete when a stripe has no usable file; the restore is
+    sure up to the plan set before the first incomplete one.
+    """
+    p = RestorePlanner(sets, media)
+    chains = p.chains(p.fulls())
+    stripes = p.efiles.groupBy("backup_set_id").agg(F.count_distinct("family_sequence_number").alias("_stripes"))
+    known = p.esets.join(stripes, "backup_set_id").select(
+        "backup_set_id", "backup_finish_date", (F.col("_stripes") <= F.col("last_family_number") - F.col("first_family_number")).alias("_incomplete")
+    )
+    place = F.struct("stage", "log_level", "backup_set_id").alias("_place")
+    plan = chains.plan_sets().join(known, "backup_set_id").select(*DB, place, "backup_finish_date", "_incomplete")
+    bad = plan.groupBy(*DB).agg(F.min(F.when(F.col("_incomplete"), F.col("_place"))).alias("_bad"))
+    before = F.col("_bad").isNull() | (F.col("_place") < F.col("_bad"))
+    sure = plan.join(bad, DB).groupBy(*DB, "_bad").agg(F.max(F.when(before, F.struct("_place", "backup_finish_date"))).alias("_sure"))
+    names = sets.select(*DB).filter("database_name IS NOT NULL").distinct().withColumn("_named", F.lit(True))
+    status = (
+        F.when(F.col("broken").isNull(), "no_plan")
+        .when(F.col("_bad.stage") <= STAGE_DIFFERENTIAL, "incomplete_base")
+        .when(F.col("_bad").isNotNull(), "incomplete_log")
+        .when(F.col("broken"), "stranded_logs")
+        .otherwise("ready")
+    )
+    return names.join(sure, DB, "left").join(_chain_breaks(p, chains).select(*DB, "broken"), DB, "left").select(
+        *DB,
+        status.alias("status"),
+        F.col("_bad.backup_set_id").alias("bad_set_id"),
+        F.col("_sure._place.backup_set_id").alias("sure_set_id"),
+        F.col("_sure.backup_finish_date").alias("sure_until"),
+    )
+
+
+def log_backup_gaps_by_time(sets: DataFrame, media: DataFrame, as_of: dt.datetime = GAPS_AS_OF, limit: dt.timedelta = GAP_LIMIT) -> DataFrame:
+    """Stretches longer than ``limit`` in which a database that should have log backups got none.
+
+    Watched are databases in a logged recovery model, from their first usable
+    full backup to ``as_of``.  An empty log ends a stretch: nothing was left to save.
+    """
+    logged = distinct_copies(sets, "backup_sets").filter(F.upper("recovery_model").isin("FULL", "BULK_LOGGED")).select("backup_set_id")
+    end = local_time(as_of)
+    p = RestorePlanner(sets, media)
+    usable = p.esets.withColumnRenamed("backup_finish_date", "at").filter(F.col("at") <= end)
+    begins = (
+        usable.filter("type = 'D'").groupBy(*DB).agg(F.min("at").alias("begin"))
+        .join(p.esets.join(logged, "backup_set_id", "left_semi").select(*DB).distinct(), DB, "left_semi")
+    )
+    marks = usable.filter("type = 'L' AND first_lsn <= last_lsn").select(*DB, "at").distinct().join(begins, DB).filter("at > begin")
+    points = (
+        marks.select(*DB, "at", F.lit(False).alias("still_open"))
+        .unionByName(begins.select(*DB, F.col("begin").alias("at"), F.lit(False).alias("still_open")))
+        .unionByName(begins.select(*DB, end.alias("at"), F.lit(True).alias("still_open")))
+    )
+    stretches = previous_row(points, DB, ["at", "still_open"], ["at"])
+    return stretches.filter(F.col("at") > F.col("prev_at") + F.lit(limit)).select(
+        *DB,
+        F.col("prev_at").alias("gap_start"),
+        F.col("at").alias("gap_end"),
+        F.timestamp_diff("SECOND", F.col("prev_at"), F.col("at")).alias("gap_seconds"),
+        "still_open",
+    )
+
+
 def restore_points_per_full(sets: DataFrame, media: DataFrame) -> DataFrame:
     """For every full a plan could start from: sets in its plan and the LSN and time it reaches."""
     p = RestorePlanner(sets, media)

@@ -118,3 +118,27 @@ SELECT request_id,
             ELSE 'ok' END AS status
 FROM r
 """
+
+LOG_BACKUP_GAPS_BY_TIME = _STEPS + """
+, begins AS (
+  SELECT server_name, database_name, min(backup_finish_date) AS finish FROM sets s
+  WHERE type = 'D' AND backup_finish_date <= TIMESTAMP '2026-01-01'
+    AND EXISTS (SELECT 1 FROM sets e JOIN backup_sets b ON b.backup_set_id = e.backup_set_id
+                WHERE e.server_name = s.server_name AND e.database_name = s.database_name
+                  AND upper(b.recovery_model) IN ('FULL', 'BULK_LOGGED'))
+  GROUP BY server_name, database_name
+),
+points AS (
+  SELECT *, false AS still_open FROM begins
+  UNION ALL SELECT server_name, database_name, TIMESTAMP '2026-01-01', true FROM begins
+  UNION ALL SELECT DISTINCT l.server_name, l.database_name, l.backup_finish_date, false
+  FROM sets l JOIN begins b ON b.server_name = l.server_name AND b.database_name = l.database_name
+  WHERE l.type = 'L' AND l.first_lsn <= l.last_lsn AND l.backup_finish_date > b.finish AND l.backup_finish_date <= TIMESTAMP '2026-01-01'
+),
+stretches AS (
+  SELECT server_name, database_name, lag(finish) OVER (PARTITION BY server_name, database_name ORDER BY finish, still_open) AS gap_start, finish AS gap_end, still_open
+  FROM points
+)
+SELECT server_name, database_name, gap_start, gap_end, date_sub('second', gap_start, gap_end) AS gap_seconds, still_open
+FROM stretches WHERE gap_end > gap_start + INTERVAL 1 HOUR
+"""

@@ -120,3 +120,11 @@ steps(k, call_id, removed, deleted) AS (
 SELECT call_id, deleted AS records_deleted, CAST((SELECT count(*) FROM t) - removed AS BIGINT) AS rows_left
 FROM steps WHERE k > 0
 """
+
+PURGE_WITH_ROLLUP = _COUNTER + """
+, samples AS (SELECT DISTINCT timestamp, device_id, counter_id, instance_name, value FROM removed)
+SELECT device_id, counter_id, instance_name, CAST(TIMESTAMP '2000-01-01' + to_seconds(timestamp) AS DATE) AS sample_date,
+       count(value) FILTER (WHERE NOT isnan(value)) AS samples, min(value) FILTER (WHERE NOT isnan(value)) AS min_value,
+       max(value) FILTER (WHERE NOT isnan(value)) AS max_value, sum(value) FILTER (WHERE NOT isnan(value)) AS sum_value
+FROM samples GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from chainward.plans import reports as R_reports
 from chainward.plans import restore as R
 from chainward.plans import scripts as S
 from tests.builders import BASE_HISTORY, backup_set, files_for, frames
@@ -220,3 +221,13 @@ def test_legacy_plan_lists_an_empty_first_log_once(spark):
     (sets, media), _ = build(spark, {"legacy": (history, None)})
     plan = R.restore_chain_legacy(sets, media).orderBy("file_no").collect()
     assert [r["backup_set_id"] for r in plan] == [1001, 1002, 1003]
+
+
+def test_readiness_names_the_first_incomplete_set(spark):
+    cases = {"whole": (base(), None), "torn": (base(s5={"stripes": 2}), None), "none": ({2: base()[2]}, None), "gap": ({k: v for k, v in base().items() if k != 6}, None)}
+    (sets, media), _ = build(spark, cases)
+    torn = sets.filter("last_family_number = 2").first()
+    media = media.filter(~((F.col("media_set_id") == torn["media_set_id"]) & (F.col("family_sequence_number") == 2)))
+    found = {r["database_name"]: r for r in R_reports.restore_readiness(sets, media).collect()}
+    assert {n: r["status"] for n, r in found.items()} == {"whole": "ready", "torn": "incomplete_log", "none": "no_plan", "gap": "stranded_logs"}
+    assert found["torn"]["bad_set_id"] == torn["backup_set_id"] == found["torn"]["sure_set_id"] + 1

@@ -63,6 +63,8 @@ CASES = {
     "approx_expired_count": retention_sql.APPROX_EXPIRED_COUNT,
     "purge_to_completion": retention_sql.PURGE_TO_COMPLETION,
     "purge_backup_history": retention_sql.PURGE_BACKUP_HISTORY,
+    "log_backup_gaps_by_time": reports_sql.LOG_BACKUP_GAPS_BY_TIME,
+    "purge_with_rollup": retention_sql.PURGE_WITH_ROLLUP,
     "purge_schedule_replay": retention_sql.PURGE_SCHEDULE_REPLAY,
 }
 
