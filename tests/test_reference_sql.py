@@ -79,3 +79,12 @@ def test_matches_reference_sql(spark, name, scale):
     want = duck(folder).execute(CASES[name]).fetchall()
     assert len(got.columns) == len(want[0]) if want else True
     assert normal(got.collect()) == normal(want)
+
+
+@pytest.mark.parametrize("name", ["latest_full_as_of", "restore_chain_as_of", "purge_backup_history"])
+def test_date_bounds_on_a_long_history(spark, name):
+    """The smaller tables begin after these bounds, so only the largest can tell right from wrong."""
+    folder = data_dir("sf0.1")
+    want = duck(folder).execute(CASES[name]).fetchall()
+    assert want and want != [(0,)]
+    assert normal(getattr(jobs, name)(spark, folder).collect()) == normal(want)
