@@ -175,6 +175,18 @@ def restore_script(spark: SparkSession, base: str) -> DataFrame:
         return Res.write_keyed(script, output_folder(spark, "restore-script"), ["server_name", "database_name"], ["line_no"])
 
 
+def restore_chain_of(spark: SparkSession, base: str, *, server: str, database: str, before: dt.date | None = None) -> DataFrame:
+    """The restore plan of one database, from its latest full backup (started on or before a date, if one is given)."""
+    one = spark.createDataFrame([(server, database)], "server_name string, database_name string")
+    return Scr.restore_report_for(_sets(spark, base), _media(spark, base), Scr.OUTPUT_PLAN, one, before)["plan"]
+
+
+def restore_script_of(spark: SparkSession, base: str, *, server: str, database: str, before: dt.date | None = None) -> DataFrame:
+    """The restore script of one database; see :func:`restore_chain_of`."""
+    one = spark.createDataFrame([(server, database)], "server_name string, database_name string")
+    return Scr.restore_report_for(_sets(spark, base), _media(spark, base), Scr.OUTPUT_SCRIPT, one, before)["script"]
+
+
 def restore_script_rewritten(spark: SparkSession, base: str) -> DataFrame:
     return Scr.restore_script_rewritten(_sets(spark, base), _media(spark, base), _rules(spark, base))
 
@@ -325,6 +337,25 @@ def purge(spark: SparkSession, base: str) -> DataFrame:
         return P.run_purge(P.counter_purge(_counters(spark, base)), output_folder(spark, "purge"))
 
 
+def purge_call(
+    spark: SparkSession,
+    base: str,
+    *,
+    into: str,
+    end: dt.datetime | None = None,
+    as_of: dt.datetime | None = None,
+    iterations: int = 1,
+    batch_size: int = 1000,
+) -> DataFrame:
+    """One counter purge with its own arguments: writes ``survivors`` and ``removed`` under the new folder ``into``, returns the count.
+
+    Without ``as_of`` the call runs as of now; without ``end`` it removes all that the guard allows.
+    """
+    call = R.PurgeCall(end, as_of or dt.datetime.now(), iterations, batch_size)
+    with scratch_scope(spark):
+        return P.run_purge(P.counter_purge(_counters(spark, base), call), into)
+
+
 def purge_with_rollup(spark: SparkSession, base: str) -> DataFrame:
     """The counter purge that keeps a daily summary of what it removes; returns the summary."""
     with scratch_scope(spark):

@@ -26,6 +26,8 @@ from chainward.functions import EPOCH_2000, encode_seconds_since_2000, local_tim
 from chainward.operators.ordered import number_rows
 
 GUARD_DAYS = 16
+# Slices of an id range counted in one pass; so many counts come to the driver at a time.
+ID_SLICES = 4096
 
 
 def effective_cutoff(end_date_time: dt.datetime | None, as_of: dt.datetime, guard_days: int = GUARD_DAYS) -> tuple[dt.datetime, bool]:
@@ -63,6 +65,27 @@ def retention_cutoff(calls: DataFrame) -> DataFrame:
     )
 
 
+def nth_smallest(table: DataFrame, id_col: str, n: int, low: int, high: int) -> int:
+    """The ``n``-th smallest id (from 1) of ``table``, known to lie between ``low`` and ``high``, its smallest id.
+
+    Each pass counts the ids in equal slices of the range and goes on inside
+    the slice that holds the n-th: a few scans of one column instead of a sort.
+    """
+    i = F.col(id_col).cast("long")
+    while low < high:
+        width = -(-(high - low + 1) // ID_SLICES)
+        start = (i - (i - F.lit(low)) % F.lit(width)).alias("start")
+        counts = table.filter(i.between(F.lit(low), F.lit(high))).groupBy(start).agg(F.count(F.lit(1)).alias("ids"))
+        for r in counts.orderBy("start").collect():
+            if n <= r["ids"]:
+                low, high = r["start"], min(r["start"] + width - 1, high)
+                break
+            n -= r["ids"]
+        else:
+            raise ValueError("fewer ids than asked for")
+    return low
+
+
 @dataclass(frozen=True)
 class PurgeCall:
     """Arguments of one purge call; by default one batch of 1,000 rows."""
@@ -160,29 +183,24 @@ class Purge:
     def batches(self) -> DataFrame:
         """Removed rows with their 1-based ``batch_no``, lowest ids first.
 
-        Ranks come from :func:`number_rows` over the pool, which never puts an
-        oversized pool in one task.
+        Only the removed rows are ranked, however large the pool is.
         """
         n = self.records_deleted()
         if n == 0:
             return self.table.limit(0).withColumn("batch_no", F.lit(None).cast("int"))
         if self._batches is None:
-            ranked = number_rows(self.pool(), [], [F.col(self.id_col).asc()], {"_rank": []})
-            removed = ranked.filter(F.col("_rank") <= F.lit(n))
+            i = F.col(self.id_col)
+            ranked = number_rows(self.pool().filter(i <= F.lit(self.last_removed_id())), [], [i.asc()], {"_rank": []})
             size = self.call.batch_size
             batch_no = (F.floor((F.col("_rank") - 1) / F.lit(size)) + 1).cast("int")
-            self._batches = removed.withColumn("batch_no", batch_no).drop("_rank")
+            self._batches = ranked.filter(F.col("_rank") <= F.lit(n)).withColumn("batch_no", batch_no).drop("_rank")
         return self._batches
 
-    def use_written_batches(self, written: DataFrame) -> None:
-        """Read the removed rows from where a job wrote them, instead of ranking again."""
-        self._batches = written
-
     def last_removed_id(self) -> int | None:
         """Largest removed id; every pool row up to it is removed.
 
         When the budget covers the whole pool that is the end id itself (the
-        largest expired id is always in the pool), so no ranking is needed.
+        largest expired id is always in the pool), so no search is needed.
         """
         n = self.records_deleted()
         if n == 0:
@@ -191,7 +209,7 @@ class Purge:
             if n == self.pool_size():
                 self._last_removed = self.bounds()[1]
             else:
-                self._last_removed = self.batches().agg(F.max(self.id_col)).first()[0]
+                self._last_removed = nth_smallest(self.pool(), self.id_col, n, *self.bounds())
         return self._last_removed
 
     def removed_condition(self) -> Column:

@@ -10,22 +10,22 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainward.functions import decode_seconds_since_2000
-from chainward.operators.ordered import number_rows
-from chainward.operators.retention import Purge, PurgeCall, effective_cutoff, seconds_since_2000
+from chainward.operators.retention import Purge, PurgeCall, effective_cutoff, nth_smallest, seconds_since_2000
 
 # The counter-table purge the reports describe: cutoff requested for mid-November,
 # run on 2025-12-20, up to 1,000 batches of 10,000 rows.
 COUNTER_CALL = PurgeCall(dt.datetime(2025, 11, 15), dt.datetime(2025, 12, 20), max_iterations=1000, batch_size=10000)
 # Trimming the backup history: cutoff 2025-11-01, up to 100 batches of 1,000 sets.
 HISTORY_CALL = PurgeCall(dt.datetime(2025, 11, 1), dt.datetime(2025, 12, 20), max_iterations=100, batch_size=1000)
-# Most scheduled calls read from a schedule table; they become driver-side scalars.
-MAX_SCHEDULED_CALLS = 100_000
 
 
 def purge_table(
@@ -77,8 +77,6 @@ def run_purge(purge: Purge, out_dir: str) -> DataFrame:
     if path_exists(spark, out_dir):
         raise FileExistsError(out_dir)
     purge.batches().write.mode("errorifexists").parquet(f"{out_dir}/removed")
-    if purge.records_deleted() > 0:
-        purge.use_written_batches(spark.read.parquet(f"{out_dir}/removed"))
     purge.survivors().write.mode("errorifexists").parquet(f"{out_dir}/survivors")
     return purge.count_frame()
 
@@ -191,47 +189,69 @@ def purge_with_rollup(purge: Purge, out_dir: str) -> DataFrame:
 
 
 def scheduled_calls(calls: DataFrame) -> list[tuple[int, PurgeCall]]:
-    """The schedule table as (call_id, call) in call_id order; its size is checked first."""
-    rows = calls.orderBy("call_id").limit(MAX_SCHEDULED_CALLS + 1).collect()
-    if len(rows) > MAX_SCHEDULED_CALLS:
-        raise ValueError(f"more than {MAX_SCHEDULED_CALLS} scheduled purge calls")
+    """The schedule table as (call_id, call) in call_id order; a schedule is small, one row per planned call."""
+    rows = calls.orderBy("call_id").toLocalIterator()
     return [(r["call_id"], PurgeCall(r["end_date_time"], r["as_of"], r["max_iterations"], r["batch_size"])) for r in rows]
 
 
+def _per_interval(table: DataFrame, value: Column, id_col: str, bounds: list[int]) -> dict[int, tuple[int, int]]:
+    """Rows and largest id by the number of the first of the sorted ``bounds`` that ``value`` does not exceed.
+
+    Every task folds its rows into one small table, so the plan is the same
+    for any number of bounds.  Rows above all bounds or without a value are left out.
+    """
+    if not bounds:
+        return {}
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array(bounds, np.int64)
+        rows, top = np.zeros(len(edges), np.int64), np.full(len(edges), np.iinfo(np.int64).min)
+        for batch in batches:
+            at = np.searchsorted(edges, batch.column("value").to_numpy())
+            rows += np.bincount(at, minlength=len(edges))
+            np.maximum.at(top, at, batch.column("id").to_numpy())
+        hit = np.flatnonzero(rows)
+        yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(rows[hit]), pa.array(top[hit])], ["bound", "rows", "top"])
+
+    known = table.filter((value <= F.lit(bounds[-1])) & F.col(id_col).isNotNull())
+    folded = known.select(value.cast("long").alias("value"), F.col(id_col).cast("long").alias("id")).mapInArrow(fold, "bound bigint, rows bigint, top bigint")
+    return {r["bound"]: (r["rows"], r["top"]) for r in folded.groupBy("bound").agg(F.sum("rows").alias("rows"), F.max("top").alias("top")).collect()}
+
+
 def replay_schedule(
     table: DataFrame,
     calls: list[tuple[int, PurgeCall]],
     id_col: str = "id",
     time_col: str = "timestamp",
-    encode: Callable[[dt.datetime], object] = seconds_since_2000,
+    encode: Callable[[dt.datetime], int] = seconds_since_2000,
 ) -> tuple[list[tuple[int, int, int]], DataFrame]:
     """Apply purge calls in order, each to what the previous left.
 
     Each call removes the lowest remaining ids, so what is left is always
     "every id above a threshold".  A call's end id is the largest expired id of
     the *original* table when that id is still above the threshold, and the
-    number of candidates is a difference of ranks.  So two aggregate jobs over
-    the table answer every call, whatever their number; one ranking then finds
+    number of candidates is a difference of ranks.  So two scans of the table
+    answer every call, whatever their number; a search for one id then finds
     the final threshold.  Returns ((call_id, records_deleted, rows_left) per
     call, survivors).
     """
     i = F.col(id_col)
-    encoded = [encode(effective_cutoff(c.end_date_time, c.as_of)[0]) for _, c in calls]
-    aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.max(F.when(F.coalesce(F.col(time_col) <= F.lit(e), F.lit(False)), i)).alias(f"m{k}") for k, e in enumerate(encoded)
-    ]
-    first = table.agg(*aggs).first()
-    total = first["n"]
-    ends = [first[f"m{k}"] for k in range(len(calls))]
-    distinct_ends = sorted({e for e in ends if e is not None})
-    ranks = {}
-    if distinct_ends:
-        row = table.agg(*[F.count(F.when(i <= F.lit(e), 1)).alias(f"c{k}") for k, e in enumerate(distinct_ends)]).first()
-        ranks = {e: row[f"c{k}"] for k, e in enumerate(distinct_ends)}
+    total, lowest = table.agg(F.count(F.lit(1)), F.min(i)).first()
+    cutoffs = [encode(effective_cutoff(c.end_date_time, c.as_of)[0]) for _, c in calls]
+    steps = sorted(set(cutoffs))
+    newest = _per_interval(table, F.col(time_col), id_col, steps)
+    end_at, end = {}, None
+    for k, step in enumerate(steps):
+        if k in newest:
+            end = newest[k][1] if end is None else max(end, newest[k][1])
+        end_at[step] = end
+    marks = sorted({e for e in end_at.values() if e is not None})
+    counted = _per_interval(table, i, id_col, marks)
+    ranks = dict(zip(marks, accumulate(counted[k][0] for k in range(len(marks))), strict=True))
     removed_rank = 0
     results = []
-    for (call_id, call), end in zip(calls, ends):
-        deleted = 0
+    for (call_id, call), cutoff in zip(calls, cutoffs, strict=True):
+        deleted, end = 0, end_at[cutoff]
         if end is not None:
             end_rank = ranks[end]
             if end_rank > removed_rank + 1:
@@ -241,9 +261,7 @@ def replay_schedule(
     if removed_rank == 0:
         survivors = table
     else:
-        ranked = number_rows(table.select(id_col), [], [i.asc()], {"_rank": []})
-        threshold = ranked.filter(F.col("_rank") == F.lit(removed_rank)).first()[0]
-        survivors = table.filter(i > F.lit(threshold))
+        survivors = table.filter(i > F.lit(nth_smallest(table, id_col, removed_rank, lowest, marks[-1])))
     return results, survivors
 
 

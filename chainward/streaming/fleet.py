@@ -40,6 +40,14 @@ class FleetStream:
     def derived_table(self, name: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/derived/{name}", DB, None)
 
+    def derived_rows(self, name: str) -> DataFrame:
+        """The derived table as it is now; before any database has arrived, its columns without rows."""
+        table = self.derived_table(name)
+        if table.version() is not None:
+            return table.current()
+        nothing = self.spark.createDataFrame([], "server_name string, database_name string")
+        return self.derived[name](self.sets.current(), self.media.current(), nothing)
+
     def _refresh(self, touched: DataFrame) -> None:
         touched = touched.filter(F.col("database_name").isNotNull()).distinct().persist()
         try:
@@ -136,4 +144,4 @@ def streamed_derivation(spark: SparkSession, name: str, derive: Derivation, sets
     """Run both streams to the end with one derived table and return that table."""
     fleet = FleetStream(spark, root, {name: derive})
     fleet.run(sets_source, media_source, progress, files_per_batch)
-    return fleet.derived_table(name).current()
+    return fleet.derived_rows(name)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from chainward import jobs
 from chainward.plans import ingest, reports, restore, scripts
 from chainward.sources import read_table
 from chainward.streaming import fleet
@@ -80,6 +81,16 @@ def test_streams_end_equal_to_batch(spark, tmp_path):
     assert job.derived_table("plans").version() == before
 
 
+def test_streams_of_empty_tables_have_columns_but_no_rows(spark, tmp_path):
+    for name in ("backup_sets", "media_families"):
+        read_table(spark, data_dir("odd"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    base = str(tmp_path)
+    for streamed, batch in ((jobs.restore_chain_stream, jobs.restore_chain), (jobs.log_break_alerts_stream, jobs.log_sequence_breaks), (jobs.backup_freshness_stream, jobs.backup_freshness)):
+        got = streamed(spark, base)
+        assert got.columns == batch(spark, base).columns
+        assert got.count() == 0
+
+
 def test_catalog_stream_equals_batch_load(spark, tmp_path):
     folder = data_dir("odd")
     src = _split(spark, folder, "backup_sets", 4, tmp_path)

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chainward.operators.retention import Purge, PurgeCall, effective_cutoff, retention_cutoff
+from chainward.operators.retention import Purge, PurgeCall, effective_cutoff, nth_smallest, retention_cutoff
 from chainward.plans.purge import RestartablePurge, purge_until_done, replay_schedule, run_purge
 
 AS_OF = dt.datetime(2024, 1, 31, 12)
@@ -111,6 +111,27 @@ def test_schedule_replay_matches_simulation(spark):
     assert sorted(r["id"] for r in survivors.collect()) == sorted(i for i, _ in left)
 
 
+def test_schedule_of_ten_thousand_calls(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.randint(0, 20_000)) for i in rng.sample(range(1, 10**12), 2000)]
+    table = spark.createDataFrame(rows, "id bigint, timestamp int")
+    start = dt.datetime(2024, 1, 1)
+    plan = [(2 * k, rng.choice([0, 1, 2])) for k in range(10_000)]
+    calls = [(k, PurgeCall(start + dt.timedelta(seconds=c), dt.datetime(2030, 1, 1), 1, b)) for k, (c, b) in enumerate(plan)]
+    got, survivors = replay_schedule(table, calls, encode=lambda t: int((t - start).total_seconds()))
+    want, left = simulate(rows, plan)
+    assert [(d, n) for _, d, n in got] == want
+    assert sorted(r["id"] for r in survivors.collect()) == sorted(i for i, _ in left)
+
+
+def test_nth_smallest_matches_a_sort(spark):
+    rng = random.Random(11)
+    ids = sorted(rng.sample(range(-(10**14), 10**14), 300) + list(range(50)))
+    table = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    for n in (1, 2, 170, len(ids)):
+        assert nth_smallest(table, "id", n, ids[0], ids[-1]) == ids[n - 1]
+
+
 @pytest.mark.parametrize("budget", [1, 2, 3, 7, 1000])
 def test_purge_to_completion_matches_simulation(spark, budget):
     rng = random.Random(budget)
