@@ -12,7 +12,6 @@ import html
 import json
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +25,8 @@ from chainward.session import materialize
 SAME = 0.9
 #: ... of at least so many pages.
 LEAST_PAGES = 5
+#: Stands for the page as a whole among the numbers of its blocks.
+WHOLE = -1
 #: Length of a typical page: the page nearest to it is the one that others are aligned with.
 TYPICAL = 4096
 
@@ -235,38 +236,42 @@ def host_of(url: Column) -> Column:
 def wrappers(pages: DataFrame) -> DataFrame:
     """One row per host: its typical page's outline and which text blocks of it are template.
 
-    ``pages`` has host, page_id and html.  All pages count; each task sends only
-    one sum per block of a host's outline.
+    ``pages`` has host and html.  All pages count, equal ones once; each sends
+    only the numbers of the blocks that it shares with its host's outline.
     """
     sized = pages.select("host", F.struct(F.abs(F.length("html") - TYPICAL), F.xxhash64("html")).alias("rank"))
     typical = sized.filter("rank.col1 IS NOT NULL").groupBy("host").agg(F.min("rank").alias("rank"))
     same = (F.abs(F.length("html") - TYPICAL) == F.col("rank.col1")) & (F.xxhash64("html") == F.col("rank.col2"))
     chosen = pages.join(materialize(typical), "host").filter(same).select("host", "html").dropDuplicates(["host"])
     models = materialize(add_columns(chosen, ["html"], arrow_schema(model=pa.string()), lambda h: [pa.array((json.dumps(outline(parse(p))) for p in h.to_pylist()), pa.string())]).select("host", "model"))
-    schema = arrow_schema(host=pa.string(), block=pa.int32(), met=pa.int64(), same=pa.int64())
+    schema = arrow_schema(host=pa.string(), page=pa.int64(), same=pa.list_(pa.int32()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met, equal, known = Counter(), Counter(), {}
+        known = {}
         for batch in batches:
+            same = []
             for host, page, model in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "model")), strict=True):
                 if host not in known:
                     tree = json.loads(model)
                     known[host] = tree, {id(n): i for i, n in enumerate(texts(tree))}
                 tree, number = known[host]
-                for node, other in align(parse(page or ""), tree)[1]:
-                    if node.label == "#":
-                        key = host, number[id(other)]
-                        met[key] += 1
-                        equal[key] += zlib.crc32(node.text.encode()) == other[1]
-        rows = [(*k, n, equal[k]) for k, n in met.items()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
-
-    sums = map_batches(pages.select("host", "html").join(models, "host"), run, schema).groupBy("host", "block").agg(F.sum("met").alias("met"), F.sum("same").alias("same"))
-    fixed = (F.col("met") >= LEAST_PAGES) & (F.col("same") >= SAME * F.col("met"))
-    by_host = sums.groupBy("host").agg(F.collect_list(F.when(fixed, F.col("block"))).alias("fixed"), F.count(F.lit(1)).alias("blocks"))
+                pairs = align(parse(page), tree)[1]
+                same.append([WHOLE, *(number[id(m)] for n, m in pairs if n.label == "#" and zlib.crc32(n.text.encode()) == m[1])])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page"), pa.array(same, schema[2].type)], schema=schema)
+
+    given = pages.filter("html IS NOT NULL").select("host", "html", F.xxhash64("html").alias("page"))
+    # Copies under other addresses count once.
+    distinct = map_batches(given.join(models, "host"), run, schema).distinct()
+    sums = distinct.select("host", F.explode("same").alias("block")).groupBy("host", "block").agg(F.count(F.lit(1)).alias("same"))
+    by_host = sums.groupBy("host").agg(
+        F.max(F.when(F.col("block") == WHOLE, F.col("same"))).alias("pages"),
+        F.collect_list(F.when(F.col("block") != WHOLE, F.struct("block", "same"))).alias("blocks"),
+    )
+    fixed = F.filter("blocks", lambda b: (F.col("pages") >= LEAST_PAGES) & (b["same"] >= SAME * F.col("pages")))["block"]
     # Where most blocks are the same, the pages are copies of each other rather than of a template.
-    kept = F.when(F.size("fixed") * 2 <= F.col("blocks"), F.col("fixed")).otherwise(F.array().cast("array<int>"))
-    return models.join(by_host, "host", "left").select("host", F.concat(F.lit("["), "model", F.lit(","), F.coalesce(F.to_json(kept), F.lit("[]")), F.lit("]")).alias("wrapper"))
+    kept = F.when(F.size(fixed) * 2 <= F.size("blocks"), fixed).otherwise(F.array().cast("array<int>"))
+    by_host = by_host.select("host", kept.alias("kept"))
+    return models.join(by_host, "host", "left").select("host", F.concat(F.lit("["), "model", F.lit(","), F.coalesce(F.to_json("kept"), F.lit("[]")), F.lit("]")).alias("wrapper"))
 
 
 def extract(pages: DataFrame, name: str = "text") -> DataFrame:

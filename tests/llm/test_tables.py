@@ -89,3 +89,17 @@ def test_pages_lose_what_their_host_repeats(spark):
     rows = [(i, f"http://h.example/{i}", f"<body><div>Welcome to our site</div><div>story {i}</div><div>more {i * 7}</div><div>end {i * 3}</div>") for i in range(20)]
     found = pages.extract(spark.createDataFrame([*rows, (20, None, None)], "page_id long, url string, html string")).toPandas().set_index("page_id")["text"]
     assert found[4] == "story 4\n\nmore 28\n\nend 12" and found[20] == ""
+
+
+def test_pages_keep_what_only_copies_of_a_long_page_repeat(spark):
+    def page(i, size):
+        return "<body><div>Welcome to our site</div><article>" + "".join(f"<p>story {i} part {k}" for k in range(size)) + "</article>"
+
+    long = [(i, page(0, 12)) for i in range(6)]
+    # Near copies: the same article with another counter below it.
+    near = [(i, f"{page(0, 12)}<div>{i} readers</div>") for i in range(6, 12)]
+    short = [(i, page(i, 3 + i % 6)) for i in range(12, 46)]
+    rows = [(i, f"http://h.example/{i}", html) for i, html in long + near + short]
+    made = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = pages.extract(made).toPandas().set_index("page_id")["text"]
+    assert all(found[i] == "\n\n".join(f"story 0 part {k}" for k in range(12)) for i in range(12))
