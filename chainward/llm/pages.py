@@ -35,7 +35,7 @@ BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li main ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 # Elements without main text.
-ASIDE = frozenset("aside audio button canvas datalist dialog footer form head header iframe menu nav object select template video".split())
+ASIDE = frozenset("aside audio button canvas datalist dialog footer form header iframe menu nav object select template video".split())
 # Words of class names, ids and roles that mark parts without main text.
 MARKS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus footer header masthead menu nav navbar "
@@ -43,6 +43,25 @@ MARKS = frozenset(
 )
 # Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ROWS = frozenset("caption tbody tfoot thead tr".split())
+CELLS = frozenset(("td", "th"))
+# What a tag looks for an open element in: the same table, the same cell or box, the same block.
+TABLE = frozenset(("table", "template"))
+SCOPE = TABLE | CELLS | {"button", "caption", "object"}
+FLOW = BLOCKS | ASIDE | SCOPE
+WITHIN = dict.fromkeys(BLOCKS | ASIDE, SCOPE) | dict.fromkeys(ROWS | CELLS | TABLE, TABLE)
+# Open elements that end by themselves when another begins, and the elements around that they are looked for in.
+ENDED_BY = {tag: [(frozenset("p"), SCOPE)] for tag in BLOCKS - ROWS - {"body"} | {"aside", "dialog", "footer", "form", "header", "menu", "nav"}}
+ENDED_BY["li"].append((frozenset(("li",)), FLOW - {"address", "div", "p"}))
+for _tag in ("dt", "dd"):
+    ENDED_BY[_tag] = [*ENDED_BY["p"], (frozenset(("dt", "dd")), FLOW - {"address", "div", "p"})]
+for _tag in HEADINGS:
+    ENDED_BY[_tag].append((HEADINGS, FLOW))
+for _tag in ROWS:
+    ENDED_BY[_tag] = [(ROWS | CELLS if _tag != "tr" else CELLS | {"caption", "tr"}, TABLE)]
+for _tag in CELLS:
+    ENDED_BY[_tag] = [(CELLS | {"caption"}, TABLE)]
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -57,10 +76,10 @@ _MARKED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 class Node:
     """An element that begins a block: its label, the text right in it, and its blocks."""
 
-    __slots__ = ("inner", "label", "main", "parts", "text")
+    __slots__ = ("aside", "inner", "label", "main", "parts", "text")
 
-    def __init__(self, label: str, main: bool = False):
-        self.label, self.main, self.text = label, main, ""
+    def __init__(self, label: str, main: bool = False, aside: bool = False):
+        self.label, self.main, self.aside, self.text = label, main, aside, ""
         self.parts: list[str] = []
         self.inner: list[Node] = []
 
@@ -70,73 +89,90 @@ def _marks(more: str) -> set[str]:
     return {w for m in _MARKED.finditer(more) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in more else set()
 
 
+def _after_start(opened: list[str], tag: str) -> int:
+    """How many of the open elements stay open when ``tag`` begins: some end by themselves then."""
+    stay = len(opened)
+    for ended, around in ENDED_BY.get(tag, ()):
+        for i in range(stay - 1, -1, -1):
+            if opened[i] in ended:
+                stay = i
+            elif opened[i] in around:
+                break
+    return stay
+
+
+def _after_end(opened: list[str], tag: str) -> int:
+    """How many of the open elements stay open after the end tag of ``tag``: it also ends what is open inside."""
+    around = WITHIN.get(tag, FLOW)
+    for i in range(len(opened) - 1, -1, -1):
+        if opened[i] == tag or (tag in HEADINGS and opened[i] in HEADINGS):
+            return i
+        if opened[i] in around:
+            break
+    return len(opened)
+
+
 def parse(page: str) -> Node:
     """The tree of text blocks of a page, without the parts that never hold main text."""
     root = Node("body")
-    stack, run = [root], Node("#")
+    run = Node("#")
     root.inner.append(run)
-    skipped, depth, at = "", 0, 0
+    opened: list[str] = []
+    # Open nodes, each with its place in ``opened`` and, if it stands within a line, the text that goes on after it.
+    stack: list[tuple[Node, int, Node | None]] = [(root, -1, None)]
 
     def begin(node: Node) -> None:
         nonlocal run
-        stack[-1].inner.append(node)
-        if node.label != "#":
-            stack.append(node)
-            run = Node("#")
-            node.inner.append(run)
-        else:
-            run = node
+        stack[-1][0].inner.append(node)
+        run = node
 
+    def close(stay: int) -> None:
+        nonlocal run
+        del opened[stay:]
+        last = None
+        while stack[-1][1] >= stay:
+            last = stack.pop()
+        if last and last[2]:
+            run = last[2]
+        elif last:
+            begin(Node("#"))
+
+    at = 0
     for m in _TOKEN.finditer(page):
-        if not skipped and m.start() > at:
+        if m.start() > at:
             run.parts.append(page[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if not tag:
-            continue
-        if skipped:
-            if tag == skipped:
-                depth += -1 if m["end"] else 1
-                skipped = skipped if depth else ""
-            elif tag == "body" and skipped == "head":
-                skipped = ""
+        if not tag or tag in ("html", "head", "body"):
             continue
         if m["end"]:
-            if tag in BLOCKS and any(n.label.partition(".")[0] == tag for n in stack[1:]):
-                while stack.pop().label.partition(".")[0] != tag:
-                    pass
-                begin(Node("#"))
+            close(_after_end(opened, tag))
             continue
-        marks = _marks(m["more"])
-        inside = any(n.main for n in stack)
-        if tag not in VOID and tag not in ("html", "body") and ((tag in ASIDE and not (tag == "header" and inside)) or marks & MARKS):
-            skipped, depth = tag, 1
-            if tag in BLOCKS or tag in ASIDE:
-                begin(Node("#"))
-        elif tag in BLOCKS and tag != "body":
-            if tag in ("p", "li", "tr", "dt", "dd") or re.fullmatch("h[1-6]", tag):
-                # These end an open one of their kind, or an open paragraph, by themselves.
-                for i in range(len(stack) - 1, 0, -1):
-                    name = stack[i].label.partition(".")[0]
-                    if name == "p" or name == tag != "p":
-                        del stack[i:]
-                        break
-                    if name in ("ul", "ol", "table", "div", "article", "section", "main"):
-                        break
+        close(_after_start(opened, tag))
+        if tag in VOID:
             if tag == "hr":
                 begin(Node("#"))
-            else:
-                begin(Node(".".join([tag, *sorted(marks)]), tag in ("article", "main") or "main" in marks))
-        elif tag in ("br", "td", "th", "img"):
+            elif tag in ("br", "img"):
+                run.parts.append(" ")
+            continue
+        marks = _marks(m["more"])
+        aside = bool(marks & MARKS) or (tag in ASIDE and not (tag == "header" and any(n.main for n, _, _ in stack)))
+        if tag in CELLS:
             run.parts.append(" ")
-    if not skipped:
-        run.parts.append(page[at:])
+        if aside or tag in BLOCKS:
+            node = Node(".".join([tag, *sorted(marks)]), tag in ("article", "main") or "main" in marks, aside)
+            before = None if tag in BLOCKS or tag in ASIDE else run
+            begin(node)
+            stack.append((node, len(opened), before))
+            begin(Node("#"))
+        opened.append(tag)
+    run.parts.append(page[at:])
     _tidy(root)
     return root
 
 
 def _tidy(root: Node) -> None:
-    """Join and decode the text of each block, and drop runs without any."""
+    """Join and decode the text of each block, and drop runs without any and parts without main text."""
     todo = [root]
     while todo:
         node = todo.pop()
@@ -146,7 +182,7 @@ def _tidy(root: Node) -> None:
                 inner.text = " ".join(html.unescape("".join(inner.parts)).split())
                 if inner.text:
                     kept.append(inner)
-            else:
+            elif not inner.aside:
                 kept.append(inner)
                 todo.append(inner)
         node.inner = kept
