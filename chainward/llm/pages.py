@@ -36,7 +36,7 @@ BLOCKS = frozenset(
 )
 # Elements without main text.
 ASIDE = frozenset("aside audio button canvas datalist dialog footer form header iframe menu nav object select template video".split())
-# Words of class names, ids and roles that mark parts without main text.
+# Class names, ids and roles made of these words mark parts without main text ("sidebar", "footer-menu"; not "has-sidebar").
 MARKS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disqus footer header masthead menu nav navbar "
     "navigation newsletter notice popup promo related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -84,9 +84,44 @@ class Node:
         self.inner: list[Node] = []
 
 
-def _marks(more: str) -> set[str]:
-    """Words of an element's class, id and role."""
-    return {w for m in _MARKED.finditer(more) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in more else set()
+def _names(more: str) -> list[list[str]]:
+    """The words of each class name, id and role of an element."""
+    return [re.findall("[a-z0-9]+", n) for m in _MARKED.finditer(more) for n in (m[1] or m[2] or m[3] or "").lower().split()] if "=" in more else []
+
+
+def _keep_main(found: list[tuple[Node, bool, list[Node]]]) -> None:
+    """Keep the marked parts that hold the page's main part.
+
+    ``found`` has each article and main element, whether it is a main element,
+    and the elements around it, itself included.  What is around a main element
+    stays.  Comments and teasers are often articles, too: of the articles, those
+    within the fewest marked parts count, and if there is a main element, only
+    those inside it.
+    """
+    found = [f for f in found if _has_text(f[0])]
+    mains = {id(node) for node, whole, _ in found if whole}
+    for _, whole, around in found:
+        if whole:
+            for node in around:
+                node.aside = False
+    articles = [around for _, whole, around in found if not whole and (not mains or any(id(n) in mains for n in around))]
+    marked = [sum(n.aside for n in around) for around in articles]
+    least = min(marked, default=0)
+    for around, n in zip(articles, marked, strict=True):
+        if n == least:
+            for node in around:
+                node.aside = False
+
+
+def _has_text(node: Node) -> bool:
+    """Whether any text stands in an element."""
+    todo = [node]
+    while todo:
+        node = todo.pop()
+        if any(p.strip() for p in node.parts):
+            return True
+        todo.extend(node.inner)
+    return False
 
 
 def _after_start(opened: list[str], tag: str) -> int:
@@ -120,6 +155,7 @@ def parse(page: str) -> Node:
     opened: list[str] = []
     # Open nodes, each with its place in ``opened`` and, if it stands within a line, the text that goes on after it.
     stack: list[tuple[Node, int, Node | None]] = [(root, -1, None)]
+    found: list[tuple[Node, bool, list[Node]]] = []
 
     def begin(node: Node) -> None:
         nonlocal run
@@ -155,18 +191,23 @@ def parse(page: str) -> Node:
             elif tag in ("br", "img"):
                 run.parts.append(" ")
             continue
-        marks = _marks(m["more"])
-        aside = bool(marks & MARKS) or (tag in ASIDE and not (tag == "header" and any(n.main for n, _, _ in stack)))
+        names = _names(m["more"])
+        aside = any(n and MARKS.issuperset(n) for n in names) or (tag in ASIDE and not (tag == "header" and any(n.main for n, _, _ in stack)))
         if tag in CELLS:
             run.parts.append(" ")
         if aside or tag in BLOCKS:
-            node = Node(".".join([tag, *sorted(marks)]), tag in ("article", "main") or "main" in marks, aside)
+            main = tag in ("article", "main") or any("main" in n and MARKS.isdisjoint(n) for n in names)
+            node = Node(".".join([tag, *sorted({w for n in names for w in n})]), main, aside)
             before = None if tag in BLOCKS or tag in ASIDE else run
             begin(node)
             stack.append((node, len(opened), before))
+            if tag in ("article", "main") or ["main"] in names:
+                found.append((node, tag != "article", [n for n, _, _ in stack]))
             begin(Node("#"))
         opened.append(tag)
     run.parts.append(page[at:])
+    if any(n.aside for _, _, around in found for n in around):
+        _keep_main(found)
     _tidy(root)
     return root
 
