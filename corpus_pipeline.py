@@ -41,18 +41,20 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of the mixture: file by file, row by row."""
-    placed = mixing.mix(docs)
+    """All documents with their ``position`` in the mixture, in its order.
+
+    Positions are unique.  Some stay free where a source's rows run out.
+    """
+    placed = mixing.mix(docs).withColumn("position", F.col("mix_block") * mixing.BLOCK_ROWS + F.col("mix_row"))
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["mix_block", "mix_row"]
-    return placed.repartitionByRange(files, *order).sortWithinPartitions(*order).select(docs.columns)
+    return placed.repartitionByRange(files, "position").sortWithinPartitions("position").select(*docs.columns, "position")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text again."""
-    encoded = bpe.round_trip(docs.select("doc_id", "source", "text"))
+    """Token ids of every document, and whether they decode to its text again; sort by ``position`` to read the mixture."""
+    encoded = bpe.round_trip(docs.select("position", "doc_id", "source", "text"))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), exact.alias("round_trip"))
+    return encoded.select("position", "doc_id", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), exact.alias("round_trip"))
 
 
 STAGES = [

@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chainward.llm import chat, jaccard, mixing, pages, secrets, shards, topk, toxicity
+from chainward.session import materialize
 
 DOCS = "doc_id long, text string, source string, shard string, score string"
 
@@ -103,3 +105,15 @@ def test_pages_keep_what_only_copies_of_a_long_page_repeat(spark):
     made = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = pages.extract(made).toPandas().set_index("page_id")["text"]
     assert all(found[i] == "\n\n".join(f"story 0 part {k}" for k in range(12)) for i in range(12))
+
+
+def test_positions_of_tokens_follow_the_mixture(spark):
+    sizes = {"a": 1600, "b": 400}
+    rows = [(i + (s == "b") * 5000, f"text {i} " * (1 + i % 9), s) for s, n in sizes.items() for i in range(n)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), ""))
+    tokens = corpus_pipeline.encode_texts(spark, mixed.repartition(5), "").toPandas().sort_values("position")
+    assert len(tokens) == 2000 and tokens["position"].is_unique and tokens["round_trip"].all()
+    share = sizes["b"] ** mixing.EXPONENT / sum(n**mixing.EXPONENT for n in sizes.values())
+    # Up to there, no source has run out.
+    b = (tokens["source"] == "b").to_numpy()[:1280]
+    assert all(abs(b[i : i + 320].sum() - 320 * share) < 2 * mixing.BLOCK_ROWS for i in range(0, 960, 40))
