@@ -24,14 +24,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each near-duplicate group: the one with the smallest id.
 
     Rows without an id stay.  Of rows that repeat an id and its text, one stays;
-    different texts under one id stay or go together.
+    different texts under one id are documents of their own.
     """
-    known = materialize(jaccard.near_duplicates(docs))
-    removed = materialize(known.filter("doc_id != component_id").select("doc_id").distinct())
-    repeated = materialize(known.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
-    kept = docs.join(removed, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    repeated = materialize(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias("_several")))
+    # A key for each document: its id or, where that is repeated, a hash of id and text.
+    key = F.when(F.col("_several"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    keyed = docs.join(repeated, "doc_id", "left").withColumn("_key", key)
+    ids = materialize(keyed.filter("_several").select("_key", "doc_id").distinct())
+    known = materialize(jaccard.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id"))
+    # The smallest key of a group is its smallest id, unless a hash is among them.
+    first = known.filter("_key IS NOT NULL").join(ids, "_key", "left").groupBy("component_id").agg(F.min(F.struct(F.coalesce("doc_id", "_key").alias("id"), "_key")).alias("first"))
+    other = materialize(first.select("component_id", F.col("first._key").alias("_first")).filter("_first != component_id"))
+    removed = materialize(known.join(other, "component_id", "left").filter("_key != coalesce(_first, component_id)").select("_key").distinct())
+    kept = keyed.join(removed, "_key", "left_anti")
+    once = kept.filter("_several").dropDuplicates(["doc_id", "text"])
+    return kept.filter("_several IS NULL").unionByName(once).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

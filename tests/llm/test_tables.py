@@ -117,3 +117,11 @@ def test_positions_of_tokens_follow_the_mixture(spark):
     # Up to there, no source has run out.
     b = (tokens["source"] == "b").to_numpy()[:1280]
     assert all(abs(b[i : i + 320].sum() - 320 * share) < 2 * mixing.BLOCK_ROWS for i in range(0, 960, 40))
+
+
+def test_texts_under_a_repeated_id_are_kept_one_by_one(spark, words):
+    a, b, c, d = words[:4]
+    near = b.replace(" ", " new ", 1)
+    texts = [(3, a), (5, a), (5, b), (5, b), (7, near), (8, c), (9, c), (9, d), (9, None), (None, a), (10, near)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(3, a), (5, b), (8, c), (9, d), (9, None), (None, a)], key=repr)
