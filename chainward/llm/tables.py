@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -65,3 +66,57 @@ def add_columns(df: DataFrame, sources: list[str], schema: pa.Schema, make: Call
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in keep), *made], names)
 
     return df.mapInArrow(run, T.StructType([*keep, *from_arrow_schema(schema)]))
+
+
+#: Characters that :func:`joined_digests` joins before it shuffles them.
+CHUNK = 1 << 18
+
+
+def joined_digests(df: DataFrame, key: str, order: str, piece: str, separator: str, name: str) -> DataFrame:
+    """Per ``key``: ``name``, the SHA-256 of its ``piece`` strings in ``order`` (long), with ``separator`` between them.
+
+    Pieces of one key are first joined in many tasks, each a range of the
+    order, so that a key with a large share of all rows reaches the task that
+    hashes it as a few long strings.  They are hashed one by one, never held
+    together.  ``df`` is read twice; write it first if it is costly.
+    """
+    of_key = to_arrow_type(df.schema[key].dataType)
+    chunks, digests = arrow_schema(**{key: of_key, order: pa.int64(), piece: pa.string()}), arrow_schema(**{key: of_key, name: pa.string()})
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key, first, parts, size = None, None, [], 0
+        for of, place, text in rows(batches):
+            if parts and (of != open_key or size > CHUNK):
+                yield to_batch([(open_key, first, separator.join(parts))], chunks)
+                parts, size = [], 0
+            if not parts:
+                open_key, first = of, place
+            parts.append(text)
+            size += len(text)
+        if parts:
+            yield to_batch([(open_key, first, separator.join(parts))], chunks)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key, state, done = None, None, []
+        for of, _, text in rows(batches):
+            if state is None or of != open_key:
+                if state is not None:
+                    done.append((open_key, state.hexdigest()))
+                open_key, state = of, hashlib.sha256()
+            else:
+                state.update(separator.encode())
+            state.update(text.encode())
+            if len(done) == 4096:
+                yield to_batch(done, digests)
+                done = []
+        if state is not None:
+            yield to_batch([*done, (open_key, state.hexdigest())], digests)
+
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.select(key, order, piece).repartitionByRange(slices, key, order).sortWithinPartitions(key, order)
+    joined = map_batches(ranged, join, chunks)
+    return map_batches(joined.repartition(slices, key).sortWithinPartitions(key, order), digest, digests)
