@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from chainward.plans import reports as Rep
 from chainward.plans import requests as Req
 from chainward.plans import restore as Res
 from chainward.plans import scripts as Scr
+from chainward.plans import stops as Sto
+from chainward.plans import storage as Stg
 from chainward.plans import trends as Tr
 from chainward.session import checkpoint_dir, scratch_scope
 from chainward.sources import read_table, table_path
@@ -209,6 +212,40 @@ def restore_report(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/script")
 
 
+def restore_point_in_time(spark: SparkSession, base: str) -> DataFrame:
+    """Restore plans of all requests with a stop; writes plan, script and refused stops with their reason, returns the plan."""
+    out = output_folder(spark, "restore-stops")
+    stops = read_table(spark, base, "restore_stops")
+    with scratch_scope(spark):
+        report = Sto.restore_to_stops(_sets(spark, base), _media(spark, base), _requests(spark, base), stops)
+        for name, table in report.items():
+            table.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/plan")
+
+
+def restore_to(
+    spark: SparkSession,
+    base: str,
+    *,
+    server: str,
+    database: str,
+    output: int = Scr.OUTPUT_PLAN,
+    before: dt.date | None = None,
+    stop_lsn: int | None = None,
+    stop_time: dt.datetime | None = None,
+) -> DataFrame:
+    """One database restored to an LSN or a moment: its plan (output 1) or script (2); fails with the reason if there is none."""
+    if output not in (Scr.OUTPUT_PLAN, Scr.OUTPUT_SCRIPT):
+        raise ValueError(f"output must be 1 (plan) or 2 (script), not {output!r}")
+    request = spark.createDataFrame([(0, server, database, before)], "request_id long, server_name string, database_name string, max_full_date date")
+    stop = spark.createDataFrame([(0, None if stop_lsn is None else Decimal(stop_lsn), stop_time)], "request_id long, stop_lsn decimal(25,0), stop_time timestamp_ntz")
+    report = Sto.restore_to_stops(_sets(spark, base), _media(spark, base), request, stop)
+    refused = report["refused"].first()
+    if refused:
+        raise LookupError(f"{server}, {database}: {refused['reason']}")
+    return report["plan" if output == Scr.OUTPUT_PLAN else "script"].drop("request_id")
+
+
 def request_validation(spark: SparkSession, base: str) -> DataFrame:
     return Req.request_validation(_sets(spark, base), _requests(spark, base))
 
@@ -260,6 +297,11 @@ def orphan_media(spark: SparkSession, base: str) -> DataFrame:
     return Rep.orphan_media(_sets(spark, base), _media(spark, base))
 
 
+def deletable_backup_files(spark: SparkSession, base: str, *, as_of: dt.datetime = Stg.FILES_AS_OF) -> DataFrame:
+    """Backup files that can go while every restore to a point in the 16 days before ``as_of`` stays possible."""
+    return Stg.deletable_backup_files(_sets(spark, base), _media(spark, base), as_of)
+
+
 def log_chain_forks(spark: SparkSession, base: str) -> DataFrame:
     return Rep.log_chain_forks(_sets(spark, base), _media(spark, base))
 

@@ -97,6 +97,17 @@ def eligible_backups(sets: DataFrame, media: DataFrame, databases: DataFrame | N
     return eligible_files(sets, media, databases).select(*BACKUP_FILE_COLUMNS)
 
 
-def eligible_sets(files: DataFrame) -> DataFrame:
-    """One row per set that keeps at least one eligible file (set columns only)."""
-    return files.select(*SET_COLUMNS).dropDuplicates(["backup_set_id"])
+def eligible_sets(sets: DataFrame, media: DataFrame, databases: DataFrame | None = None) -> DataFrame:
+    """One row per set (set columns only) that a restore may use and that has at least one usable file."""
+    named = distinct_copies(sets, "backup_sets", SET_COLUMNS).filter(F.col("database_name").isNotNull() & (F.col("is_copy_only") == F.lit(False)))
+    if databases is not None:
+        named = named.join(databases.select(*DATABASE_KEY).distinct(), DATABASE_KEY, "left_semi")
+    return with_files(named, media, "left_semi")
+
+
+def with_files(sets: DataFrame, media: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows of ``sets`` joined to the usable files of their media set and family range (copies of a file repeat)."""
+    s, m = sets.alias("s"), media.filter(~F.coalesce(is_null_device("physical_device_name"), F.lit(False))).alias("m")
+    in_range = F.col("m.family_sequence_number").between(F.col("s.first_family_number"), F.col("s.last_family_number"))
+    joined = s.join(m, (F.col("s.media_set_id") == F.col("m.media_set_id")) & in_range, how)
+    return joined if how == "left_semi" else joined.select("s.*", *[F.col(f"m.{c}") for c in FILE_COLUMNS])

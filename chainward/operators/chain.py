@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainward.functions import device_label, restore_type
-from chainward.operators.loggraph import CHAIN_KEY, DB, LogGraph
+from chainward.operators.catalog import with_files
+from chainward.operators.loggraph import CHAIN_KEY, DB
+from chainward.operators.logruns import LogRuns
 from chainward.operators.ordered import number_rows, running_max_before
 from chainward.session import materialize
 
@@ -86,8 +88,12 @@ def full_candidates(esets: DataFrame, max_full_date: dt.date | None = None, requ
 
 def choose_fulls(candidates: DataFrame, chain: Column | None = None) -> DataFrame:
     """Per chain, the latest full: (chain, server, database, full_set_id, full_last_lsn, full_checkpoint_lsn)."""
-    tagged = candidates.withColumn("chain", chain if chain is not None else F.lit(0).cast("long"))
-    return _latest(tagged, CHAIN_KEY, ["last_lsn", "checkpoint_lsn"], "full")
+    return choose_latest_fulls(candidates.withColumn("chain", chain if chain is not None else F.lit(0).cast("long")))
+
+
+def choose_latest_fulls(candidates: DataFrame) -> DataFrame:
+    """As :func:`choose_fulls`, for candidates that name their ``chain``."""
+    return _latest(candidates, CHAIN_KEY, ["last_lsn", "checkpoint_lsn"], "full")
 
 
 def every_full(candidates: DataFrame) -> DataFrame:
@@ -101,17 +107,14 @@ def every_full(candidates: DataFrame) -> DataFrame:
     )
 
 
-def choose_differentials(esets: DataFrame, fulls: DataFrame) -> DataFrame:
-    """Per chain, the latest eligible differential taken on top of the chosen full."""
-    diffs = esets.filter(F.col("type") == "I").alias("d")
-    f = fulls.alias("f")
-    joined = diffs.join(
-        f,
-        (F.col("d.server_name") == F.col("f.server_name"))
-        & (F.col("d.database_name") == F.col("f.database_name"))
-        & (F.col("d.database_backup_lsn") == F.col("f.full_checkpoint_lsn")),
-    ).select(F.col("f.chain"), *[F.col(f"d.{c}") for c in ("server_name", "database_name", "backup_set_id", "backup_finish_date", "last_lsn")])
-    return _latest(joined, CHAIN_KEY, ["last_lsn"], "diff")
+def choose_differentials(esets: DataFrame, fulls: DataFrame, allowed: Column | None = None) -> DataFrame:
+    """Per chain, the latest eligible differential taken on top of the chosen full.
+
+    ``allowed`` limits them by their set's columns and those of ``fulls``.
+    """
+    diffs = esets.filter(F.col("type") == "I").select(*DB, "backup_set_id", "backup_finish_date", "last_lsn", F.col("database_backup_lsn").alias("full_checkpoint_lsn"))
+    joined = diffs.join(fulls, [*DB, "full_checkpoint_lsn"])
+    return _latest(joined if allowed is None else joined.filter(allowed), CHAIN_KEY, ["last_lsn"], "diff")
 
 
 def bases(fulls: DataFrame, diffs: DataFrame) -> DataFrame:
@@ -214,23 +217,27 @@ def chain_log_sets(esets: DataFrame, follow_empty: bool = False) -> DataFrame:
 class Chains:
     """Every step of restore planning for a set of chains.
 
-    ``efiles`` are eligible files (wide form); ``fulls`` the chosen fulls.
-    The per-chain picks (full, differential, base, first log, seed) are one
-    small row per chain, written once and reused by every later step.
+    ``esets`` are eligible sets, ``media`` the backup files, ``fulls`` the
+    chosen fulls.  The per-chain picks (full, differential, base, first log,
+    seed) are one small row per chain, written once and reused by every later
+    step.  ``diffs`` are the chosen differentials, by default
+    the latest of each full; ``carry`` names set columns that ``log_levels`` keeps.
     """
 
     def __init__(
         self,
-        efiles: DataFrame,
         esets: DataFrame,
+        media: DataFrame,
         fulls: DataFrame,
-        graph: LogGraph | None = None,
         follow_empty: bool = False,
         many_per_database: bool = False,
+        diffs: DataFrame | None = None,
+        carry: tuple[str, ...] = (),
     ):
-        self.efiles = efiles
         self.esets = esets
-        diffs = choose_differentials(esets, fulls)
+        self.media = media
+        if diffs is None:
+            diffs = choose_differentials(esets, fulls)
         base = materialize(bases(fulls, diffs)) if many_per_database else bases(fulls, diffs)
         firsts = choose_first_logs(esets, base, many_per_database)
         picks = base.join(fulls.select(*CHAIN_KEY, "full_last_lsn", "full_checkpoint_lsn"), CHAIN_KEY).join(firsts, CHAIN_KEY, "left")
@@ -242,11 +249,13 @@ class Chains:
             *CHAIN_KEY, "first_log_set_id", "first_log_last_lsn"
         )
         self.seeds = self.picks.select(*CHAIN_KEY, "first_log_set_id", F.col("first_log_last_lsn").alias("seed_lsn"))
-        self.graph = graph if graph is not None else LogGraph(chain_log_sets(esets, follow_empty))
-        levels = self.graph.levels(self.seeds.select(*CHAIN_KEY, "seed_lsn"))
+        # Links lead to higher LSNs only: logs before a database's first seed are in no chain.
+        lowest = self.seeds.groupBy(*DB).agg(F.min("seed_lsn").alias("_lowest"))
+        logs = chain_log_sets(esets, follow_empty).join(lowest, DB).filter("first_lsn >= _lowest").drop("_lowest")
+        levels = LogRuns(logs, carry).levels(self.seeds.select(*CHAIN_KEY, "seed_lsn"))
         # An empty first log starts where it ends, so it would follow itself.
         followed = levels.join(self.first_logs.select(*CHAIN_KEY, "first_log_set_id"), CHAIN_KEY)
-        self.log_levels = materialize(followed.filter("backup_set_id != first_log_set_id").drop("first_log_set_id"))
+        self.log_levels = followed.filter("backup_set_id != first_log_set_id").drop("first_log_set_id")
 
     def plan_sets(self) -> DataFrame:
         """(chain, server, database, backup_set_id, stage, log_level) for every set in a plan."""
@@ -266,10 +275,27 @@ class Chains:
 
     def assembled(self) -> DataFrame:
         """Plan files with ``file_no`` (per chain) and ``restore_order`` (per chain and stripe)."""
-        files = self.plan_sets().join(self.efiles.drop(*DB), "backup_set_id")
-        order = [F.col(c).asc_nulls_first() for c in ("stage", "log_level", "backup_set_id", "family_sequence_number", "mirror", "physical_device_name")]
-        numbered = number_rows(files, CHAIN_KEY, order, {"file_no": [], "restore_order": ["family_sequence_number"]})
-        return numbered.withColumns({c: F.col(c).cast("int") for c in ("file_no", "restore_order")})
+        return number_files(self.files_of(self.plan_sets()))
+
+    def files_of(self, plan_sets: DataFrame) -> DataFrame:
+        """Usable files of the sets of a plan."""
+        return files_of_sets(plan_sets, self.esets, self.media)
+
+
+def files_of_sets(picked: DataFrame, esets: DataFrame, media: DataFrame) -> DataFrame:
+    """Rows of ``picked`` (with a backup_set_id) with the set's other columns, once per usable file.
+
+    Copies of file rows are removed after the join, when few rows are left.
+    """
+    known = [c for c in esets.columns if c == "backup_set_id" or c not in picked.columns]
+    return with_files(picked.join(esets.select(*known), "backup_set_id"), media).distinct()
+
+
+def number_files(files: DataFrame) -> DataFrame:
+    """Number plan files per chain (``file_no``) and per chain and stripe (``restore_order``)."""
+    order = [F.col(c).asc_nulls_first() for c in ("stage", "log_level", "backup_set_id", "family_sequence_number", "mirror", "physical_device_name")]
+    numbered = number_rows(files, CHAIN_KEY, order, {"file_no": [], "restore_order": ["family_sequence_number"]})
+    return numbered.withColumns({c: F.col(c).cast("int") for c in ("file_no", "restore_order")})
 
 
 def plan_columns(assembled: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -6,12 +6,14 @@ one task, and one database may hold a large share of a fleet's history.  These
 helpers range-partition the whole sort order instead, so a large group spans
 many slices; each slice is scanned with ordinary windows, and a small summary
 per (slice, group) carries counts, last rows or maxima from earlier slices.
-The summary has at most one row per slice and group, so it stays small.
+Only groups that lie in several slices need one, and a slice shares at most
+two groups with its neighbours, so the summaries are small enough to broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +27,6 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def _same(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in names:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def slice_by_order(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column]) -> DataFrame:
     """Range-partition ``df`` on (group, order) and tag each row with its slice number.
 
@@ -43,11 +38,22 @@ def slice_by_order(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     return materialize(df.repartitionByRange(n, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def _attach(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    s = summary.alias("_summary")
-    joined = sliced.join(s, _same(sliced, s, [SLICE, *keys]), "left")
-    keep = [sliced[c] for c in sliced.columns] + [s[c] for c in summary.columns if c not in (SLICE, *keys)]
-    return joined.select(keep)
+def carried(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of a (slice, group) summary whose group lies in several slices: the only ones that earlier slices add to.
+
+    A slice shares at most two groups with its neighbours, so these are at most
+    two rows per slice (times the values of further keys in those groups).
+    """
+    parts = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    return summary.withColumn("_parts", parts).filter("_parts > 1").drop("_parts")
+
+
+def attach_carried(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a :func:`carried` summary to the rows of its slices and groups; NULL for all others."""
+    by = [SLICE, *keys]
+    s = F.broadcast(summary.withColumnsRenamed({c: f"_of_{c}" for c in by}))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by])
+    return sliced.join(s, same, "left").drop(*[f"_of_{c}" for c in by])
 
 
 def number_rows(
@@ -71,8 +77,9 @@ def number_rows(
         counts = sliced.groupBy(SLICE, *keys).agg(F.count(F.lit(1)).alias("_rows"))
         before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select(SLICE, *keys, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias(f"_offset_{name}"))
-        out = _attach(out, offsets, keys)
-        out = out.withColumn(name, F.col(local) + F.col(f"_offset_{name}")).drop(local, f"_offset_{name}")
+        # Groups of further keys share slices only where their outer group does.
+        out = attach_carried(out, carried(offsets, keys), keys)
+        out = out.withColumn(name, F.col(local) + F.coalesce(F.col(f"_offset_{name}"), F.lit(0).cast("long"))).drop(local, f"_offset_{name}")
     return out.drop(SLICE)
 
 
@@ -98,7 +105,7 @@ def previous_row(
     summary = sliced.groupBy(SLICE, *group_cols).agg(last.alias("_last"))
     earlier = Window.partitionBy(*group_cols).orderBy(SLICE)
     summary = summary.select(SLICE, *group_cols, F.lag("_last").over(earlier).alias("_carry"))
-    out = _attach(out, summary, group_cols)
+    out = attach_carried(out, carried(summary, group_cols), group_cols)
     for c in carry_cols:
         out = out.withColumn(prefix + c, F.when(F.col("_pos") == 1, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")))
     return out.drop("_pos", "_carry", SLICE, *[f"_lag_{c}" for c in carry_cols])
@@ -119,5 +126,5 @@ def running_max_before(
     summary = sliced.groupBy(SLICE, *group_cols).agg(F.max(value_col).alias("_slice_max"))
     earlier = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(SLICE, *group_cols, F.max("_slice_max").over(earlier).alias("_carry_max"))
-    out = _attach(out, summary, group_cols)
+    out = attach_carried(out, carried(summary, group_cols), group_cols)
     return out.withColumn(name, F.greatest("_local_max", "_carry_max")).drop("_local_max", "_carry_max", SLICE)

@@ -102,10 +102,12 @@ def restore_script(plan: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
     Within a section lines follow restore_order, then file_no.  ``keys`` are
     extra columns identifying a plan (e.g. a request id) beyond the database.
+    A column ``log_option``, if there is one, is appended to log restores.
     """
     keys = keys or []
     group = [*keys, "server_name", "database_name"]
-    typed = plan.select(*group, "file_no", "restore_order", "restore_type", "physical_file_name")
+    option = F.coalesce("log_option", F.lit("")) if "log_option" in plan.columns else F.lit("")
+    typed = plan.select(*group, "file_no", "restore_order", "restore_type", "physical_file_name", option.alias("log_option"))
     body = typed.filter(F.col("restore_type").isin("Database", "Log")).select(
         *group,
         F.when(F.col("restore_type") == "Database", F.lit(SECTION_DATABASE)).otherwise(F.lit(SECTION_LOG)).alias("section"),
@@ -113,7 +115,7 @@ def restore_script(plan: DataFrame, keys: list[str] | None = None) -> DataFrame:
         "file_no",
         F.when(
             F.col("restore_type") == "Database", database_statement(F.col("database_name"), F.col("physical_file_name"))
-        ).otherwise(log_statement(F.col("database_name"), F.col("physical_file_name"))).alias("statement"),
+        ).otherwise(F.concat(log_statement(F.col("database_name"), F.col("physical_file_name")), "log_option")).alias("statement"),
     )
     tail = typed.select(*group).distinct().select(
         *group, F.lit(SECTION_RECOVERY).alias("section"), F.lit(0).alias("restore_order"), F.lit(0).alias("file_no"), recovery_line(F.col("database_name")).alias("statement")

@@ -31,10 +31,11 @@ def _plan_facts(chains: Chains) -> DataFrame:
     The set holding the highest file_no is the greatest (stage, log_level,
     backup_set_id), so no numbering is needed.
     """
-    ps = chains.plan_sets()
-    facts = ps.join(chains.esets.select("backup_set_id", "type", "last_lsn", "backup_finish_date", "backup_size"), "backup_set_id")
-    files = chains.efiles.groupBy("backup_set_id").agg(F.count(F.lit(1)).alias("_files"))
-    facts = facts.join(files, "backup_set_id")
+    facts = (
+        chains.files_of(chains.plan_sets())
+        .groupBy(*CHAIN_KEY, "stage", "log_level", "backup_set_id", "type", "last_lsn", "backup_finish_date", "backup_size")
+        .agg(F.count(F.lit(1)).alias("_files"))
+    )
     last = F.max(F.struct("stage", "log_level", "backup_set_id", "last_lsn", "backup_finish_date"))
     return facts.groupBy(*CHAIN_KEY).agg(
         last.alias("_last"),
@@ -175,7 +176,7 @@ def restore_points_per_full(sets: DataFrame, media: DataFrame) -> DataFrame:
 
 def databases_without_full(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Named databases of the history that have no restore plan (no usable full)."""
-    p = RestorePlanner(sets, media)
+    p = RestorePlanner(sets, media, reuse=False)
     with_plan = p.fulls().select(*DB)
     named = distinct_copies(sets, "backup_sets", ["backup_set_id", *DB, "backup_finish_date"]).filter(F.col("database_name").isNotNull())
     stats = named.groupBy(*DB).agg(F.count(F.lit(1)).alias("sets"), F.max("backup_finish_date").alias("last_finish"))

@@ -142,3 +142,31 @@ stretches AS (
 SELECT server_name, database_name, gap_start, gap_end, date_sub('second', gap_start, gap_end) AS gap_seconds, still_open
 FROM stretches WHERE gap_end > gap_start + INTERVAL 1 HOUR
 """
+
+# Backup files that no restore to a point in the 16 days before 2026-01-01 needs.
+DELETABLE_BACKUP_FILES = """
+WITH s AS (SELECT DISTINCT * FROM backup_sets), m AS (SELECT DISTINCT * FROM media_families),
+anchor AS (
+  SELECT server_name, database_name, last_lsn, backup_finish_date FROM s
+  WHERE type = 'D' AND is_copy_only = false AND database_name IS NOT NULL AND last_lsn IS NOT NULL
+    AND backup_start_date IS NOT NULL AND backup_finish_date <= TIMESTAMP '2025-12-16'
+    AND last_family_number - first_family_number + 1 = (
+      SELECT count(DISTINCT family_sequence_number) FROM m
+      WHERE m.media_set_id = s.media_set_id AND family_sequence_number BETWEEN s.first_family_number AND s.last_family_number
+        AND upper(rtrim(physical_device_name)) NOT IN ('NUL', 'NUL:'))
+  QUALIFY row_number() OVER (PARTITION BY server_name, database_name ORDER BY backup_finish_date DESC, backup_set_id) = 1
+),
+rated AS (
+  SELECT s.*, coalesce(s.last_lsn < a.last_lsn AND s.backup_finish_date < a.backup_finish_date, false) AS superseded
+  FROM s LEFT JOIN anchor a ON a.server_name = s.server_name AND a.database_name = s.database_name
+),
+files AS (
+  SELECT m.media_set_id, m.family_sequence_number, m.mirror, m.physical_device_name, m.device_type,
+         coalesce(bool_and(r.superseded), false) AS free, arg_max(r.server_name, r.backup_set_id) AS server_name
+  FROM m LEFT JOIN rated r ON r.media_set_id = m.media_set_id AND m.family_sequence_number BETWEEN r.first_family_number AND r.last_family_number
+  GROUP BY ALL
+)
+SELECT media_set_id, family_sequence_number, mirror, server_name, physical_device_name, device_type
+FROM files WHERE free AND upper(rtrim(physical_device_name)) NOT IN ('NUL', 'NUL:')
+  AND lower(physical_device_name) NOT IN (SELECT lower(physical_device_name) FROM files WHERE NOT free)
+"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainward.functions import trimmed_name
-from chainward.operators.chain import _latest, full_candidates, plan_columns
-from chainward.operators.loggraph import CHAIN_KEY
+from chainward.operators.chain import choose_latest_fulls, full_candidates, plan_columns
+from chainward.operators.loggraph import DB
 from chainward.operators.script import restore_script
 from chainward.plans.restore import RestorePlanner
 from chainward.session import materialize
@@ -18,39 +18,31 @@ PLAN_MODES = (1, 3)
 SCRIPT_MODES = (2, 3)
 
 
-def _request_fulls(planner: RestorePlanner, requests: DataFrame) -> DataFrame:
-    """Per request, the latest eligible full of the named database under the request's own bound.
+def named_databases(sets: DataFrame, asked: DataFrame) -> DataFrame:
+    """``asked`` (request_id, server_name, database_name, ...) with the catalog's spelling of the database, NULL if it has none.
 
-    Database names match with case significant and trailing blanks ignored; the
-    catalog's spelling is kept.  If several databases match, the one named
-    exactly as asked is taken, else the first by name: one plan per request.
+    The database is the one named exactly as asked; failing that, the one with
+    the shortest name that differs only in trailing blanks.
     """
-    fulls = full_candidates(planner.esets).alias("f")
-    r = requests.select("request_id", "server_name", "database_name", "max_full_date").alias("r")
-    joined = fulls.join(
-        r,
-        (F.col("f.server_name") == F.col("r.server_name"))
-        & (trimmed_name(F.col("f.database_name")) == trimmed_name(F.col("r.database_name")))
-        & (F.col("r.max_full_date").isNull() | (F.to_date(F.col("f.backup_start_date")) <= F.col("r.max_full_date"))),
-    ).select(
-        F.col("r.request_id").alias("chain"),
-        F.col("f.server_name"),
-        F.col("f.database_name"),
-        F.col("f.backup_set_id"),
-        F.col("f.backup_finish_date"),
-        F.col("f.last_lsn"),
-        F.col("f.checkpoint_lsn"),
-    )
-    latest = _latest(joined, CHAIN_KEY, ["last_lsn", "checkpoint_lsn"], "full")
-    asked = requests.select(F.col("request_id").alias("chain"), F.col("database_name").alias("_asked"))
-    best = Window.partitionBy("chain").orderBy(F.when(F.col("database_name") == F.col("_asked"), 0).otherwise(1), "database_name")
-    return latest.join(asked, "chain").withColumn("_nth", F.row_number().over(best)).filter("_nth = 1").drop("_asked", "_nth")
+    known = sets.select(*DB).filter("database_name IS NOT NULL").distinct().select(F.col("server_name").alias("_server"), F.col("database_name").alias("_name"))
+    same = (F.col("server_name") == F.col("_server")) & (trimmed_name("database_name") == trimmed_name("_name"))
+    rank = F.struct((F.col("database_name") != F.col("_name")).alias("differs"), F.length("_name").alias("length"), F.col("_name").alias("name"))
+    best = asked.select("request_id", *DB).join(known, same).groupBy("request_id").agg(F.min(rank).alias("_best"))
+    return asked.join(best, "request_id", "left").withColumn("database_name", F.col("_best.name")).drop("_best")
+
+
+def _request_fulls(planner: RestorePlanner, asked: DataFrame) -> DataFrame:
+    """Per request, the latest eligible full of its database under the request's own bound."""
+    bound = F.col("max_full_date").isNull() | (F.to_date("backup_start_date") <= F.col("max_full_date"))
+    r = asked.select(F.col("request_id").alias("chain"), *DB, "max_full_date")
+    return choose_latest_fulls(full_candidates(planner.esets).join(r, DB).filter(bound))
 
 
 def requested_plans(sets: DataFrame, media: DataFrame, requests: DataFrame) -> DataFrame:
     """One restore plan per request row, keyed by request_id; file_no counts within the request."""
-    planner = RestorePlanner(sets, media)
-    assembled = planner.chains(_request_fulls(planner, requests), many_per_database=True).assembled()
+    asked = materialize(named_databases(sets, requests).filter("database_name IS NOT NULL"))
+    planner = RestorePlanner(sets, media, asked)
+    assembled = planner.chains(_request_fulls(planner, asked), many_per_database=True).assembled()
     return plan_columns(assembled.withColumnRenamed("chain", "request_id"), ["request_id"])
 
 

@@ -13,20 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainward.operators.catalog import BACKUP_FILE_COLUMNS, eligible_sets, set_files, usable_files
+from chainward.operators.catalog import BACKUP_FILE_COLUMNS, eligible_files, eligible_sets
 from chainward.operators.chain import (
     PICKED_COLUMNS,
     Chains,
     bases,
-    chain_log_sets,
     choose_differentials,
     choose_first_logs,
     choose_fulls,
+    files_of_sets,
     full_candidates,
     plan_columns,
     seeds,
 )
-from chainward.operators.loggraph import DB, LogGraph
+from chainward.operators.loggraph import DB
 from chainward.session import materialize
 
 # Default bound of the as-of plans: fulls started on or before this date.
@@ -34,46 +34,43 @@ DEFAULT_MAX_FULL_DATE = dt.date(2025, 12, 1)
 
 
 class RestorePlanner:
-    """Eligible files and sets of a catalog, computed once and reused."""
+    """Eligible sets of a catalog, computed once and reused; their files are joined where a result needs them."""
 
     def __init__(self, sets: DataFrame, media: DataFrame, databases: DataFrame | None = None, reuse: bool = True):
-        """``reuse`` writes eligible files and sets once for the many steps of a plan;
-        reports that read them once leave them as plain transformations."""
+        """``reuse`` writes the eligible sets once for the many steps of a plan;
+        results that read them once or twice leave them as plain transformations."""
         self.sets = sets
         self.media = media
-        files = usable_files(set_files(sets, media), databases)
-        self.efiles = materialize(files) if reuse else files
-        self.esets = materialize(eligible_sets(self.efiles)) if reuse else eligible_sets(self.efiles)
-        self._graph = None
-
-    def graph(self, follow_empty: bool = False):
-        if follow_empty:
-            return LogGraph(chain_log_sets(self.esets, follow_empty=True))
-        if self._graph is None:
-            self._graph = LogGraph(chain_log_sets(self.esets))
-        return self._graph
+        self.databases = databases
+        found = eligible_sets(sets, media, databases)
+        self.esets = materialize(found) if reuse else found
+
+    @property
+    def efiles(self) -> DataFrame:
+        """Eligible files with their set's columns."""
+        return eligible_files(self.sets, self.media, self.databases)
 
     def fulls(self, max_full_date: dt.date | None = None, require_start: bool = True) -> DataFrame:
         return choose_fulls(full_candidates(self.esets, max_full_date, require_start))
 
     def chains(self, fulls: DataFrame, follow_empty: bool = False, many_per_database: bool = False) -> Chains:
-        return Chains(self.efiles, self.esets, fulls, self.graph(follow_empty), follow_empty, many_per_database)
+        return Chains(self.esets, self.media, fulls, follow_empty, many_per_database)
 
     def files_of(self, picked: DataFrame, set_col: str) -> DataFrame:
         """Eligible files of the sets named in ``picked[set_col]``."""
         ids = picked.select(F.col(set_col).alias("backup_set_id")).distinct()
-        return self.efiles.join(ids, "backup_set_id", "left_semi").select(*PICKED_COLUMNS)
+        return files_of_sets(ids, self.esets, self.media).select(*PICKED_COLUMNS)
 
 
 def latest_full(sets: DataFrame, media: DataFrame) -> DataFrame:
     """Files of each database's most recent eligible full backup (NULL start allowed)."""
-    p = RestorePlanner(sets, media)
+    p = RestorePlanner(sets, media, reuse=False)
     return p.files_of(p.fulls(require_start=False), "full_set_id")
 
 
 def latest_full_as_of(sets: DataFrame, media: DataFrame, max_full_date: dt.date | None = DEFAULT_MAX_FULL_DATE) -> DataFrame:
     """Files of each database's latest eligible full started on or before ``max_full_date``."""
-    p = RestorePlanner(sets, media)
+    p = RestorePlanner(sets, media, reuse=False)
     return p.files_of(p.fulls(max_full_date), "full_set_id")
 
 
@@ -160,13 +157,12 @@ def restore_chain_legacy(sets: DataFrame, media: DataFrame) -> DataFrame:
 
 
 def write_keyed(table: DataFrame, path: str, keys: list[str], order: list[str]) -> DataFrame:
-    """Write a result clustered by ``keys`` (each key's rows together, in ``order``) to a new folder.
+    """Write a numbered result to a new folder, each key's rows together and in ``order``; returns the written table.
 
-    Readers then find one database's rows in neighbouring files; a large
-    database spans several, so no task writes it alone.  The folder must not
-    exist, so nothing is overwritten.  Returns the written table.
+    Numbering has dealt the rows to slices by key and order already, so they
+    are only sorted within their slice: a large database spans several files,
+    and no task writes it alone.  The folder must not exist, so nothing is
+    overwritten.
     """
-    spark = table.sparkSession
-    clustered = table.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    clustered.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    table.sortWithinPartitions(*keys, *order).write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.parquet(path)

@@ -282,7 +282,7 @@ diff_pick AS (
                             ORDER BY d.backup_finish_date DESC NULLS LAST, d.backup_set_id) AS rn
   FROM sets d JOIN fulls f ON d.server_name = f.server_name AND d.database_name = f.database_name
    AND d.database_backup_lsn = f.checkpoint_lsn
-  WHERE d.type = 'I'
+  WHERE d.type = 'I' {diff_bound}
 ),
 diffs AS (SELECT * FROM diff_pick WHERE rn = 1),
 base AS (
@@ -342,16 +342,45 @@ RESTORE_CHAIN_REQUESTED = KEYED_CHAIN_STEPS.format(
     chain_keys="SELECT request_id AS chain, server_name, database_name, max_full_date FROM restore_requests",
     full_match="rtrim(s.server_name) = rtrim(k.server_name) AND rtrim(s.database_name) = rtrim(k.database_name)",
     full_bound="AND (k.max_full_date IS NULL OR CAST(s.backup_start_date AS DATE) <= k.max_full_date)",
+    diff_bound="",
 ) + """
 SELECT chain AS request_id, server_name, database_name, file_no, restore_order, restore_type, device_type,
        physical_file_name, backup_set_id
 FROM plan
 """
 
+# A set is complete by the stop, an LSN or else a time.
+_COMPLETE = "CASE WHEN {stop}.stop_lsn IS NOT NULL THEN {set}.last_lsn <= {stop}.stop_lsn ELSE {set}.backup_finish_date <= {stop}.stop_time END"
+
+RESTORE_POINT_IN_TIME = KEYED_CHAIN_STEPS.format(
+    chain_keys="""
+  SELECT r.request_id AS chain, r.server_name, r.max_full_date, t.stop_lsn, t.stop_time,
+         (SELECT arg_min(n.database_name, (n.database_name != r.database_name, length(n.database_name))) FROM (SELECT DISTINCT server_name, database_name FROM backup_sets) n
+          WHERE n.server_name = r.server_name AND rtrim(n.database_name) = rtrim(r.database_name)) AS database_name
+  FROM restore_requests r JOIN restore_stops t ON t.request_id = r.request_id""",
+    full_match="s.server_name = k.server_name AND s.database_name = k.database_name",
+    full_bound=f"AND (k.max_full_date IS NULL OR CAST(s.backup_start_date AS DATE) <= k.max_full_date) AND {_COMPLETE.format(stop='k', set='s')}",
+    diff_bound=f"AND EXISTS (SELECT 1 FROM chain_keys k WHERE k.chain = f.chain AND {_COMPLETE.format(stop='k', set='d')})",
+) + """
+, covering AS (
+  SELECT p.chain, p.backup_set_id, min(p.file_no) AS file_no
+  FROM plan p JOIN sets s ON s.backup_set_id = p.backup_set_id JOIN chain_keys k ON k.chain = p.chain
+  WHERE p.restore_type = 'Log'
+    AND CASE WHEN k.stop_lsn IS NOT NULL THEN k.stop_lsn BETWEEN s.first_lsn AND s.last_lsn ELSE s.backup_start_date >= k.stop_time END
+  GROUP BY ALL
+),
+final AS (SELECT chain, arg_min(backup_set_id, file_no) AS backup_set_id FROM covering GROUP BY chain),
+ends AS (SELECT p.chain, max(p.file_no) AS file_no FROM plan p JOIN final f ON f.chain = p.chain AND f.backup_set_id = p.backup_set_id GROUP BY ALL)
+SELECT p.chain AS request_id, p.server_name, p.database_name, p.file_no, p.restore_order, p.restore_type, p.device_type,
+       p.physical_file_name, p.backup_set_id, p.backup_set_id = f.backup_set_id AS covers_stop
+FROM plan p JOIN final f ON f.chain = p.chain JOIN ends e ON e.chain = p.chain AND p.file_no <= e.file_no
+"""
+
 RESTORE_POINTS_PER_FULL = KEYED_CHAIN_STEPS.format(
     chain_keys="SELECT backup_set_id AS chain, server_name, database_name FROM sets WHERE type = 'D' AND backup_start_date IS NOT NULL",
     full_match="s.backup_set_id = k.chain",
     full_bound="",
+    diff_bound="",
 ) + """
 , ends AS (
   SELECT chain, server_name, database_name, last_lsn, backup_finish_date,
@@ -369,6 +398,7 @@ RESTORE_REPORT = KEYED_CHAIN_STEPS.format(
     chain_keys="SELECT request_id AS chain, server_name, database_name, max_full_date FROM restore_requests WHERE output_mode IN (2, 3)",
     full_match="rtrim(s.server_name) = rtrim(k.server_name) AND rtrim(s.database_name) = rtrim(k.database_name)",
     full_bound="AND (k.max_full_date IS NULL OR CAST(s.backup_start_date AS DATE) <= k.max_full_date)",
+    diff_bound="",
 ) + f"""
 , lines AS (
   SELECT chain, server_name, database_name, file_no, restore_order,

@@ -81,6 +81,14 @@ PATH_REWRITES = T.StructType(
     ]
 )
 
+RESTORE_STOPS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("stop_lsn", T.DecimalType(25, 0)),
+        T.StructField("stop_time", T.TimestampNTZType()),
+    ]
+)
+
 PURGE_CALLS = T.StructType(
     [
         T.StructField("call_id", T.IntegerType()),
@@ -96,6 +104,7 @@ TABLES = {
     "media_families": MEDIA_FAMILIES,
     "perf_counter_samples": PERF_COUNTER_SAMPLES,
     "restore_requests": RESTORE_REQUESTS,
+    "restore_stops": RESTORE_STOPS,
     "path_rewrites": PATH_REWRITES,
     "purge_calls": PURGE_CALLS,
 }

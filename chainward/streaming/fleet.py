@@ -102,17 +102,17 @@ def plan_derivation(sets: DataFrame, media: DataFrame, touched: DataFrame) -> Da
 
 
 def freshness_derivation(sets: DataFrame, media: DataFrame, touched: DataFrame) -> DataFrame:
-    from chainward.operators.catalog import eligible_files, eligible_sets
+    from chainward.operators.catalog import eligible_sets
     from chainward.plans.reports import freshness_of
 
-    return freshness_of(eligible_sets(eligible_files(sets, media, touched)))
+    return freshness_of(eligible_sets(sets, media, touched))
 
 
 def breaks_derivation(sets: DataFrame, media: DataFrame, touched: DataFrame) -> DataFrame:
-    from chainward.operators.catalog import eligible_files, eligible_sets
+    from chainward.operators.catalog import eligible_sets
     from chainward.plans.reports import breaks_of
 
-    esets = eligible_sets(eligible_files(sets, media, touched))
+    esets = eligible_sets(sets, media, touched)
     logs = esets.filter((F.col("type") == "L") & (F.col("first_lsn") < F.col("last_lsn")))
     return breaks_of(logs.select(*DB, "backup_set_id", "first_lsn", "last_lsn"))
 

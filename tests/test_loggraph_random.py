@@ -8,8 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from chainward.operators import ordered
+from chainward.operators import logruns, ordered
 from chainward.operators.loggraph import LogGraph
+from chainward.operators.logruns import LogRuns
 
 
 def brute_levels(logs, seed):
@@ -58,9 +59,11 @@ def random_history(rng: random.Random, base_id: int):
     return logs
 
 
+@pytest.mark.parametrize("search", [LogRuns, LogGraph])
 @pytest.mark.parametrize("slices", [1, 8, 300])
-def test_walk_matches_breadth_first_search(spark, slices, monkeypatch):
+def test_levels_match_breadth_first_search(spark, slices, search, monkeypatch):
     monkeypatch.setattr(ordered, "slice_count", lambda _: slices)
+    monkeypatch.setattr(logruns, "slice_count", lambda _: slices)
     rng = random.Random(7)
     rows, seeds, expected = [], [], {}
     for db in range(150):
@@ -75,7 +78,7 @@ def test_walk_matches_breadth_first_search(spark, slices, monkeypatch):
     schema = "server_name string, database_name string, backup_set_id bigint, first_lsn decimal(25,0), last_lsn decimal(25,0), database_backup_lsn decimal(25,0)"
     log_sets = spark.createDataFrame(rows, schema).filter("first_lsn < last_lsn")
     seed_df = spark.createDataFrame(seeds, "chain bigint, server_name string, database_name string, seed_lsn decimal(25,0)")
-    got = {(r["database_name"], r["backup_set_id"]): r["log_level"] for r in LogGraph(log_sets).levels(seed_df).collect()}
+    got = {(r["database_name"], r["backup_set_id"]): r["log_level"] for r in search(log_sets).levels(seed_df).collect()}
     assert got == expected
 
 

@@ -12,6 +12,7 @@ CASES = {
     "restore_chain": restore_sql.RESTORE_CHAIN,
     "restore_chain_as_of": restore_sql.RESTORE_CHAIN_AS_OF,
     "restore_chain_requested": restore_sql.RESTORE_CHAIN_REQUESTED,
+    "restore_point_in_time": restore_sql.RESTORE_POINT_IN_TIME,
     "restore_points_per_full": restore_sql.RESTORE_POINTS_PER_FULL,
     "restore_report": restore_sql.RESTORE_REPORT,
     "restore_chain_legacy": restore_sql.RESTORE_CHAIN_LEGACY,
@@ -37,6 +38,7 @@ CASES = {
     "chain_break_report": restore_sql.CHAIN_BREAK_REPORT,
     "databases_without_full": restore_sql.DATABASES_WITHOUT_FULL,
     "backup_freshness": reports_sql.BACKUP_FRESHNESS,
+    "deletable_backup_files": reports_sql.DELETABLE_BACKUP_FILES,
     "ineligible_backups": reports_sql.INELIGIBLE_BACKUPS,
     "missing_stripes": reports_sql.MISSING_STRIPES,
     "orphan_media": reports_sql.ORPHAN_MEDIA,
@@ -81,7 +83,7 @@ def test_matches_reference_sql(spark, name, scale):
     assert normal(got.collect()) == normal(want)
 
 
-@pytest.mark.parametrize("name", ["latest_full_as_of", "restore_chain_as_of", "purge_backup_history"])
+@pytest.mark.parametrize("name", ["latest_full_as_of", "restore_chain_as_of", "purge_backup_history", "restore_point_in_time", "deletable_backup_files"])
 def test_date_bounds_on_a_long_history(spark, name):
     """The smaller tables begin after these bounds, so only the largest can tell right from wrong."""
     folder = data_dir("sf0.1")
