@@ -165,4 +165,4 @@ def write_keyed(table: DataFrame, path: str, keys: list[str], order: list[str])
     overwritten.
     """
     table.sortWithinPartitions(*keys, *order).write.mode("errorifexists").parquet(path)
-    return table.sparkSession.read.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

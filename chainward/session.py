@@ -65,7 +65,8 @@ def materialize(df: DataFrame) -> DataFrame:
     scope = getattr(_written, "paths", None)
     if scope is not None:
         scope.append(path)
-    return spark.read.parquet(path)
+    # With its schema given, Spark needs no job to find it.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def slice_count(spark: SparkSession) -> int:
