@@ -11,12 +11,13 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainward.functions import decode_seconds_since_2000
 from chainward.operators.retention import Purge, PurgeCall, effective_cutoff, nth_smallest, seconds_since_2000
@@ -81,13 +82,18 @@ def run_purge(purge: Purge, out_dir: str) -> DataFrame:
     return purge.count_frame()
 
 
+#: Batches that one Spark job of a restartable purge writes.
+BATCHES_PER_JOB = 250
+
+
 class RestartablePurge:
     """A purge call committed batch by batch, resumable after a stop.
 
     The first run records the call's plan (bounds, budget and the id range of
-    every batch) under ``out_dir/_plan``.  Each batch is then written as its own
-    Spark job to ``removed/batch_no=<n>/attempt=<id>``; the job's commit marker
-    makes the batch durable.  A restart reads the recorded plan, never
+    every batch) under ``out_dir/_plan``.  A Spark job then writes many batches
+    to a folder of its own, from where each is moved to
+    ``removed/batch_no=<n>``: the move commits the batch.  It must be atomic,
+    as it is on local disks and HDFS.  A restart reads the recorded plan, never
     recomputes it, skips committed batches and goes on.  Survivors are written
     once every batch is committed.
     """
@@ -113,58 +119,73 @@ class RestartablePurge:
         self.spark.createDataFrame([(json.dumps(plan),)], "value string").coalesce(1).write.mode("errorifexists").text(plan_dir)
         return plan
 
-    def _committed(self, batch_no: int) -> str | None:
-        fs, p = _jvm_fs(self.spark, f"{self.out_dir}/removed/batch_no={batch_no}")
-        if not fs.exists(p):
-            return None
-        for status in fs.listStatus(p):
-            attempt = status.getPath().toString()
-            if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{attempt}/_SUCCESS")):
-                return attempt
-        return None
-
-    def removed_paths(self, plan: dict) -> list[str]:
-        return [self._committed(b["batch_no"]) for b in plan["batches"]]
+    def _committed(self) -> set[int]:
+        """Numbers of the batches that have been moved to their place."""
+        fs, folder = _jvm_fs(self.spark, f"{self.out_dir}/removed")
+        if not fs.exists(folder):
+            return set()
+        return {int(f.getPath().getName().removeprefix("batch_no=")) for f in fs.listStatus(folder)}
+
+    def _rows(self, batches: list[dict]) -> DataFrame:
+        """Removed rows of neighbouring ``batches`` with their ``batch_no``.
+
+        Ids are matched to the recorded ranges by stretches as wide as the
+        widest range, so that the join is one on equal values.
+        """
+        low, high = batches[0]["lo"], batches[-1]["hi"]
+        width = max(b["hi"] - b["lo"] for b in batches) + 1
+        stretches = [(at, b["lo"], b["hi"], b["batch_no"]) for b in batches for at in range((b["lo"] - low) // width, (b["hi"] - low) // width + 1)]
+        # At most two rows for each batch of one job.
+        ranges = F.broadcast(self.spark.createDataFrame(stretches, "_at long, _lo long, _hi long, batch_no int"))
+        i = F.col(self.purge.id_col).cast("long")
+        offset = i - F.lit(low)
+        rows = self.purge.table.filter(F.col(self.purge.id_col).between(F.lit(low), F.lit(high)))
+        if self.purge.strict:
+            rows = rows.filter(self.purge.expired)
+        held = ((offset - offset % F.lit(width)) == F.col("_at") * F.lit(width)) & i.between(F.col("_lo"), F.col("_hi"))
+        return rows.join(ranges, held).drop("_at", "_lo", "_hi")
+
+    def _commit(self, batches: list[dict]) -> None:
+        """Write ``batches`` in one job, then move each to its place."""
+        attempt = f"{self.out_dir}/_written/{uuid.uuid4().hex}"
+        self._rows(batches).write.partitionBy("batch_no").parquet(attempt)
+        fs, removed = _jvm_fs(self.spark, f"{self.out_dir}/removed")
+        fs.mkdirs(removed)
+        for b in batches:
+            self._move(f"{attempt}/batch_no={b['batch_no']}", f"{self.out_dir}/removed/batch_no={b['batch_no']}")
+
+    def _move(self, written: str, place: str) -> None:
+        fs, source = _jvm_fs(self.spark, written)
+        if not fs.rename(source, _jvm_fs(self.spark, place)[1]):
+            raise RuntimeError(f"{written} could not be moved to {place}")
 
     def run(self, stop_after: int | None = None) -> int | None:
         """Commit the remaining batches (at most ``stop_after`` of them); the count once finished."""
         plan = self._plan()
         p = self.purge
-        done_now = 0
-        for b in plan["batches"]:
-            if self._committed(b["batch_no"]) is not None:
-                continue
-            if stop_after is not None and done_now >= stop_after:
-                return None
-            rows = p.table.filter(F.col(p.id_col).between(F.lit(b["lo"]), F.lit(b["hi"])))
-            if p.strict:
-                rows = rows.filter(p.expired)
-            target = f"{self.out_dir}/removed/batch_no={b['batch_no']}/attempt={uuid.uuid4().hex}"
-            rows.write.mode("errorifexists").parquet(target)
-            done_now += 1
-        if not path_exists(self.spark, f"{self.out_dir}/survivors/_SUCCESS"):
+        committed = self._committed()
+        left = [b for b in plan["batches"] if b["batch_no"] not in committed]
+        for some in batched(left[:stop_after], BATCHES_PER_JOB):
+            self._commit(list(some))
+        if stop_after is not None and stop_after < len(left):
+            return None
+        if not path_exists(self.spark, f"{self.out_dir}/survivors"):
             if plan["last"] is None:
                 survivors = p.table
             else:
                 cond = F.col(p.id_col).between(F.lit(plan["begin"]), F.lit(plan["last"]))
                 survivors = p.table.filter(~(cond & p.expired) if p.strict else ~cond)
-            survivors.write.mode("errorifexists").parquet(f"{self.out_dir}/survivors")
+            attempt = f"{self.out_dir}/_written/{uuid.uuid4().hex}"
+            survivors.write.parquet(attempt)
+            self._move(attempt, f"{self.out_dir}/survivors")
         return sum(b["rows"] for b in plan["batches"])
 
     def removed(self) -> DataFrame:
         """Committed removed rows with batch_no."""
-        plan = self._plan()
-        parts = [
-            self.spark.read.parquet(path).withColumn("batch_no", F.lit(b["batch_no"]))
-            for b, path in zip(plan["batches"], self.removed_paths(plan))
-            if path is not None
-        ]
-        if not parts:
-            return self.purge.table.limit(0).withColumn("batch_no", F.lit(None).cast("int"))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        schema = T.StructType([*self.purge.table.schema, T.StructField("batch_no", T.IntegerType())])
+        if not self._committed():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.out_dir}/removed")
 
 
 def daily_rollup(rows: DataFrame) -> DataFrame:

@@ -160,6 +160,35 @@ def test_restart_ends_as_if_never_stopped(spark, tmp_path):
     assert sorted(r["id"] for r in survivors.collect()) == list(range(61, 101))
 
 
+def test_many_batches_need_few_jobs_and_survive_any_stop(spark, tmp_path, monkeypatch):
+    table = counters(spark, ids=[7 * i + i % 5 for i in range(1, 1201)])
+    call = (8000, 1, 1000)
+    p = purge_of(table, *call)
+    want = sorted((r["id"], r["batch_no"]) for r in p.batches().collect())
+    out = str(tmp_path / "restart")
+    moved, move = [], RestartablePurge._move
+
+    def failing(self, written, place):
+        if len(moved) == 300:
+            moved.append(place)
+            raise OSError("made-up failure between two commits")
+        moved.append(place)
+        move(self, written, place)
+
+    monkeypatch.setattr(RestartablePurge, "_move", failing)
+    written = []
+    commit = RestartablePurge._commit
+    monkeypatch.setattr(RestartablePurge, "_commit", lambda self, batches: (written.append(len(batches)), commit(self, batches)))
+    with pytest.raises(OSError, match="made-up"):
+        RestartablePurge(p, out).run()
+    job = RestartablePurge(purge_of(table, *call), out)
+    assert job.removed().count() == 300
+    assert job.run() == len(want) == 1000
+    assert sorted((r["id"], r["batch_no"]) for r in job.removed().collect()) == want
+    assert len(written) <= 6
+    assert spark.read.parquet(f"{out}/survivors").count() == 200
+
+
 def test_run_purge_writes_both_sides(spark, tmp_path):
     table = counters(spark, ids=range(1, 51))
     out = str(tmp_path / "purge")
