@@ -229,21 +229,21 @@ def restore_to(
     *,
     server: str,
     database: str,
-    output: int = Scr.OUTPUT_PLAN,
+    mode: int = Scr.OUTPUT_PLAN,
     before: dt.date | None = None,
     stop_lsn: int | None = None,
     stop_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """One database restored to an LSN or a moment: its plan (output 1) or script (2); fails with the reason if there is none."""
-    if output not in (Scr.OUTPUT_PLAN, Scr.OUTPUT_SCRIPT):
-        raise ValueError(f"output must be 1 (plan) or 2 (script), not {output!r}")
+    """One database restored to an LSN or a moment: its plan (mode 1) or script (2); fails with the reason if there is none."""
+    if mode not in (Scr.OUTPUT_PLAN, Scr.OUTPUT_SCRIPT):
+        raise ValueError(f"mode must be 1 (plan) or 2 (script), not {mode!r}")
     request = spark.createDataFrame([(0, server, database, before)], "request_id long, server_name string, database_name string, max_full_date date")
     stop = spark.createDataFrame([(0, None if stop_lsn is None else Decimal(stop_lsn), stop_time)], "request_id long, stop_lsn decimal(25,0), stop_time timestamp_ntz")
     report = Sto.restore_to_stops(_sets(spark, base), _media(spark, base), request, stop)
     refused = report["refused"].first()
     if refused:
         raise LookupError(f"{server}, {database}: {refused['reason']}")
-    return report["plan" if output == Scr.OUTPUT_PLAN else "script"].drop("request_id")
+    return report["plan" if mode == Scr.OUTPUT_PLAN else "script"].drop("request_id")
 
 
 def request_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -398,10 +398,34 @@ def purge_call(
         return P.run_purge(P.counter_purge(_counters(spark, base), call), into)
 
 
-def purge_with_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """The counter purge that keeps a daily summary of what it removes; returns the summary."""
+def purge_with_rollup(
+    spark: SparkSession,
+    base: str,
+    *,
+    end: dt.datetime | None = P.COUNTER_CALL.end_date_time,
+    as_of: dt.datetime = P.COUNTER_CALL.as_of,
+    iterations: int = P.COUNTER_CALL.max_iterations,
+    batch_size: int = P.COUNTER_CALL.batch_size,
+    into: str | None = None,
+    history: str | None = None,
+) -> DataFrame:
+    """The counter purge that keeps a daily summary of what it removes; returns the summary.
+
+    ``into`` is the new folder for summary and survivors.  With ``history``, a
+    folder that successive purges share, the call is also counted there, once
+    for its arguments, and the summary of all calls so far is returned.
+    """
+    call = R.PurgeCall(end, as_of, iterations, batch_size)
     with scratch_scope(spark):
-        return P.purge_with_rollup(P.counter_purge(_counters(spark, base)), output_folder(spark, "purge-rollup"))
+        purged = P.counter_purge(_counters(spark, base), call)
+        if history is None:
+            return P.purge_with_rollup(purged, into or output_folder(spark, "purge-rollup"))
+        name = f"{end or 'all'} {as_of} {iterations} {batch_size}".replace(":", ".").replace(" ", "_")
+        summary = P.RollupHistory(spark, history)
+        summary.add(purged, name)
+        if into is None or not P.path_exists(spark, into):
+            P.purge_with_rollup(purged, into or output_folder(spark, "purge-rollup"))
+        return summary.summary()
 
 
 def purge_strict(spark: SparkSession, base: str) -> DataFrame:

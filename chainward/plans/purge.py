@@ -11,6 +11,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import accumulate, batched
 
 import numpy as np
@@ -188,9 +189,14 @@ class RestartablePurge:
         return self.spark.read.schema(schema).parquet(f"{self.out_dir}/removed")
 
 
+#: A sample; rows equal in all of these are one sample sent again.
+SAMPLE = ["timestamp", "device_id", "counter_id", "instance_name", "value"]
+ROLLUP_KEY = ["device_id", "counter_id", "instance_name", "sample_date"]
+
+
 def daily_rollup(rows: DataFrame) -> DataFrame:
     """Counter rows summed up per device, counter, object and day; a sample sent again counts once."""
-    samples = rows.select("timestamp", "device_id", "counter_id", "instance_name", "value").distinct()
+    samples = rows.select(*SAMPLE).distinct()
     value = F.when(~F.isnan("value"), F.col("value"))
     day = decode_seconds_since_2000("timestamp").cast("date").alias("sample_date")
     return samples.groupBy("device_id", "counter_id", "instance_name", day).agg(
@@ -198,6 +204,66 @@ def daily_rollup(rows: DataFrame) -> DataFrame:
     )
 
 
+class RollupHistory:
+    """One daily summary of all rows that successive purges removed, each sample counted once.
+
+    Every purge call adds a folder of its own under ``folder``, moved there in
+    one step once complete: it is the record that the call is counted, so a
+    rerun adds nothing.  A sample may have been sent again and its copy be
+    removed by a later call only.  Each folder therefore also keeps the
+    counted samples of which a copy is left in the table; there are few.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def _calls(self) -> list[str]:
+        """Folders of the counted calls, the first call first."""
+        fs, folder = _jvm_fs(self.spark, self.folder)
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(n for n in names if not n.startswith("_"))
+
+    def add(self, purge: Purge, call: str) -> bool:
+        """Count the rows that ``purge`` removes as those of ``call``; False if that call is counted already.
+
+        Call it before any row is removed.
+        """
+        done = self._calls()
+        if any(n.split("-", 1)[1] == call for n in done):
+            return False
+        attempt = f"{self.folder}/_written/{uuid.uuid4().hex}"
+        samples = purge.table.filter(purge.removed_condition()).select(*SAMPLE).distinct()
+        counted = self.spark.createDataFrame([], samples.schema)
+        if done:
+            counted = self.spark.read.schema(samples.schema).parquet(f"{self.folder}/{done[-1]}/again")
+        new = _matching(samples, counted, "left_anti")
+        new.transform(daily_rollup).write.parquet(f"{attempt}/summary")
+        # Copies have equal times, so only survivors as old as removed rows are read.
+        ends = samples.unionByName(counted).agg(F.min("timestamp").alias("low"), F.max("timestamp").alias("high")).first()
+        old = F.col("timestamp").isNull() | F.col("timestamp").between(F.lit(ends["low"]), F.lit(ends["high"]))
+        left = purge.survivors().filter(old).select(*SAMPLE)
+        _matching(counted.unionByName(new), left, "left_semi").write.parquet(f"{attempt}/again")
+        fs, source = _jvm_fs(self.spark, attempt)
+        if not fs.rename(source, _jvm_fs(self.spark, f"{self.folder}/{len(done):08d}-{call}")[1]):
+            raise RuntimeError(f"{attempt} could not be moved to {self.folder}")
+        return True
+
+    def summary(self) -> DataFrame:
+        """The merged summary, in the layout of :func:`daily_rollup`."""
+        parts = self.spark.read.parquet(*[f"{self.folder}/{n}/summary" for n in self._calls()])
+        return parts.groupBy(*ROLLUP_KEY).agg(
+            F.sum("samples").alias("samples"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), F.sum("sum_value").alias("sum_value")
+        )
+
+
+def _matching(samples: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of a sample; NULLs are equal."""
+    other = others.toDF(*[f"_{c}" for c in SAMPLE])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SAMPLE]
+    return samples.join(other, reduce(Column.__and__, same), how)
+
+
 def purge_with_rollup(purge: Purge, out_dir: str) -> DataFrame:
     """Write a daily summary of the rows a call removes, then the survivors, and return the summary.
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainward.operators.retention import Purge, PurgeCall, effective_cutoff, nth_smallest, retention_cutoff
-from chainward.plans.purge import RestartablePurge, purge_until_done, replay_schedule, run_purge
+from chainward.plans.purge import RestartablePurge, RollupHistory, daily_rollup, purge_until_done, replay_schedule, run_purge
 
 AS_OF = dt.datetime(2024, 1, 31, 12)
 
@@ -189,6 +189,23 @@ def test_many_batches_need_few_jobs_and_survive_any_stop(spark, tmp_path, monkey
     assert spark.read.parquet(f"{out}/survivors").count() == 200
 
 
+def test_summaries_of_successive_purges_count_each_sample_once(spark, tmp_path):
+    # Rows 2 and 9 are one sample sent again, as are 3 and 4; each call removes four rows.
+    times = {9: 2, 4: 3}
+    table = counters(spark, ids=range(1, 13), times=times)
+    history = RollupHistory(spark, str(tmp_path / "history"))
+    removed = []
+    for call in ("first", "second", "third"):
+        p = purge_of(table, 12, 4, 1)
+        assert history.add(p, call)
+        assert not history.add(p, call)
+        removed += [r["id"] for r in p.batches().collect()]
+        want = daily_rollup(counters(spark, ids=range(1, 13), times=times).filter(F.col("id").isin(removed)))
+        assert sorted(history.summary().collect()) == sorted(want.collect())
+        table = p.survivors()
+    assert sorted(removed) == list(range(1, 13)) and history.summary().first()["samples"] == 10
+
+
 def test_run_purge_writes_both_sides(spark, tmp_path):
     table = counters(spark, ids=range(1, 51))
     out = str(tmp_path / "purge")

@@ -83,9 +83,9 @@ def test_one_database_by_arguments(spark, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     plan = jobs.restore_to(spark, str(tmp_path), server="srv", database="shop", stop_lsn=180)
     assert [r["backup_set_id"] for r in plan.orderBy("file_no").collect()] == [1, 3, 4]
-    script = jobs.restore_to(spark, str(tmp_path), server="srv", database="shop", output=2, stop_lsn=180)
+    script = jobs.restore_to(spark, str(tmp_path), server="srv", database="shop", mode=2, stop_lsn=180)
     assert script.count() == 4
     with pytest.raises(LookupError, match="not_covered"):
         jobs.restore_to(spark, str(tmp_path), server="srv", database="shop", stop_lsn=999)
-    with pytest.raises(ValueError, match="output"):
-        jobs.restore_to(spark, str(tmp_path), server="srv", database="shop", output=4, stop_lsn=180)
+    with pytest.raises(ValueError, match="mode"):
+        jobs.restore_to(spark, str(tmp_path), server="srv", database="shop", mode=4, stop_lsn=180)
