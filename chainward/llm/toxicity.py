@@ -58,15 +58,23 @@ def grams(texts: list[str], pieces: int = 1 << 18) -> Iterator[tuple[np.ndarray,
         at += len(group)
 
 
-def _counted(texts: list[str], chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, bucket, count) of the n-grams in ``chosen`` buckets (default: all)."""
-    parts = []
+#: Text number, bucket and count of n-grams.
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _counted_runs(texts: list[str], chosen: np.ndarray | None = None) -> Iterator[Counts]:
+    """Counts of the n-grams in ``chosen`` buckets (default: all), run by run of texts, so that few are held at a time."""
     for owner, bucket in grams(texts):
         if chosen is not None:
             hit = chosen[bucket]
             owner, bucket = owner[hit], bucket[hit]
         pairs, counts = np.unique((owner << BITS) | bucket, return_counts=True)
-        parts.append((pairs >> BITS, pairs & ((1 << BITS) - 1), counts))
+        yield pairs >> BITS, pairs & ((1 << BITS) - 1), counts
+
+
+def _counted(texts: list[str], chosen: np.ndarray) -> Counts:
+    """Counts of the n-grams in the few ``chosen`` buckets, for all texts together."""
+    parts = list(_counted_runs(texts, chosen))
     if not parts:
         return (np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
@@ -113,9 +121,9 @@ def fit(sample: DataFrame, features: int = FEATURES, penalty: float = 2.0, steps
         seen = np.zeros((2, 1 << BITS))
         for batch in batches:
             label = batch.column("toxic").to_numpy(zero_copy_only=False)
-            owner, bucket, _ = _counted(batch.column("text").to_pylist())
-            for y in (0, 1):
-                seen[y] += np.bincount(bucket[label[owner] == y], minlength=1 << BITS)
+            for owner, bucket, _ in _counted_runs(batch.column("text").to_pylist()):
+                for y in (0, 1):
+                    np.add.at(seen[y], bucket[label[owner] == y], 1)
         at = np.flatnonzero(seen.sum(0))
         yield pa.record_batch([pa.array(at), pa.array(seen[1][at]), pa.array(seen[0][at])], ["bucket", "toxic", "clean"])
 
