@@ -29,6 +29,7 @@ from chainward.plans import scripts as Scr
 from chainward.plans import stops as Sto
 from chainward.plans import storage as Stg
 from chainward.plans import trends as Tr
+from chainward.plans import windows as Win
 from chainward.session import checkpoint_dir, scratch_scope
 from chainward.sources import read_table, table_path
 from chainward.streaming import fleet as Fl
@@ -96,6 +97,14 @@ def restore_chain_requested(spark: SparkSession, base: str) -> DataFrame:
     return Req.restore_chain_requested(_sets(spark, base), _media(spark, base), _requests(spark, base))
 
 
+def restore_windows(spark: SparkSession, base: str) -> DataFrame:
+    return Win.restore_windows(_sets(spark, base), _media(spark, base))
+
+
+def backup_host_loss(spark: SparkSession, base: str) -> DataFrame:
+    return Win.backup_host_loss(_sets(spark, base), _media(spark, base))
+
+
 def backup_files(spark: SparkSession, base: str) -> DataFrame:
     return _backup_files(_sets(spark, base), _media(spark, base))
 

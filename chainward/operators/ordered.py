@@ -119,12 +119,17 @@ def running_max_before(
     name: str,
 ) -> DataFrame:
     """Add ``name``: the largest ``value_col`` among the earlier rows of the group (NULL for none)."""
+    sliced = slice_by_order(df, group_cols, [F.col(c).asc_nulls_first() for c in order_cols])
+    return sliced_max_before(sliced, group_cols, order_cols, value_col, name).drop(SLICE)
+
+
+def sliced_max_before(sliced: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value_col: str, name: str) -> DataFrame:
+    """:func:`running_max_before` for rows that :func:`slice_by_order` has dealt in the same order; they keep their slices."""
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    sliced = slice_by_order(df, group_cols, order)
     w = Window.partitionBy(SLICE, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     out = sliced.withColumn("_local_max", F.max(value_col).over(w))
     summary = sliced.groupBy(SLICE, *group_cols).agg(F.max(value_col).alias("_slice_max"))
     earlier = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(SLICE, *group_cols, F.max("_slice_max").over(earlier).alias("_carry_max"))
     out = attach_carried(out, carried(summary, group_cols), group_cols)
-    return out.withColumn(name, F.greatest("_local_max", "_carry_max")).drop("_local_max", "_carry_max", SLICE)
+    return out.withColumn(name, F.greatest("_local_max", "_carry_max")).drop("_local_max", "_carry_max")

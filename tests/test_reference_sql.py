@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chainward import jobs
-from chainward.plans import reports_sql, restore_sql, retention_sql
+from chainward.plans import reports_sql, restore_sql, retention_sql, windows_sql
 from tests.conftest import data_dir, duck, normal
 
 CASES = {
@@ -39,6 +39,8 @@ CASES = {
     "databases_without_full": restore_sql.DATABASES_WITHOUT_FULL,
     "backup_freshness": reports_sql.BACKUP_FRESHNESS,
     "deletable_backup_files": reports_sql.DELETABLE_BACKUP_FILES,
+    "restore_windows": windows_sql.RESTORE_WINDOWS,
+    "backup_host_loss": windows_sql.BACKUP_HOST_LOSS,
     "ineligible_backups": reports_sql.INELIGIBLE_BACKUPS,
     "missing_stripes": reports_sql.MISSING_STRIPES,
     "orphan_media": reports_sql.ORPHAN_MEDIA,
