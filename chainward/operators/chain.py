@@ -143,60 +143,53 @@ def _first_logs_by_range(logs: DataFrame, base: DataFrame) -> DataFrame:
     return _earliest(joined, CHAIN_KEY, ["last_lsn"], "first_log")
 
 
-def _first_logs_as_of(logs: DataFrame, base: DataFrame) -> DataFrame:
-    """First logs when a database has many chains, without pairing chains with all its logs.
-
-    Logs and base points are scanned together in LSN order; each point takes
-    the last log starting at or before it.  If no earlier log reaches the
-    point, that log is the only one that can contain it.  Points that an
-    earlier, overlapping log also reaches fall back to the range join.
+def _first_logs_of_many(logs: DataFrame, base: DataFrame) -> DataFrame:
+    """First logs when a database has many chains, without pairing chains with logs.
+
+    The base points of a database are numbered, so each log holds a range of
+    numbers.  A range is made of few aligned blocks whose lengths are powers of
+    two; each block keeps its earliest log, and a point looks at the blocks it
+    lies in, one of each length.  However many logs overlap, the work is that
+    of logs plus points, times the number of lengths.
     """
-    keyed = logs.select(*DB, "backup_set_id", "first_lsn", "last_lsn", "backup_finish_date")
-    reach = running_max_before(keyed, DB, ["first_lsn", "backup_set_id"], "last_lsn", "reach_before")
-    log_rows = reach.select(
-        *DB,
-        F.col("first_lsn").alias("lsn"),
-        F.lit(0).alias("kind"),
-        F.col("backup_set_id").alias("tie"),
-        F.lit(None).cast("long").alias("chain"),
-        F.struct(
-            F.col("first_lsn").alias("first_lsn"),
-            F.col("backup_set_id").alias("backup_set_id"),
-            F.col("last_lsn").alias("last_lsn"),
-            F.col("backup_finish_date").alias("backup_finish_date"),
-            F.col("reach_before").alias("reach_before"),
-        ).alias("log"),
-    )
-    point_rows = base.filter(F.col("base_lsn").isNotNull()).select(
-        *DB,
-        F.col("base_lsn").alias("lsn"),
-        F.lit(1).alias("kind"),
-        F.col("chain").alias("tie"),
-        F.col("chain"),
-        F.lit(None).cast(log_rows.schema["log"].dataType).alias("log"),
-    )
-    scanned = running_max_before(log_rows.unionByName(point_rows), DB, ["lsn", "kind", "tie"], "log", "at_or_before")
-    points = scanned.filter(F.col("kind") == 1).select(*CHAIN_KEY, F.col("lsn").alias("base_lsn"), F.col("at_or_before").alias("log"))
-    ambiguous = F.coalesce(F.col("log.reach_before") >= F.col("base_lsn"), F.lit(False))
-    clear = points.filter(~ambiguous & (F.col("log.last_lsn") >= F.col("base_lsn"))).select(
-        *CHAIN_KEY,
-        F.col("log.backup_set_id").alias("first_log_set_id"),
-        F.col("log.last_lsn").alias("first_log_last_lsn"),
+    points = base.filter(F.col("base_lsn").isNotNull()).select(*DB, F.col("base_lsn").alias("lsn")).distinct()
+    points = materialize(number_rows(points, DB, [F.col("lsn")], {"number": []}))
+    lengths = F.sequence(F.lit(0), F.lit((points.agg(F.max("number")).first()[0] or 0).bit_length()))
+
+    log = F.struct(F.col("backup_finish_date").alias("finish"), F.col("backup_set_id").alias("id"), F.col("last_lsn").alias("last_lsn"))
+    held = logs.filter("first_lsn <= last_lsn").withColumn("log", log)
+    ends = [held.select(*DB, F.col(lsn).alias("lsn"), F.lit(kind).alias("kind"), "log") for kind, lsn in ((0, "first_lsn"), (2, "last_lsn"))]
+    scanned = ends[0].unionByName(ends[1]).unionByName(points.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+    counted = running_max_before(scanned, DB, ["lsn", "kind", "log"], "number", "points").filter("kind != 1")
+    before = F.coalesce("points", F.lit(0).cast("long"))
+    # Points from number ``low`` (counted from 0) up to, not including, ``high`` lie in the log.
+    ranges = counted.groupBy(*DB, "log").agg(F.min(before).alias("low"), F.max(before).alias("high")).filter("low < high")
+
+    def blocks(length: Column) -> Column:
+        low, high = (F.call_function("shiftright", x, length) for x in (F.col("low") + F.call_function("shiftleft", F.lit(1).cast("long"), length) - 1, F.col("high")))
+        ends = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
+        return F.when(low < high, F.transform(F.array_compact(ends), lambda n: F.struct(length.alias("length"), n.alias("block"))))
+
+    at = [*DB, "length", "block"]
+    made = ranges.select(*DB, "log", F.explode(F.flatten(F.array_compact(F.transform(lengths, blocks)))).alias("_at")).select(*DB, "log", "_at.*")
+    earliest = made.groupBy(*at).agg(F.min("log").alias("log"))
+    asked = points.select(*DB, "lsn", "number", F.explode(lengths).alias("length")).withColumn("block", F.expr("shiftright(number - 1, length)"))
+    found = asked.join(earliest, at).groupBy(*DB, F.col("lsn").alias("base_lsn")).agg(F.min("log").alias("log"))
+    return base.join(found, [*DB, "base_lsn"]).select(
+        *CHAIN_KEY, F.col("log.id").alias("first_log_set_id"), F.col("log.last_lsn").alias("first_log_last_lsn")
     )
-    overlapped = _first_logs_by_range(logs, points.filter(ambiguous).select(*CHAIN_KEY, "base_lsn"))
-    return clear.unionByName(overlapped)
 
 
 def choose_first_logs(esets: DataFrame, base: DataFrame, many_per_database: bool = False) -> DataFrame:
     """Per chain, the earliest log whose closed LSN interval contains the base LSN.
 
     With one chain per database a range join on the database is linear (each
-    log meets one base).  With many chains per database the as-of scan keeps
-    the work linear in logs plus chains.
+    log meets one base).  With many chains per database a lookup by blocks of
+    LSNs takes its place.
     """
     logs = esets.filter(F.col("type") == "L")
     if many_per_database:
-        return _first_logs_as_of(logs, base)
+        return _first_logs_of_many(logs, base)
     return _first_logs_by_range(logs, base)
 
 

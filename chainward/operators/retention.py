@@ -130,22 +130,34 @@ class Purge:
         self._last_removed = None
         self._batches = None
 
+    @property
+    def _old(self) -> Column:
+        """The comparison with the cutoff alone, in a form that scans can use to skip row groups; NULL for a NULL time."""
+        bound = local_time(self.encoded) if isinstance(self.encoded, dt.datetime) else F.lit(self.encoded)
+        return F.col(self.time_col) <= bound
+
     @property
     def expired(self) -> Column:
         """True for rows at or before the cutoff; a NULL time is never expired."""
-        bound = local_time(self.encoded) if isinstance(self.encoded, dt.datetime) else F.lit(self.encoded)
-        return F.coalesce(F.col(self.time_col) <= bound, F.lit(False))
+        return F.coalesce(self._old, F.lit(False))
 
     def expired_rows(self) -> DataFrame:
-        return self.table.filter(self.expired)
+        return self.table.filter(self._old)
 
     def bounds(self) -> tuple[int | None, int | None]:
-        """(begin_id, end_id): smallest id, largest expired id; both None when nothing expired."""
+        """(begin_id, end_id): smallest id, largest expired id; both None when nothing expired.
+
+        Only row groups that can hold expired rows are read, then those with
+        ids below the smallest expired one.  Where ids rise with time that is
+        the part to purge, not the table.
+        """
         if self._bounds is None:
             i = F.col(self.id_col)
-            row = self.table.agg(F.max(F.when(self.expired, i)).alias("e"), F.min(i).alias("b")).first()
-            end = row["e"]
-            self._bounds = (row["b"] if end is not None else None, end)
+            begin, end = self.expired_rows().agg(F.min(i), F.max(i)).first()
+            if begin is not None:
+                lower = self.table.filter(i < F.lit(begin)).agg(F.min(i)).first()[0]
+                begin = begin if lower is None else lower
+            self._bounds = (begin, end)
         return self._bounds
 
     def bounds_frame(self) -> DataFrame:
