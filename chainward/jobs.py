@@ -442,10 +442,15 @@ def purge_strict(spark: SparkSession, base: str) -> DataFrame:
         return P.run_purge(P.counter_purge(_counters(spark, base), strict=True), output_folder(spark, "purge-strict"))
 
 
-def purge_restart(spark: SparkSession, base: str) -> DataFrame:
-    """The counter purge stopped after its first committed batch, then restarted to the end."""
-    out = output_folder(spark, "purge-restart")
-    P.RestartablePurge(P.counter_purge(_counters(spark, base)), out).run(stop_after=1)
+def purge_restart(spark: SparkSession, base: str, *, into: str | None = None) -> DataFrame:
+    """The counter purge committed batch by batch; returns the count.
+
+    With ``into``, a purge that stopped in that folder goes on where it was.
+    Without, one is stopped after its first committed batch, then restarted.
+    """
+    out = into or output_folder(spark, "purge-restart")
+    if into is None:
+        P.RestartablePurge(P.counter_purge(_counters(spark, base)), out).run(stop_after=1)
     deleted = P.RestartablePurge(P.counter_purge(_counters(spark, base)), out).run()
     return spark.createDataFrame([(deleted,)], "records_deleted bigint")
 
@@ -490,39 +495,45 @@ def approx_expired_count(spark: SparkSession, base: str) -> DataFrame:
 # Catalog loads and streams
 
 
-def catalog_ingest(spark: SparkSession, base: str) -> DataFrame:
-    return I.load_backup_sets(_sets(spark, base), output_folder(spark, "catalog"))
+# Loads and streams go on with the catalog in the folder ``into``; without one they start a new catalog.
+
+
+def catalog_ingest(spark: SparkSession, base: str, *, into: str | None = None) -> DataFrame:
+    """Merge the backup sets into the catalog under ``into``; returns the whole catalog."""
+    return I.load_backup_sets(_sets(spark, base), into or output_folder(spark, "catalog"))
 
 
-def media_ingest(spark: SparkSession, base: str) -> DataFrame:
-    return I.load_media_families(_media(spark, base), output_folder(spark, "catalog"))
+def media_ingest(spark: SparkSession, base: str, *, into: str | None = None) -> DataFrame:
+    """Merge the backup files into the catalog under ``into``; returns all files of the catalog."""
+    return I.load_media_families(_media(spark, base), into or output_folder(spark, "catalog"))
 
 
-def catalog_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+def catalog_stream_ingest(spark: SparkSession, base: str, *, into: str | None = None) -> DataFrame:
+    """As :func:`catalog_ingest`, as a stream that reads each file once, also across runs."""
     _sets(spark, base)
-    root = output_folder(spark, "catalog-stream")
+    root = into or output_folder(spark, "catalog-stream")
     return Fl.catalog_stream_ingest(spark, stream_source(spark, base, "backup_sets"), root, f"{root}/_progress")
 
 
-def _streamed(spark: SparkSession, base: str, name: str, derive) -> DataFrame:
+def _streamed(spark: SparkSession, base: str, name: str, derive: Fl.Derivation, into: str | None) -> DataFrame:
     _sets(spark, base)
     _media(spark, base)
-    root = output_folder(spark, f"fleet-stream-{name}")
+    root = into or output_folder(spark, f"fleet-stream-{name}")
     return Fl.streamed_derivation(
         spark, name, derive, stream_source(spark, base, "backup_sets"), stream_source(spark, base, "media_families"), root, f"{root}/_progress"
     )
 
 
-def restore_chain_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _streamed(spark, base, "plans", Fl.plan_derivation)
+def restore_chain_stream(spark: SparkSession, base: str, *, into: str | None = None) -> DataFrame:
+    return _streamed(spark, base, "plans", Fl.plan_derivation, into)
 
 
-def log_break_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _streamed(spark, base, "log_breaks", Fl.breaks_derivation)
+def log_break_alerts_stream(spark: SparkSession, base: str, *, into: str | None = None) -> DataFrame:
+    return _streamed(spark, base, "log_breaks", Fl.breaks_derivation, into)
 
 
-def backup_freshness_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _streamed(spark, base, "freshness", Fl.freshness_derivation)
+def backup_freshness_stream(spark: SparkSession, base: str, *, into: str | None = None) -> DataFrame:
+    return _streamed(spark, base, "freshness", Fl.freshness_derivation, into)
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F", "dt", "os", "uuid")]
