@@ -229,44 +229,67 @@ def _tidy(root: Node) -> None:
         node.inner = kept
 
 
-def outline(node: Node) -> list:
-    """A tree as nested lists: label, checksum of the text, inner trees."""
-    return [node.label, zlib.crc32(node.text.encode()), [outline(n) for n in node.inner]]
+def outline(tree: Node) -> list[list]:
+    """A tree as a flat list in page order: label, checksum of the text, number of inner trees."""
+    out, todo = [], [tree]
+    while todo:
+        node = todo.pop()
+        out.append([node.label, zlib.crc32(node.text.encode()), len(node.inner)])
+        todo.extend(reversed(node.inner))
+    return out
+
 
+def grown(flat: list[list]) -> list:
+    """The tree of an :func:`outline` as nested lists: label, checksum, inner trees."""
+    done = []
+    for label, text, count in reversed(flat):
+        inner = done[len(done) - count :][::-1]
+        del done[len(done) - count :]
+        done.append([label, text, inner])
+    return done[0]
 
-def align(page: Node, model: list) -> tuple[int, list[tuple[Node, list]]]:
-    """Simple tree matching: size of the largest order-preserving match of two trees, and the matched pairs.
+
+def align(page: Node, model: list) -> list[tuple[Node, list]]:
+    """Simple tree matching: the pairs of the largest order-preserving match of two trees.
 
     Trees match if their labels are equal; their inner trees are then matched
     in order.  An equal text counts as one more, so that equal blocks meet.
+    Trees may be of any depth.
     """
     if page.label != model[0]:
-        return 0, []
-    here = 1 + (page.label == "#" and zlib.crc32(page.text.encode()) == model[1])
-    rows, columns = page.inner, model[2]
-    if not rows or not columns:
-        return here, [(page, model)]
-    best = [[0] * (len(columns) + 1)]
-    found: dict[tuple[int, int], tuple[int, list]] = {}
-    for i, inner in enumerate(rows):
-        above, line = best[-1], [0]
-        for j, other in enumerate(columns):
-            score = max(above[j + 1], line[j])
-            if inner.label == other[0]:
-                found[i, j] = align(inner, other)
-                score = max(score, above[j] + found[i, j][0])
-            line.append(score)
-        best.append(line)
-    pairs, i, j = [(page, model)], len(rows), len(columns)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += found[i, j][1]
-    return here + best[-1][-1], pairs
+        return []
+    pairs = [(page, model)]
+    for node, other in pairs:  # grows as it is read, so that inner pairs come after outer ones
+        pairs.extend((i, o) for i in node.inner if i.label != "#" for o in other[2] if o[0] == i.label)
+    sizes: dict[tuple[int, int], int] = {}
+    tables = {}
+    for node, other in reversed(pairs):
+        best = [[0] * (len(other[2]) + 1)]
+        for inner in node.inner:
+            text = zlib.crc32(inner.text.encode())
+            above, line = best[-1], [0]
+            for j, o in enumerate(other[2]):
+                score = max(above[j + 1], line[j])
+                if inner.label == o[0]:
+                    score = max(score, above[j] + (1 + (text == o[1]) if o[0] == "#" else sizes[id(inner), id(o)]))
+                line.append(score)
+            best.append(line)
+        sizes[id(node), id(other)] = 1 + best[-1][-1]
+        tables[id(node), id(other)] = best
+    matched = [(page, model)]
+    for node, other in matched:
+        if node.label == "#":
+            continue
+        best, i, j = tables[id(node), id(other)], len(node.inner), len(other[2])
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                matched.append((node.inner[i], other[2][j]))
+    return matched
 
 
 def texts(model: list) -> list[list]:
@@ -290,9 +313,9 @@ def main_text(page: str, wrapper: str | None) -> str:
     if wrapper:
         model, fixed = json.loads(wrapper)
         if fixed:
+            model, same = grown(model), set(fixed)
             number = {id(n): i for i, n in enumerate(texts(model))}
-            same = {i for i in fixed}
-            template = {id(n) for n, m in align(tree, model)[1] if number.get(id(m)) in same and zlib.crc32(n.text.encode()) == m[1]}
+            template = {id(n) for n, m in align(tree, model) if number.get(id(m)) in same and zlib.crc32(n.text.encode()) == m[1]}
     every, main, todo = [], [], [(tree, False)]
     while todo:
         node, inside = todo.pop()
@@ -329,10 +352,14 @@ def wrappers(pages: DataFrame) -> DataFrame:
             same = []
             for host, page, model in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "model")), strict=True):
                 if host not in known:
-                    tree = json.loads(model)
-                    known[host] = tree, {id(n): i for i, n in enumerate(texts(tree))}
-                tree, number = known[host]
-                pairs = align(parse(page), tree)[1]
+                    flat = json.loads(model)
+                    known[host] = flat, (tree := grown(flat)), {id(n): i for i, n in enumerate(texts(tree))}
+                flat, tree, number = known[host]
+                parsed = parse(page)
+                if outline(parsed) == flat:  # the typical page itself, or one that reads the same
+                    same.append([WHOLE, *range(len(number))])
+                    continue
+                pairs = align(parsed, tree)
                 same.append([WHOLE, *(number[id(m)] for n, m in pairs if n.label == "#" and zlib.crc32(n.text.encode()) == m[1])])
             yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page"), pa.array(same, schema[2].type)], schema=schema)
 
@@ -356,15 +383,15 @@ def extract(pages: DataFrame, name: str = "text") -> DataFrame:
 
     Pages without html, or without main text, get an empty string.
     """
-    hosted = pages.withColumn("host", host_of(F.col("url")))
-    learned = materialize(wrappers(hosted.select("host", "html")))
+    hosted = pages.withColumn("_page_host", host_of(F.col("url")))
+    learned = materialize(wrappers(hosted.select(F.col("_page_host").alias("host"), "html"))).withColumnsRenamed({"host": "_page_host", "wrapper": "_wrapper"})
 
     def make(pages: pa.Array, wrappers: pa.Array) -> list[pa.Array]:
         both = zip(pages.to_pylist(), wrappers.to_pylist(), strict=True)
         return [pa.array((main_text(p or "", w) for p, w in both), pa.string())]
 
-    joined = hosted.join(learned, "host", "left")
-    return add_columns(joined, ["html", "wrapper"], arrow_schema(**{name: pa.string()}), make).select(*(c for c in pages.columns if c != name), name)
+    joined = hosted.join(learned, "_page_host", "left")
+    return add_columns(joined, ["html", "_wrapper"], arrow_schema(**{name: pa.string()}), make).select(*(c for c in pages.columns if c != name), name)
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
