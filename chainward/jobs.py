@@ -512,7 +512,7 @@ def catalog_stream_ingest(spark: SparkSession, base: str, *, into: str | None =
     """As :func:`catalog_ingest`, as a stream that reads each file once, also across runs."""
     _sets(spark, base)
     root = into or output_folder(spark, "catalog-stream")
-    return Fl.catalog_stream_ingest(spark, stream_source(spark, base, "backup_sets"), root, f"{root}/_progress")
+    return Fl.catalog_stream_ingest(spark, stream_source(spark, base, "backup_sets"), root, f"{root}/_progress", files_per_batch=None)
 
 
 def _streamed(spark: SparkSession, base: str, name: str, derive: Fl.Derivation, into: str | None) -> DataFrame:

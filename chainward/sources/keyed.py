@@ -67,9 +67,11 @@ class KeyedTable:
 
         When every incoming row is already present as it is, no new version is written.
         """
+        if self.version() is None:
+            return self._write(incoming)
         old = self.current()
         rows = incoming.select(*old.columns)
-        if self.version() is not None and rows.subtract(old).limit(1).count() == 0:
+        if rows.subtract(old).limit(1).count() == 0:
             return old
         kept = old.join(incoming.select(*self.key), self.key, "left_anti")
         return self._write(kept.unionByName(rows))

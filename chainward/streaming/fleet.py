@@ -7,6 +7,10 @@ table is recomputed for the databases the batch touched, from all rows seen
 so far, replacing those databases' previous rows.  No watermark drops late
 rows: a late row simply touches its database again.  Progress lives in the
 stream checkpoints, so a stopped job resumes where it left off.
+
+A micro-batch costs a pass over the catalog, however small it is.  So a job
+that catches up takes all files that have arrived as one batch, unless it is
+given a number of files per batch.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainward.plans.ingest import catalog_table, latest_per_key, media_table, split_valid
 from chainward.schemas import BACKUP_SETS, COPY_KEYS, MEDIA_FAMILIES
@@ -27,6 +32,12 @@ DB = ["server_name", "database_name"]
 Derivation = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
+def arriving(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """A stream of the files in ``source``: so many per micro-batch, or with None all that are there."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
+
+
 class FleetStream:
     """Stream backup history into a catalog under ``root`` and refresh derived tables."""
 
@@ -79,13 +90,13 @@ class FleetStream:
         finally:
             rows.unpersist()
 
-    def run(self, sets_source: str, media_source: str, progress: str, files_per_batch: int = 1) -> None:
+    def run(self, sets_source: str, media_source: str, progress: str, files_per_batch: int | None = 1) -> None:
         """Process everything available in both sources, then stop (resumable from ``progress``)."""
         for source, schema, handler, name in (
             (sets_source, BACKUP_SETS, self._on_sets, "backup_sets"),
             (media_source, MEDIA_FAMILIES, self._on_media, "media_families"),
         ):
-            stream = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+            stream = arriving(self.spark, source, schema, files_per_batch)
             query = (
                 stream.writeStream.foreachBatch(handler)
                 .option("checkpointLocation", f"{progress}/{name}")
@@ -117,10 +128,10 @@ def breaks_derivation(sets: DataFrame, media: DataFrame, touched: DataFrame) ->
     return breaks_of(logs.select(*DB, "backup_set_id", "first_lsn", "last_lsn"))
 
 
-def catalog_stream_ingest(spark: SparkSession, sets_source: str, root: str, progress: str, files_per_batch: int = 1) -> DataFrame:
+def catalog_stream_ingest(spark: SparkSession, sets_source: str, root: str, progress: str, files_per_batch: int | None = 1) -> DataFrame:
     """Stream backup-set rows into the catalog (validated, quarantined, upserted); returns the catalog."""
     fleet = FleetStream(spark, root)
-    stream = spark.readStream.schema(BACKUP_SETS).option("maxFilesPerTrigger", files_per_batch).parquet(sets_source)
+    stream = arriving(spark, sets_source, BACKUP_SETS, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(lambda b, e: _sets_only(fleet, b, e))
         .option("checkpointLocation", f"{progress}/backup_sets")
@@ -140,7 +151,7 @@ def _sets_only(fleet: FleetStream, batch: DataFrame, epoch: int) -> None:
         fleet.derived = saved
 
 
-def streamed_derivation(spark: SparkSession, name: str, derive: Derivation, sets_source: str, media_source: str, root: str, progress: str, files_per_batch: int = 1) -> DataFrame:
+def streamed_derivation(spark: SparkSession, name: str, derive: Derivation, sets_source: str, media_source: str, root: str, progress: str, files_per_batch: int | None = 1) -> DataFrame:
     """Run both streams to the end with one derived table and return that table."""
     fleet = FleetStream(spark, root, {name: derive})
     fleet.run(sets_source, media_source, progress, files_per_batch)
