@@ -91,10 +91,13 @@ class FleetStream:
             rows.unpersist()
 
     def run(self, sets_source: str, media_source: str, progress: str, files_per_batch: int | None = 1) -> None:
-        """Process everything available in both sources, then stop (resumable from ``progress``)."""
+        """Process everything available in both sources, then stop (resumable from ``progress``).
+
+        Files come first: those of sets that are still to come touch no database yet, so new databases are derived once.
+        """
         for source, schema, handler, name in (
-            (sets_source, BACKUP_SETS, self._on_sets, "backup_sets"),
             (media_source, MEDIA_FAMILIES, self._on_media, "media_families"),
+            (sets_source, BACKUP_SETS, self._on_sets, "backup_sets"),
         ):
             stream = arriving(self.spark, source, schema, files_per_batch)
             query = (
@@ -151,7 +154,7 @@ def _sets_only(fleet: FleetStream, batch: DataFrame, epoch: int) -> None:
         fleet.derived = saved
 
 
-def streamed_derivation(spark: SparkSession, name: str, derive: Derivation, sets_source: str, media_source: str, root: str, progress: str, files_per_batch: int | None = 1) -> DataFrame:
+def streamed_derivation(spark: SparkSession, name: str, derive: Derivation, sets_source: str, media_source: str, root: str, progress: str, files_per_batch: int | None = None) -> DataFrame:
     """Run both streams to the end with one derived table and return that table."""
     fleet = FleetStream(spark, root, {name: derive})
     fleet.run(sets_source, media_source, progress, files_per_batch)

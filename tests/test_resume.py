@@ -29,6 +29,20 @@ def test_second_load_and_second_stream_run_merge_what_is_new(spark, tmp_path):
     assert normal(plans.collect()) == normal(jobs.restore_chain(spark, data_dir("sf0.001")).collect())
 
 
+def test_streams_take_all_files_at_once_and_go_on_with_late_ones(spark, tmp_path):
+    base, catalog, stream = str(tmp_path), str(tmp_path / "catalog"), str(tmp_path / "stream")
+    read_table(spark, data_dir("sf0.001"), "backup_sets").repartition(6).write.parquet(f"{base}/backup_sets.parquet")
+    half(spark, "media_families", 0).repartition(5).write.parquet(f"{base}/media_families.parquet")
+    jobs.catalog_stream_ingest(spark, base, into=catalog)
+    early = jobs.restore_chain_stream(spark, base, into=stream).collect()
+    written = [len(list((tmp_path / d).glob("v=*"))) for d in ("catalog/backup_sets", "stream/backup_sets", "stream/media_families", "stream/derived/plans")]
+    assert written == [1, 1, 1, 1]
+    half(spark, "media_families", 1).repartition(5).write.mode("append").parquet(f"{base}/media_families.parquet")
+    late = jobs.restore_chain_stream(spark, base, into=stream)
+    assert len(early) < late.count()
+    assert normal(late.collect()) == normal(jobs.restore_chain(spark, data_dir("sf0.001")).collect())
+
+
 def test_stopped_purge_goes_on(spark, tmp_path):
     folder, into = data_dir("sf0.001"), str(tmp_path / "purge")
     purge = P.counter_purge(read_table(spark, folder, "perf_counter_samples"))
