@@ -82,9 +82,13 @@ class KeyedTable:
             return self._write(incoming)
         old = self.current()
         listed = groups.select(*group_cols).distinct()
-        rows = incoming.select(*old.columns)
-        before = old.join(listed, list(group_cols), "left_semi")
-        if rows.subtract(before).limit(1).count() == 0 and before.subtract(rows).limit(1).count() == 0:
-            return old
-        kept = old.join(listed, list(group_cols), "left_anti")
-        return self._write(kept.unionByName(rows))
+        # Compared, then written: the new rows are computed once.
+        rows = incoming.select(*old.columns).persist()
+        try:
+            before = old.join(listed, list(group_cols), "left_semi")
+            if rows.subtract(before).limit(1).count() == 0 and before.subtract(rows).limit(1).count() == 0:
+                return old
+            kept = old.join(listed, list(group_cols), "left_anti")
+            return self._write(kept.unionByName(rows))
+        finally:
+            rows.unpersist()
