@@ -37,6 +37,11 @@ def test_streams_take_all_files_at_once_and_go_on_with_late_ones(spark, tmp_path
     early = jobs.restore_chain_stream(spark, base, into=stream).collect()
     written = [len(list((tmp_path / d).glob("v=*"))) for d in ("catalog/backup_sets", "stream/backup_sets", "stream/media_families", "stream/derived/plans")]
     assert written == [1, 1, 1, 1]
+    alerts = jobs.log_break_alerts_stream(spark, base, into=str(tmp_path / "alerts")).collect()
+    assert len(list((tmp_path / "alerts/derived/log_breaks").glob("v=*"))) == 1
+    half(spark, "media_families", 0).write.parquet(f"{base}/half/media_families.parquet")
+    read_table(spark, data_dir("sf0.001"), "backup_sets").write.parquet(f"{base}/half/backup_sets.parquet")
+    assert normal(alerts) == normal(jobs.log_sequence_breaks(spark, f"{base}/half").collect())
     half(spark, "media_families", 1).repartition(5).write.mode("append").parquet(f"{base}/media_families.parquet")
     late = jobs.restore_chain_stream(spark, base, into=stream)
     assert len(early) < late.count()
