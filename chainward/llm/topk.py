@@ -45,7 +45,11 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors, self.lists = ids, vectors, np.sort(vectors, axis=0)
 
-    def top(self, asked: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray) -> Found:
+    def top(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best for one query, best first, without the id ``own``."""
+        return best_of([self.hopeful(np.array([own]), query[None], k, np.array([NONE]))], k)[1:]
+
+    def hopeful(self, asked: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray) -> Found:
         """The vectors that may be among the ``k`` best of each query, without its own id.
 
         ``least`` holds the k-th best scores known from other blocks, or :data:`NONE`.
@@ -122,7 +126,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                 lists, parts = SortedLists(ids, vectors), [best] if best else []
                 for at in range(0, len(least), TOGETHER):
                     some = slice(at, at + TOGETHER)
-                    query, *found = lists.top(asked[0][some], asked[1][some], k, least[some])
+                    query, *found = lists.hopeful(asked[0][some], asked[1][some], k, least[some])
                     parts.append(best_of([(query + at, *found)], k))
                 best = best_of(parts, k)
                 full = np.flatnonzero(np.bincount(best[0], minlength=len(least)) == k)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import glob
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chainward.llm import chat, jaccard, mixing, pages, secrets, shards, topk, toxicity
+from chainward.llm.tables import tidy
 from chainward.session import checkpoint_dir, materialize
 
 DOCS = "doc_id long, text string, source string, shard string, score string"
@@ -148,3 +151,13 @@ def test_texts_under_a_repeated_id_are_kept_one_by_one(spark, words):
     texts = [(3, a), (5, a), (5, b), (5, b), (7, near), (8, c), (9, c), (9, d), (9, None), (None, a), (10, near)]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), "").select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=repr) == sorted([(3, a), (5, b), (8, c), (9, d), (9, None), (None, a)], key=repr)
+
+
+def test_spare_memory_goes_back_when_a_task_ends_or_stops(monkeypatch):
+    released = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(1)))
+    assert list(tidy(lambda batches: batches)(iter([1, 2]))) == [1, 2] and len(released) == 1
+    stopped = tidy(lambda batches: batches)(iter([1, 2]))
+    next(stopped)
+    stopped.close()
+    assert len(released) == 2
