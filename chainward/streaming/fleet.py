@@ -15,8 +15,9 @@ given a number of files per batch.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,20 @@ def arriving(spark: SparkSession, source: str, schema: StructType, files_per_bat
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
+@contextlib.contextmanager
+def merged(table: KeyedTable, rows: DataFrame) -> Iterator[DataFrame]:
+    """Upsert ``rows`` and give them for further reads: a table's first rows as written, later ones from memory."""
+    if table.version() is None:
+        yield table.upsert(rows)
+        return
+    rows = rows.persist()
+    try:
+        table.upsert(rows)
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class FleetStream:
     """Stream backup history into a catalog under ``root`` and refresh derived tables."""
 
@@ -74,21 +89,14 @@ class FleetStream:
         valid, bad = split_valid(batch)
         # A replayed micro-batch writes a new attempt folder; readers take committed ones.
         bad.write.mode("errorifexists").parquet(f"{self.root}/quarantine/backup_sets/epoch={epoch}/attempt={uuid.uuid4().hex}")
-        valid = latest_per_key(valid, COPY_KEYS["backup_sets"]).persist()
-        try:
-            self.sets.upsert(valid)
-            self._refresh(valid.select(*DB))
-        finally:
-            valid.unpersist()
+        with merged(self.sets, latest_per_key(valid, COPY_KEYS["backup_sets"])) as rows:
+            self._refresh(rows.select(*DB))
 
     def _on_media(self, batch: DataFrame, epoch: int) -> None:
-        rows = latest_per_key(batch, COPY_KEYS["media_families"]).persist()
-        try:
-            self.media.upsert(rows)
-            touched = self.sets.current().join(rows.select("media_set_id").distinct(), "media_set_id", "left_semi").select(*DB)
-            self._refresh(touched)
-        finally:
-            rows.unpersist()
+        with merged(self.media, latest_per_key(batch, COPY_KEYS["media_families"])) as rows:
+            # Before any set has arrived, files touch no database.
+            if self.sets.version() is not None:
+                self._refresh(self.sets.current().join(rows.select("media_set_id").distinct(), "media_set_id", "left_semi").select(*DB))
 
     def run(self, sets_source: str, media_source: str, progress: str, files_per_batch: int | None = 1) -> None:
         """Process everything available in both sources, then stop (resumable from ``progress``).
@@ -123,12 +131,14 @@ def freshness_derivation(sets: DataFrame, media: DataFrame, touched: DataFrame)
 
 
 def breaks_derivation(sets: DataFrame, media: DataFrame, touched: DataFrame) -> DataFrame:
-    from chainward.operators.catalog import eligible_sets
+    from chainward.operators.catalog import with_files
     from chainward.plans.reports import breaks_of
 
-    esets = eligible_sets(sets, media, touched)
-    logs = esets.filter((F.col("type") == "L") & (F.col("first_lsn") < F.col("last_lsn")))
-    return breaks_of(logs.select(*DB, "backup_set_id", "first_lsn", "last_lsn"))
+    # The catalog holds each set once, so only the columns that decide are read, and none are compared for copies.
+    logs = sets.filter((F.col("type") == "L") & (F.col("first_lsn") < F.col("last_lsn")) & (F.col("is_copy_only") == F.lit(False)))
+    logs = logs.select(*DB, "backup_set_id", "media_set_id", "first_family_number", "last_family_number", "first_lsn", "last_lsn")
+    usable = with_files(logs.join(touched.select(*DB).distinct(), DB, "left_semi"), media, "left_semi")
+    return breaks_of(usable.select(*DB, "backup_set_id", "first_lsn", "last_lsn"))
 
 
 def catalog_stream_ingest(spark: SparkSession, sets_source: str, root: str, progress: str, files_per_batch: int | None = 1) -> DataFrame:

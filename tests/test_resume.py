@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from chainward import jobs
 from chainward.plans import purge as P
 from chainward.sources import read_table
+from chainward.streaming.fleet import breaks_derivation, streamed_derivation
 from tests.conftest import data_dir, normal
 
 
@@ -48,6 +49,25 @@ def test_streams_take_all_files_at_once_and_go_on_with_late_ones(spark, tmp_path
     assert normal(late.collect()) == normal(jobs.restore_chain(spark, data_dir("sf0.001")).collect())
 
 
+def test_first_rows_of_a_catalog_are_not_held_in_memory(spark, tmp_path):
+    def held() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, during = held(), []
+
+    def derive(sets, media, touched):
+        during.append(len(held() - before))
+        return breaks_derivation(sets, media, touched)
+
+    base = str(tmp_path)
+    for name in ("backup_sets", "media_families"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{base}/{name}.parquet")
+    alerts = streamed_derivation(spark, "log_breaks", derive, f"{base}/backup_sets.parquet", f"{base}/media_families.parquet", f"{base}/fleet", f"{base}/progress")
+    assert normal(alerts.collect()) == normal(jobs.log_sequence_breaks(spark, data_dir("sf0.001")).collect())
+    # Only the names of the databases that rows arrived for.
+    assert during == [1]
+
+
 def test_stopped_purge_goes_on(spark, tmp_path):
     folder, into = data_dir("sf0.001"), str(tmp_path / "purge")
     purge = P.counter_purge(read_table(spark, folder, "perf_counter_samples"))
