@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched
 
@@ -27,19 +27,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainward.llm.tables import add_columns, arrow_schema, map_batches, read
+from chainward.llm.tables import add_columns, arrow_schema, map_batches, read, to_batch
 from chainward.session import materialize, scratch_scope
 
 KINDS = ("email", "ip", "card", "phone")
 #: Names of the spans that the trees add.
 LOOSE = tuple(f"{k}_like" for k in KINDS)
-#: Examples, and as many counterexamples, that the trees learn from; chosen by a hash over the whole corpus.
-TRAINING_EXAMPLES = 10_000
 #: Least share of right spans among those selected from unseen examples, were right and wrong proposals equally common.
 PRECISION = 0.995
 #: Characters around a span that its features may look at.
 AROUND = 40
 ROUNDS, DEPTH, LEVELS, RATE = 40, 3, 32, 0.3
+#: Slopes of the loss are added up as whole multiples of this: the sums, and so the trees, are the same however rows are dealt.
+UNIT = 2.0**-20
+#: Leaf values are whole multiples of this, so that scores are exact, and few enough to be counted.
+STEP = 2.0**-10
 
 #: Kind, start and end (exclusive) in characters.
 Span = tuple[str, int, int]
@@ -190,61 +192,109 @@ class Trees:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Log-odds that each row of features is personal data."""
-        total, rows = np.full(len(x), self.start), np.arange(len(x))
+        total = np.full(len(x), self.start)
         for feature, cut, leaf in zip(self.feature, self.cut, self.leaf, strict=True):
-            at = np.zeros(len(x), int)
-            for _ in range(DEPTH):
-                at = 2 * at + 1 + (x[rows, feature[at]] > cut[at])
-            total += leaf[at - len(feature)]
+            total += leaf[_reached(x, feature, cut, DEPTH)]
         return total
 
 
-def _grow(x: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One tree that follows ``slope``, level by level, each node split where the loss falls most."""
+def _reached(x: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
+    """Which node of level ``depth``, from the left, each row of features comes to."""
+    if not depth:
+        return np.zeros(len(x), np.int8)
+    nodes = list(np.arange(2**depth, dtype=np.int8))
+    for level in range(depth - 1, -1, -1):
+        first = 2**level - 1
+        nodes = [np.where(x[:, feature[first + i]] > cut[first + i], nodes[2 * i + 1], nodes[2 * i]) for i in range(2**level)]
+    return nodes[0]
+
+
+def _added(blocks: DataFrame, make: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of what ``make`` counts in each block, from its feature rows and labels; a task sends its sum only."""
+    schema, nothing = arrow_schema(counts=pa.binary()), np.zeros(1, np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum((make(x, y).astype(np.int64) for batch in batches for x, y in _unpacked(batch)), nothing)
+        yield to_batch([(counts.tobytes(),)], schema)
+
+    return sum((np.frombuffer(r["counts"], np.int64) for r in map_batches(blocks, run, schema).collect()), nothing)
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+        yield np.frombuffer(x.as_buffer(), np.uint8).reshape(WIDTH, -1).T, np.frombuffer(y.as_buffer(), np.uint8)
+
+
+def _slopes(trees: Trees, feature: np.ndarray, cut: np.ndarray, depth: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Counts, for :func:`_added`, the loss's slope and bend by feature, node of level ``depth`` and value."""
+
+    def make(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        p = 1 / (1 + np.exp(-trees.score(x)))
+        at, size = _reached(x, feature, cut, depth).astype(np.int64) * LEVELS, LEVELS * 2**depth
+        weights = np.rint((y - p) / UNIT), np.rint(p * (1 - p) / UNIT)
+        return np.array([np.bincount(at + x[:, f], w, size) for w in weights for f in range(WIDTH)]).ravel()
+
+    return make
+
+
+def _grow(blocks: DataFrame, trees: Trees) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One more tree, level by level, each node split where the loss falls most."""
     inner = 2**DEPTH - 1
-    feature, cut, at = np.zeros(inner, int), np.full(inner, LEVELS), np.zeros(len(x), int)
+    feature, cut, leaf = np.zeros(inner, int), np.full(inner, LEVELS, np.uint8), np.zeros(0)
     for depth in range(DEPTH):
         first, nodes = 2**depth - 1, 2**depth
-        cell = (((at - first)[:, None] * WIDTH + np.arange(WIDTH)) * LEVELS + x).ravel()
-        shape = (nodes, WIDTH, LEVELS)
-        g, h = (np.bincount(cell, np.repeat(w, WIDTH), nodes * WIDTH * LEVELS).reshape(shape).cumsum(2) for w in (slope, bend))
+        sums = _added(blocks, _slopes(trees, feature, cut, depth)).reshape(2, WIDTH, nodes, LEVELS) * UNIT
+        g, h = sums.swapaxes(1, 2).cumsum(3)
         whole_g, whole_h = g[:, :, -1:], h[:, :, -1:]
         gain = (g**2 / (h + 1) + (whole_g - g) ** 2 / (whole_h - h + 1) - whole_g**2 / (whole_h + 1)).reshape(nodes, -1)
         best = gain.argmax(1)
         feature[first : first + nodes], cut[first : first + nodes] = best // LEVELS, best % LEVELS
-        at = 2 * at + 1 + (x[np.arange(len(x)), feature[at]] > cut[at])
-    g, h = (np.bincount(at - inner, w, inner + 1) for w in (slope, bend))
-    return feature, cut, RATE * g / (h + 1)
-
-
-def learn(x: np.ndarray, y: np.ndarray) -> Trees:
-    """Boost trees on feature rows and their labels (0 or 1)."""
-    share = np.clip(y.mean() if len(y) else 0, 1e-6, 1 - 1e-6)
-    start, grown = float(np.log(share / (1 - share))), []
-    total = np.full(len(x), start)
-    for _ in range(ROUNDS if 0 < y.sum() < len(y) else 0):
-        p = 1 / (1 + np.exp(-total))
-        grown.append(_grow(x, y - p, p * (1 - p)))
-        total += Trees(*(np.array([part]) for part in grown[-1]), 0.0).score(x)
+        # What the rows on either side of each cut add up to.
+        (left_g, left_h), (all_g, all_h) = ([v.reshape(nodes, -1)[range(nodes), at] for v in (g, h)] for at in (best, best // LEVELS * LEVELS + LEVELS - 1))
+        leaf = np.stack([left_g / (left_h + 1), (all_g - left_g) / (all_h - left_h + 1)], 1).ravel()
+    return feature, cut, np.rint(RATE * leaf / STEP) * STEP
+
+
+def learn(blocks: DataFrame) -> Trees:
+    """Boost trees on all examples in ``blocks``; each level of a tree is one pass over them."""
+    # Without any block, both are 0.
+    right, rows = np.resize(_added(blocks, lambda x, y: np.array([y.sum(), len(y)])), 2)
+    share = np.clip(right / max(rows, 1), 1e-6, 1 - 1e-6)
     inner = 2**DEPTH - 1
-    columns = zip(*grown, strict=True) if grown else (np.zeros((0, inner), int), np.zeros((0, inner), int), np.zeros((0, inner + 1)))
-    return Trees(*map(np.array, columns), start)
+    start = float(np.rint(np.log(share / (1 - share)) / STEP) * STEP)
+    trees = Trees(np.zeros((0, inner), int), np.zeros((0, inner), np.uint8), np.zeros((0, inner + 1)), start)
+    for _ in range(ROUNDS if 0 < right < rows else 0):
+        grown = _grow(blocks, trees)
+        trees = Trees(*(np.vstack([old, new]) for old, new in zip((trees.feature, trees.cut, trees.leaf), grown, strict=True)), trees.start)
+    return trees
 
 
-def calibrate(trees: Trees, x: np.ndarray, y: np.ndarray, precision: float = PRECISION) -> Trees:
+def calibrate(trees: Trees, blocks: DataFrame, precision: float = PRECISION) -> Trees:
     """Set each kind's threshold to the lowest right score from which on ``precision`` of the unseen rows are right, or
     halfway from there to the next wrong one.
 
     Both labels weigh the same in this.  A kind without right rows gets no
     spans beyond the strict ones.
     """
-    score, limits = trees.score(x), []
+    schema = arrow_schema(kind=pa.int64(), label=pa.int64(), steps=pa.int64(), rows=pa.int64())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in _unpacked(batch):
+                found, rows = np.unique(np.stack([x[:, 0], y, np.rint(trees.score(x) / STEP)]).astype(np.int64), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*found, rows)], schema=schema)
+
+    counted = map_batches(blocks, run, schema).groupBy("kind", "label", "steps").agg(F.sum("rows").alias("rows")).orderBy("steps").collect()
+    limits = []
     for k in range(len(KINDS)):
-        mine = x[:, 0] == k
-        right, wrong = np.sort(score[mine & (y == 1)]), np.sort(score[mine & (y == 0)])
-        found, false = ((len(s) - np.searchsorted(s, right)) / max(len(s), 1) for s in (right, wrong))
-        good = right[found >= precision * (found + false)]
-        below = wrong[wrong < good.min()] if len(good) else good
+        mine = [r for r in counted if r["kind"] == k]
+        score = np.array([r["steps"] for r in mine], float) * STEP
+        rows = np.array([[r["rows"] * (r["label"] == label) for r in mine] for label in (1, 0)], float).reshape(2, -1)
+        # Of each label, the share of rows from a score on; equal scores count together.
+        upto = np.hstack([np.zeros((2, 1)), rows.cumsum(1)])[:, np.searchsorted(score, score)]
+        found, false = (rows.sum(1, keepdims=True) - upto) / np.maximum(rows.sum(1, keepdims=True), 1)
+        good = score[(rows[0] > 0) & (found >= precision * (found + false))]
+        below = score[(rows[1] > 0) & (score < good.min())] if len(good) else good
         limits.append(float(good.min() + below.max()) / 2 if len(below) else float(min(good, default=np.inf)))
     return Trees(trees.feature, trees.cut, trees.leaf, trees.start, tuple(limits))
 
@@ -266,13 +316,10 @@ def examples(text: str) -> Iterator[tuple[int, list[int]]]:
             yield 0, features(kind, text, a, b)
 
 
-def fit(df: DataFrame, text: str = "text") -> Trees:
-    """Learn from all texts of ``df``: :data:`TRAINING_EXAMPLES` of each label at most, chosen by a hash.
-
-    Equal examples count once, however often a text is copied.  A fifth of the
-    examples is kept from the trees and sets the thresholds.
-    """
+def _packed(df: DataFrame, text: str) -> DataFrame:
+    """All different examples in the texts of ``df``, in blocks of many: features column by column, and labels."""
     schema = arrow_schema(label=pa.int32(), x=pa.binary())
+    packed = arrow_schema(unseen=pa.bool_(), x=pa.binary(), y=pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,14 +327,27 @@ def fit(df: DataFrame, text: str = "text") -> Trees:
                 rows = {(y, bytes(x)) for t in texts if t for y, x in examples(t)}
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], schema[i].type) for i in (0, 1)], schema=schema)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("x").to_pylist()
+            x, y = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, WIDTH), batch.column("label").to_numpy().astype(np.uint8)
+            kept = np.array([zlib.crc32(r) % 5 == 0 for r in rows], bool)
+            blocks = [(part, x[kept == part].T.tobytes(), y[kept == part].tobytes()) for part in (False, True) if (kept == part).any()]
+            yield to_batch(blocks, packed)
+
+    return map_batches(map_batches(df.select(text), run, schema).distinct(), pack, packed)
+
+
+def fit(df: DataFrame, text: str = "text") -> Trees:
+    """Learn from all examples in all texts of ``df``.
+
+    Equal examples count once, however often a text is copied.  A fifth of the
+    examples is kept from the trees and sets the thresholds.
+    """
     with scratch_scope(df.sparkSession):
-        made = materialize(map_batches(df.select(text), run, schema).distinct())
-        order = [F.xxhash64("x"), "x"]
-        rows = [r for label in (1, 0) for r in made.filter(F.col("label") == label).orderBy(*order).limit(TRAINING_EXAMPLES).collect()]
-    x = np.array([list(r["x"]) for r in rows], int).reshape(-1, WIDTH)
-    y = np.array([r["label"] for r in rows], float)
-    unseen = np.array([zlib.crc32(bytes(r["x"])) % 5 == 0 for r in rows], bool)
-    return calibrate(learn(x[~unseen], y[~unseen]), x[unseen], y[unseen])
+        # As many tasks as run at once: each adds up its blocks.
+        blocks = materialize(_packed(df, text)).coalesce(df.sparkSession.sparkContext.defaultParallelism)
+        return calibrate(learn(blocks.filter("NOT unseen")), blocks.filter("unseen"))
 
 
 def find(text: str, trees: Trees) -> list[Span]:

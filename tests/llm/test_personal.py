@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import time
+import zlib
 
 from chainward.llm import personal
 
@@ -75,6 +77,18 @@ def test_trees_find_what_no_pattern_finds(spark):
     assert right >= 0.8 * len(unseen) and right >= 0.95 * (right + wrong)
 
 
+def test_all_examples_count(spark):
+    draw = random.Random(5)
+    orders = [" ".join(f"item{draw.randrange(999)} {draw.randrange(10**7, 10**12)}" for _ in range(50)) for _ in range(800)]
+    texts = corpus(draw, 400) + orders
+    known = {(y, bytes(x)) for t in texts for y, x in personal.examples(t)}
+    labels = [y for y, x in known if zlib.crc32(x) % 5]
+    right, wrong = sum(labels), len(labels) - sum(labels)
+    assert wrong > 10_000
+    trees = personal.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert abs(trees.start - math.log(right / wrong)) < 0.001
+
+
 def test_redaction_and_odd_rows(spark):
     rows = [(1, None, 5), (2, "", 5), (2, "to a@b.example or +1 (555) 010-9999.", 5), (None, "no data", 5)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, personal int")
